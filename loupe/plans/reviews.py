@@ -124,6 +124,8 @@ def run_top_words_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the jobs above, over tables registered under their names.
+# DuckDB's lower() uses Unicode's simple case mapping; Spark uses the full one, which
+# turns 'İ' into 'i' plus U+0307, so the SQL spells that mapping out before lower-casing.
 _RATED_REVIEWS_SQL = r"""
 WITH f AS (SELECT string_split(line, '^') AS p FROM review_lines),
 t AS (SELECT p[1] AS product_id, p[6] AS text, regexp_replace(p[7], '^\s+|\s+$', '', 'g') AS r
@@ -148,7 +150,7 @@ FROM rated GROUP BY product_id
 """
 
 TOP_WORDS_BY_RATING_SQL = _RATED_REVIEWS_SQL + r"""
-, w AS (SELECT rating, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]+')) AS word FROM rated),
+, w AS (SELECT rating, unnest(regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[\p{L}\p{N}_]+')) AS word FROM rated),
 c AS (SELECT rating, word, count(*) AS n FROM w WHERE word NOT IN (SELECT word FROM stop_words) GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY rating ORDER BY n DESC, word) AS rk FROM c)
 SELECT rating, CAST(rk AS INTEGER) AS rank, word, n::BIGINT AS n FROM r WHERE rk <= 10
