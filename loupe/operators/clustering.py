@@ -130,22 +130,19 @@ def lloyd_kmeans(
 ) -> LloydResult:
     """Lloyd's algorithm: assign, average, repeat.
 
-    Stops when the total unsquared distance to the current centres is at most
-    ``max_error``, when no centre moves, or after ``max_iter`` rounds. The
-    points stay persisted across rounds; every round is a single aggregate job
-    returning k rows. Centres in the result are renumbered 1..k by x.
+    A round moves every centre to the mean of its nearest points (an empty
+    centre stays). The loop stops when the total unsquared distance to the
+    moved centres is at most ``max_error``, when no centre moves, or after
+    ``max_iter`` rounds. The points stay persisted across rounds; every round
+    is a single aggregate job returning k rows. Centres in the result are renumbered 1..k by x.
     """
     spark = df.sparkSession
     points = complete_points(df, x, y).select(key, x, y).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centers = [(int(c), [float(v) for v in xy]) for c, xy in (init or seed_centers(points, k, key, seed, x, y))]
+        stats = {r["center_id"]: r for r in center_stats(points, centers, x, y).collect()}
         rounds = 0
-        stats = None
-        while True:
-            stats = {r["center_id"]: r for r in center_stats(points, centers, x, y).collect()}
-            total = sum(r["error"] for r in stats.values())
-            if total <= max_error or rounds >= max_iter:
-                break
+        while rounds < max_iter:
             moved = [
                 (cid, [stats[cid]["mean_x"], stats[cid]["mean_y"]] if cid in stats else xy) for cid, xy in centers
             ]
@@ -153,6 +150,10 @@ def lloyd_kmeans(
             if moved == centers:
                 break
             centers = moved
+            stats = {r["center_id"]: r for r in center_stats(points, centers, x, y).collect()}
+            if sum(r["error"] for r in stats.values()) <= max_error:
+                break
+        total = sum(r["error"] for r in stats.values())
         log.info("lloyd_kmeans finished after %d rounds, error %.6f", rounds, total)
         ordered = sorted(centers, key=lambda c: (c[1][0], c[1][1]))
         rows = []
