@@ -6,8 +6,6 @@ keeps whole-stage code generation and never calls Python per row.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -98,10 +96,13 @@ def space_tokens(c: Column | str) -> Column:
 
 
 def shell_words(c: Column | str, separators: str = " ") -> Column:
-    """Delete . , : ? and ", lower-case ASCII letters, then split at each separator character."""
+    """Delete . , : ? and ", lower-case ASCII letters, then split at each separator.
+
+    ``separators`` is a Java regex character-class body, e.g. " " or r" \\n\\r".
+    Empty pieces stay in the array; drop them after exploding.
+    """
     cleaned = ascii_lower(delete_chars(c, SHELL_DELETED))
-    pattern = "[" + "".join(re.escape(s) for s in separators) + "]"
-    return F.split(cleaned, pattern, -1)
+    return F.split(cleaned, "[" + separators + "]", -1)
 
 
 def line_pieces(c: Column | str) -> Column:
