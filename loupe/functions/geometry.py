@@ -30,3 +30,9 @@ def nearest_center(xs: Sequence[Column], centers: Sequence[tuple[int, Sequence[f
     if len(options) == 1:
         return options[0]
     return F.least(*options)
+
+
+def euclidean_arrays(a: Column, b: Column) -> Column:
+    """Euclidean distance between two equal-length numeric arrays, any dimension."""
+    squares = F.zip_with(a, b, lambda u, v: (u - v) * (u - v))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, s: acc + s))

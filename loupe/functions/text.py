@@ -121,3 +121,15 @@ def count_occurrences(c: Column | str, term: str) -> Column:
     """Non-overlapping occurrences of a literal term, scanning left to right."""
     c = _col(c)
     return ((F.length(c) - F.length(F.replace(c, F.lit(term), F.lit("")))) / F.lit(len(term))).cast("bigint")
+
+
+def squeeze_chars(c: Column | str, chars: str) -> Column:
+    """Collapse each run of a repeated character from ``chars`` into one (like ``tr -s``)."""
+    cls = "".join("\\" + ch if ch in "\\^-[]" else ch for ch in chars)
+    return F.regexp_replace(_col(c), "([" + cls + "])\\1+", "$1")
+
+
+def map_chars(c: Column | str, src: str, dst: str, squeeze: bool = False) -> Column:
+    """Map each character of ``src`` to the one at the same place in ``dst``; optionally squeeze repeats of ``dst``."""
+    out = F.translate(_col(c), src, dst)
+    return squeeze_chars(out, dst) if squeeze else out

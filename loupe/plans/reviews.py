@@ -15,7 +15,7 @@ from loupe.functions.parse import decimal_number, month_day_year, whole_number_i
 from loupe.functions.text import length_in_words, word_tokens
 from loupe.operators.filters import remove_words
 from loupe.operators.ranking import sorted_small, top_k_by_group
-from loupe.sources.files import write_lines
+from loupe.sources.files import sql, write_lines
 from loupe.sources.tables import read_table
 
 FIELD_COUNT = 7
@@ -105,6 +105,20 @@ def top_words(reviews: DataFrame, stop_words: DataFrame, by: str = "rating", k:
     return ranked.select(by, F.col("rank").cast("int"), "word", "n")
 
 
+# The per-rating statistic as an analyst writes it against a named view.
+REVIEW_LENGTH_VIEW_QUERY = """
+SELECT rating, count(*) AS n_reviews, avg(words) AS avg_words
+FROM rated_review_lengths
+GROUP BY rating
+"""
+
+
+def avg_review_length_sql(lines: DataFrame) -> DataFrame:
+    """Mean review length per rating through Spark SQL over a temporary view of rated reviews."""
+    view = rated_reviews(lines).select("rating", length_in_words("text").alias("words"))
+    return sql(lines.sparkSession, REVIEW_LENGTH_VIEW_QUERY, rated_review_lengths=view)
+
+
 def run_ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_review_lines(read_table(spark, data_dir, "review_lines"))
 
@@ -118,6 +132,10 @@ def run_avg_review_length_by_product(spark: SparkSession, data_dir: str) -> Data
     return avg_review_length(rated_reviews(read_table(spark, data_dir, "review_lines")), "product_id")
 
 
+def run_avg_review_length_by_rating_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sorted_small(avg_review_length_sql(read_table(spark, data_dir, "review_lines")), "rating")
+
+
 def run_top_words_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = rated_reviews(read_table(spark, data_dir, "review_lines"))
     return top_words(reviews, read_table(spark, data_dir, "stop_words"), "rating", 10)

@@ -57,3 +57,8 @@ def test_report_lines(spark, sf01):
     lines = [r.value for r in reviews.review_length_report(lengths).collect()]
     assert lines[0].startswith("Rating: 1; average length of review: ")
     assert F is not None
+
+
+def test_avg_review_length_sql_view(spark, sf01):
+    n = assert_same(reviews.run_avg_review_length_by_rating_sql(spark, sf01), reviews.AVG_REVIEW_LENGTH_BY_RATING_SQL, sf01, ordered=True)
+    assert n == 5
