@@ -64,22 +64,13 @@ def digits_year(c: Column | str) -> Column:
 def wallclock_time(c: Column | str) -> Column:
     """Parse 'YYYY-MM-DD HH:MM:SS[.f]' or 'M/D/YYYY HH:MM:SS' as a zone-free timestamp.
 
-    The written hour is kept exactly: nothing passes through a session time zone.
+    The written hour is kept exactly: nothing passes through a session time
+    zone. US dates are rewritten to 'YYYY-M-D ...', which the cast accepts.
     """
     c = _col(c)
-    us = F.concat_ws(
-        "",
-        F.regexp_extract(c, US_DATETIME, 3),
-        F.lit("-"),
-        F.lpad(F.regexp_extract(c, US_DATETIME, 1), 2, "0"),
-        F.lit("-"),
-        F.lpad(F.regexp_extract(c, US_DATETIME, 2), 2, "0"),
-        F.lit(" "),
-        F.regexp_extract(c, US_DATETIME, 4),
-    )
-    return (
-        F.when(c.rlike(ISO_DATETIME), c.try_cast("timestamp_ntz"))
-        .when(c.rlike(US_DATETIME), us.try_cast("timestamp_ntz"))
+    us = F.regexp_replace(c, US_DATETIME, "$3-$1-$2 $4")
+    return F.when(c.rlike(ISO_DATETIME), c.try_cast("timestamp_ntz")).when(
+        c.rlike(US_DATETIME), us.try_cast("timestamp_ntz")
     )
 
 

@@ -10,11 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word: a maximal run of Unicode letters, digits and underscore. Spark's own
-# \w is ASCII-only, so the classes are spelt out to keep "café" whole.
-WORD = r"[\p{L}\p{N}_]+"
+# \w is ASCII-only, so the classes are spelt out to keep "café" whole. The
+# possessive "++" never backtracks into a run, which scans long texts faster
+# and matches exactly the same runs.
+WORD = r"[\p{L}\p{N}_]++"
 
 # Stream tokens: words that may hold apostrophes, or one of . , ! ? ; alone.
-WORD_OR_PUNCT = r"[\p{L}\p{N}_']+|[.,!?;]"
+WORD_OR_PUNCT = r"[\p{L}\p{N}_']++|[.,!?;]"
 
 # Content-word candidates: letter/digit runs joined across one inner hyphen or
 # apostrophe ("well-made", "didn't").

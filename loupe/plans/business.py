@@ -120,7 +120,8 @@ def cuisine_review_stats(tagged: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def business_review_counts(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per listed business: name, review rows, distinct review ids and mean stars."""
-    listed = businesses.select("business_id", strip_quotes("name").alias("name")).dropDuplicates(["business_id"])
+    # repeated listing rows are copies, so distinct (id, name) pairs are one per business
+    listed = businesses.select("business_id", strip_quotes("name").alias("name")).distinct()
     stats = per_business_reviews(reviews, distinct_ids=True)
     return listed.join(stats, "business_id", "left").select(
         "business_id",

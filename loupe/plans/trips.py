@@ -1,9 +1,10 @@
 """Bike-share trips: typed ingestion, rider ages, medians, histograms and time counts.
 
 A trip is a distinct ``trip_id``; repeated rows are exact copies, so every job
-first keeps one row per trip (a single map-side-combined aggregate on the
-trip id over only the columns the job needs). Times are wall-clock and never
-pass through a time zone.
+first keeps one row per trip: it derives the few narrow values it needs (an
+hour, an age) and takes distinct (trip id, value) pairs. That is one hash
+aggregate that combines map-side, and only those pairs are shuffled. Times are
+wall-clock and never pass through a time zone.
 """
 
 from __future__ import annotations
@@ -36,8 +37,13 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_trips(raw: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    """One row per trip id, carrying only ``cols`` (rows sharing an id are identical)."""
-    return raw.select("trip_id", *cols).dropDuplicates(["trip_id"])
+    """One row per trip id, carrying only ``cols``.
+
+    Rows sharing an id are identical, so values derived from them are too and
+    distinct (id, values) rows are one per trip. Grouping on all columns keeps
+    the hash aggregate (``first`` over strings would force a sort).
+    """
+    return raw.select("trip_id", *cols).distinct()
 
 
 def typed_trips(raw: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ class IngestedTrips:
 
 def ingest_bike_trips(raw: DataFrame) -> IngestedTrips:
     """One typed row per trip, and the trips whose start time is missing."""
-    trips = typed_trips(raw.dropDuplicates(["trip_id"]))
+    trips = typed_trips(raw).distinct()
     return IngestedTrips(trips, trips.where(F.col("start_ts").isNull()))
 
 
@@ -76,22 +82,21 @@ def write_trips(ingested: IngestedTrips, out_dir: str) -> None:
     ingested.quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
 
 
-def rider_ages(raw: DataFrame, as_of: int, where: Column | None = None, extra: Sequence[str] = ()) -> DataFrame:
+def rider_ages(raw: DataFrame, as_of: int, where: Column | None = None) -> DataFrame:
     """Age of every trip with a valid birth year (one row per trip)."""
-    trips = distinct_trips(raw, ["birth_year", *extra])
-    if where is not None:
-        trips = trips.where(where)
+    rows = raw.where(where) if where is not None else raw
     year = digits_year("birth_year")
-    return trips.where(year.isNotNull()).select(age(year, as_of).alias("age"))
+    ages = distinct_trips(rows.where(year.isNotNull()), [age(year, as_of).alias("age")])
+    return ages.select("age")
 
 
 def age_counts(ages: DataFrame) -> DataFrame:
     return ages.groupBy("age").agg(F.count(F.lit(1)).alias("n"))
 
 
-def median_age(raw: DataFrame, as_of: int = 2023, where: Column | None = None, extra: Sequence[str] = ()) -> DataFrame:
+def median_age(raw: DataFrame, as_of: int = 2023, where: Column | None = None) -> DataFrame:
     """Exact median age over trips; computed from per-age counts, never from raw rows in one task."""
-    counts = age_counts(rider_ages(raw, as_of, where, extra))
+    counts = age_counts(rider_ages(raw, as_of, where))
     return median_from_counts(counts, "age", "n").select(
         F.col("median").cast("double").alias("median_age"), F.col("n").alias("n_trips")
     )
@@ -120,10 +125,10 @@ def cumulative_by_age(raw: DataFrame, as_of: int = 2023) -> DataFrame:
     )
 
 
-def starts(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Distinct trips with a parsed start time."""
-    trips = distinct_trips(raw, ["starttime", *extra])
-    return trips.withColumn("start_ts", wallclock_time("starttime")).where(F.col("start_ts").isNotNull())
+def starts(raw: DataFrame) -> DataFrame:
+    """Distinct trips with a parsed start time: trip_id, start_ts."""
+    parsed = raw.select("trip_id", wallclock_time("starttime").alias("start_ts")).where(F.col("start_ts").isNotNull())
+    return parsed.distinct()
 
 
 def trips_by_start_hour(raw: DataFrame) -> DataFrame:
@@ -166,9 +171,8 @@ def first_rider_per_day(raw: DataFrame) -> DataFrame:
 def top_start_stations(raw: DataFrame, k: int = 10) -> DataFrame:
     """The k start stations with most trips; ties to the lower station id."""
     trips = distinct_trips(raw, ["start_station_id", "start_station_name"])
-    counts = trips.groupBy("start_station_id").agg(
-        F.min("start_station_name").alias("start_station_name"), F.count(F.lit(1)).alias("n")
-    )
+    # the name is constant per station id, so grouping on both keeps one row per station
+    counts = trips.groupBy("start_station_id", "start_station_name").agg(F.count(F.lit(1)).alias("n"))
     ranked = top_k(counts, k, [F.col("n").desc(), F.col("start_station_id")])
     return ranked.select(F.col("rank").cast("int"), "start_station_id", "start_station_name", "n")
 
@@ -186,7 +190,7 @@ def run_median_rider_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_median_subscriber_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return median_age(_raw(spark, data_dir), 2023, F.col("usertype") == "Subscriber", ["usertype"])
+    return median_age(_raw(spark, data_dir), 2023, F.col("usertype") == "Subscriber")
 
 
 def run_approx_rider_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
