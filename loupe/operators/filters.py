@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Word and pattern lists up to this size are inlined into the plan as literals;
 # larger ones are handled by a join or a batched matcher instead.
@@ -37,11 +38,12 @@ def drop_missing(df: DataFrame, cols: Sequence[str], empty: bool = False) -> Dat
     return out
 
 
-def small_values(df: DataFrame, col: str, limit: int = INLINE_LIST_LIMIT) -> list | None:
-    """The column's values if there are at most ``limit`` rows, else None.
+def small_values(df: DataFrame, col: str, limit: int | None = None) -> list | None:
+    """The column's values if there are at most ``limit`` rows (default INLINE_LIST_LIMIT), else None.
 
     Only ``limit + 1`` rows are ever fetched, so the check itself is bounded.
     """
+    limit = INLINE_LIST_LIMIT if limit is None else limit
     rows = df.select(col).limit(limit + 1).collect()
     if len(rows) > limit:
         return None
@@ -56,7 +58,8 @@ def remove_words(df: DataFrame, col: str, words: DataFrame, word_col: str = "wor
     """
     values = small_values(words.where(F.col(word_col).isNotNull()), word_col)
     if values is not None:
-        return df.where(~F.col(col).isin(values)) if values else df
+        # a NULL token is no listed word, so it stays (as it does through the anti-join)
+        return df.where(F.col(col).isNull() | ~F.col(col).isin(values)) if values else df
     right = words.select(F.col(word_col).alias("_stop_word")).distinct()
     return df.join(right, F.col(col) == F.col("_stop_word"), "left_anti")
 
@@ -78,7 +81,8 @@ def exclude_patterns(df: DataFrame, col: str, patterns: DataFrame, pattern_col:
     usable = patterns.where(F.col(pattern_col).rlike(r"\S"))
     values = small_values(usable, pattern_col)
     if values is not None:
-        return df.where(~_contains_any(F.col(col), sorted(set(values))))
+        # a NULL row contains no pattern, so it stays (as it does through the automaton)
+        return df.where(F.col(col).isNull() | ~_contains_any(F.col(col), sorted(set(values))))
     return _exclude_with_automaton(df, col, usable.select(pattern_col).distinct(), pattern_col)
 
 
@@ -100,7 +104,7 @@ def _exclude_with_automaton(df: DataFrame, col: str, patterns: DataFrame, patter
             batch[flag] = [t is not None and next(automaton.iter(t), None) is not None for t in texts]
             yield batch
 
-    schema = df.schema.add(flag, "boolean")
+    schema = T.StructType([*df.schema.fields, T.StructField(flag, T.BooleanType())])
     return df.mapInPandas(mark, schema).where(~F.col(flag)).drop(flag)
 
 
