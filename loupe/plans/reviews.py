@@ -15,7 +15,7 @@ from loupe.functions.parse import decimal_number, month_day_year, whole_number_i
 from loupe.functions.text import length_in_words, word_tokens
 from loupe.operators.filters import remove_words
 from loupe.operators.ranking import sorted_small, top_k_by_group
-from loupe.sources.files import sql, write_lines
+from loupe.sources.files import read_numbered_lines, sql, write_lines
 from loupe.sources.tables import read_table
 
 FIELD_COUNT = 7
@@ -66,6 +66,16 @@ def ingest_review_lines(lines: DataFrame, out_dir: str | None = None) -> DataFra
     return reviews
 
 
+def read_review_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw review lines from text files: source_file (file name), line_no (0-based), line."""
+    return read_numbered_lines(spark, path).select("source_file", "line_no", "line")
+
+
+def ingest_review_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Read review text files line by line and parse them (see :func:`ingest_review_lines`)."""
+    return ingest_review_lines(read_review_files(spark, path), out_dir)
+
+
 def rated_reviews(lines: DataFrame) -> DataFrame:
     """Seven-field lines whose rating is a whole number 1 to 5: product_id, rating, text."""
     split = lines.select(_fields().alias("_f"))
