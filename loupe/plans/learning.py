@@ -10,8 +10,11 @@ across runs and partitionings and keeps copies of a review on one side.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer, Tokenizer
@@ -32,14 +35,14 @@ TEST_SHARE = 0.3
 # Hash buckets for term features: enough for the vocabulary of a review corpus
 # while keeping the five-class coefficient matrix small.
 NUM_FEATURES = 1 << 16
-# Terms found in fewer documents than this get no IDF weight: they are too rare
-# to generalise, and with at most 10 optimiser steps they would otherwise
-# dominate the first steps.
-MIN_DOC_FREQ = 20
+# Terms found in less than this share of the training documents get no IDF
+# weight: they are too rare to generalise, and with at most 10 optimiser steps
+# they would otherwise dominate the first steps.
+MIN_DOC_SHARE = 0.01
 
 
 def star_classifier(
-    num_features: int = NUM_FEATURES, max_iter: int = 10, reg: float = 0.001, min_doc_freq: int = MIN_DOC_FREQ
+    num_features: int = NUM_FEATURES, max_iter: int = 10, reg: float = 0.001, min_doc_freq: int = 2
 ) -> Pipeline:
     """Tokenize, hash, weight by IDF and fit logistic regression on ``text`` and ``label``.
 
@@ -58,6 +61,16 @@ def star_classifier(
     )
 
 
+def fit_star_model(train: DataFrame, num_features: int = NUM_FEATURES, min_doc_share: float = MIN_DOC_SHARE) -> PipelineModel:
+    """Fit the star pipeline on (text, label) rows; the IDF cut-off follows the number of rows."""
+    rows = train.select("text", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        min_doc_freq = max(2, math.ceil(min_doc_share * rows.count()))
+        return star_classifier(num_features, min_doc_freq=min_doc_freq).fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def predicted(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Apply a fitted model; adds ``prediction`` and ``probability`` (of the predicted class)."""
     scored = model.transform(rows)
@@ -82,7 +95,7 @@ def predict_review_stars(reviews: DataFrame, num_features: int = NUM_FEATURES) -
     sides = split_train_test(reviews)
     train = sides.where(F.col("side") == "train").select("text", "label")
     test = sides.where(F.col("side") == "test").select("review_id", "text", "label")
-    model = star_classifier(num_features).fit(train)
+    model = fit_star_model(train, num_features)
     out = predicted(model, test).select("review_id", "label", "prediction", "probability")
     accuracy = out.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     log.info("predict_review_stars hold-out accuracy %.4f", accuracy or 0.0)
@@ -98,7 +111,7 @@ class Scored:
 def score_unseen_reviews(reviews: DataFrame, model_dir: str | None = None, num_features: int = NUM_FEATURES) -> Scored:
     """Fit on all training rows, keep the model (saved to ``model_dir`` if given), and score
     every one- and five-star review with text."""
-    model = star_classifier(num_features).fit(clean_reviews_for_training(reviews).select("text", "label"))
+    model = fit_star_model(clean_reviews_for_training(reviews), num_features)
     if model_dir is not None:
         model.write().save(model_dir)
     stars = decimal_number("stars")
