@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from loupe.functions.parse import decimal_number
 from loupe.operators.sampling import split_by_key
 from loupe.plans.business import clean_reviews_for_training
-from loupe.plans.corpus import infer_topic
+from loupe.operators.ranking import top_k_by_group
+from loupe.plans.corpus import topic_word_counts, topic_words
 from loupe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -39,6 +40,9 @@ NUM_FEATURES = 1 << 16
 # weight: they are too rare to generalise, and with at most 10 optimiser steps
 # they would otherwise dominate the first steps.
 MIN_DOC_SHARE = 0.01
+# A word belongs to a topic's vocabulary when at least this share of its
+# occurrences in filed files fall in that topic.
+DOMINANT_SHARE = 0.75
 
 
 def star_classifier(
@@ -145,22 +149,36 @@ def _bayes_topics(filed: DataFrame, unfiled: DataFrame) -> DataFrame:
     return named.select("path", "bayes_topic")
 
 
-def assign_topics(filed: DataFrame, unfiled: DataFrame) -> DataFrame:
+def dominant_vocabulary(filed: DataFrame, share: float = DOMINANT_SHARE) -> DataFrame:
+    """(word, topic) for words whose occurrences in filed files fall at least ``share`` in one topic.
+
+    With ``share`` above one half a word can dominate only one topic. Both
+    steps are aggregates keyed by word; no topic's words are gathered in one place.
+    """
+    counts = topic_word_counts(filed)
+    totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
+    return counts.join(totals, "word").where(F.col("n") >= share * F.col("total")).select("word", "topic")
+
+
+def assign_topics(filed: DataFrame, unfiled: DataFrame, share: float = DOMINANT_SHARE) -> DataFrame:
     """Topic for every unfiled file, learned from filed files.
 
-    The main signal is each topic's exclusive vocabulary (words that no other
-    topic uses): a file takes the topic whose exclusive words it uses most,
-    ties to the first topic. Files without a single exclusive word fall back
-    to a naive Bayes model over all of their words.
+    The main signal is each topic's dominant vocabulary: a file takes the topic
+    whose dominant words it uses most often, ties to the first topic. Files
+    without a single such word fall back to a naive Bayes model over all of
+    their words.
     """
-    files = filed.select("path", "topic", "text").unionByName(
-        unfiled.select("path", F.lit(None).cast("string").alias("topic"), "text")
-    )
-    by_vocabulary = infer_topic(files)
-    learned = filed.where(F.length("text") > 0)
-    bayes = _bayes_topics(learned, unfiled)
-    return by_vocabulary.join(bayes, "path", "left").select(
-        "path", F.coalesce("topic", "bayes_topic").alias("topic")
+    vocabulary = dominant_vocabulary(filed, share)
+    used = topic_words(unfiled.select("path", F.lit(None).cast("string").alias("topic"), "text"))
+    counts = used.groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
+    scores = counts.join(vocabulary, "word").groupBy("path", "topic").agg(F.sum("n").alias("score"))
+    best = top_k_by_group(scores, ["path"], 1, [F.col("score").desc(), F.col("topic")]).select("path", "topic")
+    bayes = _bayes_topics(filed.where(F.length("text") > 0), unfiled)
+    return (
+        unfiled.select("path")
+        .join(best, "path", "left")
+        .join(bayes, "path", "left")
+        .select("path", F.coalesce("topic", "bayes_topic").alias("topic"))
     )
 
 
