@@ -1,2 +1,2 @@
 """End-to-end jobs. Each module holds jobs over DataFrames, ``run_*`` entry points
-that read named tables from a folder, and reference SQL used by the tests."""
+that read named tables from a folder, and equivalent SQL used by the tests."""

@@ -164,7 +164,7 @@ def run_book_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return book_word_counts(_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above. DuckDB's lower() uses Unicode's simple
+# Equivalent DuckDB SQL for the jobs above. DuckDB's lower() uses Unicode's simple
 # case mapping; Spark uses the full one, which turns 'İ' into 'i' plus U+0307, so the
 # SQL spells that mapping out before lower-casing.
 SEARCH_LINES_SQL = r"""

@@ -283,7 +283,7 @@ def run_export_extreme_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return extreme_reviews(_reviews(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above. DuckDB's lower() uses Unicode's simple case
+# Equivalent DuckDB SQL for the jobs above. DuckDB's lower() uses Unicode's simple case
 # mapping; Spark uses the full one ('İ' becomes 'i' plus U+0307), so the SQL spells it out.
 _STARS = (
     r"CASE WHEN regexp_full_match(regexp_replace(stars, '^\s+|\s+$', '', 'g'), "

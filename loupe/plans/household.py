@@ -81,7 +81,7 @@ def run_party_size_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return party_size_product(read_table(spark, data_dir, "bills"))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Equivalent DuckDB SQL for the jobs above.
 SENIORS_SQL = """
 SELECT person_id, name, (2016 - birth_year)::BIGINT AS age FROM people WHERE 2016 - birth_year > 60
 """

@@ -222,7 +222,7 @@ def run_predict_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_topic(files)
 
 
-# Reference SQL (DuckDB) for the split: the same MD5-derived draw per review id.
+# Equivalent DuckDB SQL for the split: the same MD5-derived draw per review id.
 SPLIT_TRAIN_TEST_SQL = r"""
 WITH s AS (SELECT review_id, text,
              CASE WHEN regexp_full_match(regexp_replace(stars, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')

@@ -151,7 +151,7 @@ def run_top_words_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_words(reviews, read_table(spark, data_dir, "stop_words"), "rating", 10)
 
 
-# Reference SQL (DuckDB) for the jobs above, over tables registered under their names.
+# Equivalent DuckDB SQL for the jobs above, over tables registered under their names.
 # DuckDB's lower() uses Unicode's simple case mapping; Spark uses the full one, which
 # turns 'İ' into 'i' plus U+0307, so the SQL spells that mapping out before lower-casing.
 _RATED_REVIEWS_SQL = r"""

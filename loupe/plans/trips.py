@@ -233,7 +233,7 @@ def run_top_start_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_start_stations(_raw(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Equivalent DuckDB SQL for the jobs above.
 def _ts(col: str) -> str:
     iso = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
     us = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{2}:[0-9]{2}:[0-9]{2})"

@@ -182,7 +182,7 @@ def run_stream_post_word_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 
-# Reference SQL (DuckDB) for the batch forms of the jobs above. DuckDB's lower() uses
+# Equivalent DuckDB SQL for the batch forms of the jobs above. DuckDB's lower() uses
 # Unicode's simple case mapping; Spark uses the full one ('İ' becomes 'i' plus U+0307).
 _KEPT_POSTS = r"""
 WITH p AS (SELECT seq, received_at, TRY_CAST(value AS JSON) AS j FROM feed_posts),

@@ -17,7 +17,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES)
-def test_matches_reference_sql(spark, sf01, odd, job, sql):
+def test_matches_equivalent_sql(spark, sf01, odd, job, sql):
     for d in (sf01, odd):
         assert assert_same(getattr(books, job)(spark, d), getattr(books, sql), d) > 0
 

@@ -18,7 +18,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("mod,job,sql", CASES)
-def test_matches_reference_sql(spark, sf01, odd, mod, job, sql):
+def test_matches_equivalent_sql(spark, sf01, odd, mod, job, sql):
     for d in (sf01, odd):
         assert assert_same(getattr(mod, job)(spark, d), getattr(mod, sql), d) > 0
 

@@ -1,11 +1,10 @@
-import pytest
 from pyspark.sql import functions as F
 
 from loupe.plans import learning
 from tests.compare import assert_same
 
 
-def test_split_matches_reference_sql(spark, sf01, odd):
+def test_split_matches_equivalent_sql(spark, sf01, odd):
     for d in (sf01, odd):
         assert assert_same(learning.run_split_train_test(spark, d), learning.SPLIT_TRAIN_TEST_SQL, d) > 0
 
