@@ -58,3 +58,22 @@ def test_predict_topic_assigns_a_filed_topic(spark, sf01):
     topics = {r.topic for r in files.where(F.col("topic").isNotNull()).select("topic").distinct().collect()}
     assert len(got) == files.where(F.col("topic").isNull()).count()
     assert all(r.topic in topics for r in got)
+
+
+def test_quality_bars_at_larger_scale(spark, data_root):
+    """Hold-out quality on the 0.1 tables, where each side has enough rows to measure."""
+    import os
+
+    d = os.path.join(data_root, "sf0.1")
+    reviews = learning._reviews(spark, d)
+    assert learning.predict_review_stars(reviews).accuracy >= 0.80
+    scores = learning.score_unseen_reviews(reviews).scores
+    recall = {
+        r.stars: r.hit
+        for r in scores.groupBy("stars")
+        .agg(F.avg((F.col("prediction") == F.when(F.col("stars") == 1, 2.0).otherwise(4.0)).cast("double")).alias("hit"))
+        .collect()
+    }
+    assert recall[1] >= 0.85 and recall[5] >= 0.85
+    files = spark.read.parquet(os.path.join(d, "topic_files.parquet"))
+    assert learning.topic_holdout_accuracy(files) >= 0.80
