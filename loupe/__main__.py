@@ -2,7 +2,7 @@
 
     python -m loupe list
     python -m loupe run top_words_by_rating /data/tables --out /data/out/top_words --format parquet
-    spark-submit --master yarn -m loupe run median_rider_age /data/tables --show 20
+    spark-submit --py-files loupe.zip loupe/__main__.py run median_rider_age /data/tables --show 20
 
 ``run`` reads the named tables from the data folder, runs ``run_<job>`` and
 either writes the result (Parquet, CSV or JSON; the folder must not exist) or
