@@ -71,21 +71,54 @@ def _contains_any(c: Column, patterns: Sequence[str]) -> Column:
     return cond
 
 
-def exclude_patterns(df: DataFrame, col: str, patterns: DataFrame, pattern_col: str = "pattern") -> DataFrame:
+def exclude_patterns(
+    df: DataFrame, col: str, patterns: DataFrame, pattern_col: str = "pattern", key: Sequence[str] | None = None
+) -> DataFrame:
     """Drop rows containing any literal pattern; empty and white-space-only patterns are ignored.
 
     A bounded list turns into one OR of ``contains`` tests (no join at all).
-    Past that bound each task builds an Aho-Corasick automaton once and scans
-    its rows in Arrow batches, so the cost stays linear in text length.
+    Past that bound, with a ``key`` that identifies rows (rows sharing a key
+    must be copies), the containment test becomes an equi-join on the
+    patterns' leading characters; without a key each task scans its rows
+    with an Aho-Corasick automaton built from the broadcast list.
     """
     usable = patterns.where(F.col(pattern_col).rlike(r"\S"))
     values = small_values(usable, pattern_col)
     if values is not None:
-        # a NULL row contains no pattern, so it stays (as it does through the automaton)
+        # a NULL row contains no pattern, so it stays (as it does through the other paths)
         return df.where(F.col(col).isNull() | ~_contains_any(F.col(col), sorted(set(values))))
+    if key:
+        return _exclude_by_prefix_join(df, col, usable.select(pattern_col).distinct(), pattern_col, list(key))
     return _exclude_with_automaton(df, col, usable.select(pattern_col).distinct(), pattern_col)
 
 
+# Longest pattern prefix used as the join key of the prefix join.
+PREFIX_LENGTH = 8
+
+
+def _exclude_by_prefix_join(df: DataFrame, col: str, patterns: DataFrame, pattern_col: str, key: list[str]) -> DataFrame:
+    """Exact containment as joins: every k-character window of a row meets the patterns
+    starting with it, each candidate is verified in place, and rows with a hit are
+    anti-joined away. k is the shortest pattern length (at most PREFIX_LENGTH)."""
+    pats = patterns.select(F.col(pattern_col).alias("_p"))
+    shortest = pats.agg(F.min(F.length("_p"))).first()[0]
+    k = max(1, min(int(shortest), PREFIX_LENGTH))
+    pats = pats.select("_p", F.substring("_p", 1, k).alias("_prefix"))
+    text = F.col(col)
+    windows = df.where(F.length(text) >= k).select(
+        *key, F.explode(F.sequence(F.lit(1), F.length(text) - k + 1)).alias("_pos"), text.alias("_text")
+    ).select(*key, "_pos", F.substring("_text", F.col("_pos"), F.lit(k)).alias("_prefix"))
+    candidates = windows.join(pats, "_prefix")
+    texts = df.select(*key, text.alias("_text")).dropDuplicates(key)
+    hits = (
+        candidates.join(texts, key)
+        .where(F.substring("_text", F.col("_pos"), F.length("_p")) == F.col("_p"))
+        .select(*key)
+        .distinct()
+    )
+    return df.join(hits, key, "left_anti")
+
+
 def _exclude_with_automaton(df: DataFrame, col: str, patterns: DataFrame, pattern_col: str) -> DataFrame:
     import ahocorasick
 

@@ -19,6 +19,8 @@ from loupe.sources.files import write_lines
 from loupe.sources.tables import read_table
 
 SEARCH_TERM = "hate"
+# A book line is identified by its book and position (repeated rows are copies).
+LINE_KEY = ["book_id", "line_no"]
 
 
 @dataclass
@@ -79,7 +81,7 @@ def top_content_words(lines: DataFrame, stop_words: DataFrame, k: int = 100) ->
 
 def strip_boilerplate(lines: DataFrame, patterns: DataFrame) -> DataFrame:
     """Lines that hold no boilerplate pattern and at least one non-white-space character."""
-    return drop_blank(exclude_patterns(lines, "line", patterns), "line")
+    return drop_blank(exclude_patterns(lines, "line", patterns, key=LINE_KEY), "line")
 
 
 def write_books(kept: DataFrame, out_dir: str) -> None:
@@ -95,7 +97,7 @@ def write_books(kept: DataFrame, out_dir: str) -> None:
 def word_frequency(lines: DataFrame, patterns: DataFrame | None = None, k: int = 30) -> DataFrame:
     """Shell-style word ranking: drop boilerplate, delete . , : ? ", lower-case ASCII, split at spaces."""
     if patterns is not None:
-        lines = exclude_patterns(lines, "line", patterns)
+        lines = exclude_patterns(lines, "line", patterns, key=LINE_KEY)
     words = lines.select(F.explode(shell_words("line")).alias("word")).where(F.col("word") != "")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return top_k(counts, k, [F.col("n").desc(), F.col("word")]).select(F.col("rank").cast("int"), "word", "n")

@@ -23,3 +23,24 @@ def test_large_pattern_list_uses_automaton(spark, monkeypatch):
     monkeypatch.setattr(filters, "INLINE_LIST_LIMIT", 100)
     inline = sorted(r.n for r in filters.exclude_patterns(lines, "line", pats).collect())
     assert inline == [2, 3, 4]
+
+
+def test_large_pattern_list_with_key_uses_prefix_join(spark, monkeypatch):
+    monkeypatch.setattr(filters, "INLINE_LIST_LIMIT", 2)
+    lines = spark.createDataFrame(
+        [(0, "*** START here"), (1, "a.b c"), (2, "axb c"), (3, "nothing"), (4, None), (5, "ends with zz"), (1, "a.b c")],
+        "n bigint, line string",
+    )
+    pats = spark.createDataFrame([("*** START",), ("a.b",), ("",), ("  ",), ("zzz",), ("th z",), ("zz",)], "pattern string")
+    out = filters.exclude_patterns(lines, "line", pats, key=["n"])
+    assert "Join" in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.n for r in out.collect()) == [2, 3, 4]
+
+
+def test_prefix_join_agrees_with_inline_on_books(spark, sf01, monkeypatch):
+    lines = spark.read.parquet(sf01 + "/book_lines.parquet")
+    pats = spark.read.parquet(sf01 + "/boilerplate_patterns.parquet")
+    inline = sorted(tuple(r) for r in filters.exclude_patterns(lines, "line", pats).select("book_id", "line_no").collect())
+    monkeypatch.setattr(filters, "INLINE_LIST_LIMIT", 2)
+    joined = filters.exclude_patterns(lines, "line", pats, key=["book_id", "line_no"])
+    assert sorted(tuple(r) for r in joined.select("book_id", "line_no").collect()) == inline
