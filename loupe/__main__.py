@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loupe.session import tune_for_scale
 from loupe.plans import books, business, corpus, household, learning, points, reviews, trips
 from loupe.streaming import feed
 
@@ -43,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result to this new folder")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
+    run.add_argument("--tune", action="store_true", help="apply the large-input SQL settings first")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -52,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'python -m loupe list'")
     spark = SparkSession.builder.appName(f"loupe-{args.job}").getOrCreate()
+    if args.tune:
+        tune_for_scale(spark)
     result = registry[args.job](spark, args.data_dir)
     if args.out:
         writer = result.write.mode("errorifexists")

@@ -20,6 +20,34 @@ DEFAULT_CONF = {
 }
 
 
+# Runtime SQL settings for very large inputs (hundreds of TB, ~1000 executors).
+# Scan splits of 256 MB keep a task's input well inside executor memory; shuffles
+# start wide and adaptive execution coalesces them toward 256 MB partitions, splits
+# skewed join partitions, and re-plans joins with measured sizes. Window state for
+# streams lives in RocksDB rather than on the JVM heap.
+SCALE_SQL_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def tune_for_scale(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Apply :data:`SCALE_SQL_CONF` (plus ``overrides``) to a running session."""
+    for key, value in {**SCALE_SQL_CONF, **(overrides or {})}.items():
+        spark.conf.set(key, value)
+
+
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "loupe", **conf: str) -> SparkSession:
     """Build (or reuse) a local session with adaptive execution on and the web UI off."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
