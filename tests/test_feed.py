@@ -75,3 +75,16 @@ def test_filter_posts_stream_restart(spark, sf01, tmp_path):
     feed.start_filter_posts(feed.read_feed_stream(spark, src + "/*"), out, ckpt).awaitTermination()
     got = sorted(r.seq for r in spark.read.parquet(out).collect())
     assert got == sorted(r.seq for r in feed.filter_posts(table).collect())
+
+
+def test_post_counts_stream_matches_batch_form(spark, sf01, tmp_path):
+    table = spark.read.parquet(sf01 + "/feed_posts.parquet")
+    rows = sorted((r.seq, r.received_at, r.value) for r in table.collect())
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i in range(0, len(rows), 500):
+        _stage(spark, rows[i : i + 500], f"{src}/part{i}")
+    feed.start_word_counts(feed.read_feed_stream(spark, src + "/*", 1), out, ckpt, posts_only=True).awaitTermination()
+    latest = max(r[1] for r in rows)
+    closed = latest - dt.timedelta(minutes=1)
+    expected = feed.post_word_counts(table).where(F.col("batch_start") + F.expr("INTERVAL 10 SECONDS") <= F.lit(closed))
+    assert sorted(tuple(r) for r in feed.read_batch_folders(spark, out).collect()) == sorted(tuple(r) for r in expected.collect())
