@@ -136,11 +136,10 @@ def start_word_counts(
     Windows are held in state until the watermark (latest arrival minus
     ``watermark``) passes their end, then emitted once in append mode.
     """
-    # arrival progress comes from every received line, kept or not
-    timed = stream.withWatermark("received_at", watermark)
-    rows = filter_posts(timed) if posts_only else timed
+    rows = filter_posts(stream) if posts_only else stream
     text = "text" if posts_only else "value"
-    counts = batch_token_counts(rows, text)
+    # the watermark follows the rows that are counted (the post filter runs before it)
+    counts = batch_token_counts(rows.withWatermark("received_at", watermark), text)
     writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(
         write_batch_folders(out_dir)
     )

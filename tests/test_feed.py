@@ -84,7 +84,8 @@ def test_post_counts_stream_matches_batch_form(spark, sf01, tmp_path):
     for i in range(0, len(rows), 500):
         _stage(spark, rows[i : i + 500], f"{src}/part{i}")
     feed.start_word_counts(feed.read_feed_stream(spark, src + "/*", 1), out, ckpt, posts_only=True).awaitTermination()
-    latest = max(r[1] for r in rows)
+    # windows close as the counted rows (kept posts) move the watermark past them
+    latest = feed.filter_posts(table).agg(F.max("received_at")).first()[0]
     closed = latest - dt.timedelta(minutes=1)
     expected = feed.post_word_counts(table).where(F.col("batch_start") + F.expr("INTERVAL 10 SECONDS") <= F.lit(closed))
     assert sorted(tuple(r) for r in feed.read_batch_folders(spark, out).collect()) == sorted(tuple(r) for r in expected.collect())
