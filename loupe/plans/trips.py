@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loupe.functions.parse import age, digits_year, wallclock_time
-from loupe.operators.aggregates import count_where, histogram, median_from_counts
+from loupe.operators.aggregates import count_where, histogram, median_from_counts, running_total
 from loupe.operators.ranking import first_per_group, top_k
 from loupe.sources.files import read_csv
 from loupe.sources.tables import read_table
@@ -115,14 +115,9 @@ def approx_age_quantiles(raw: DataFrame, as_of: int = 2023, quantiles: Sequence[
 
 def cumulative_by_age(raw: DataFrame, as_of: int = 2023) -> DataFrame:
     """Trips per age with the running total and share; the ordered pass runs over distinct ages only."""
-    counts = age_counts(rider_ages(raw, as_of))
-    upto = Window.orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = running_total(age_counts(rider_ages(raw, as_of)), "age", "n")
     everything = Window.partitionBy(F.lit(0))
-    return counts.select(
-        "age", "n",
-        F.sum("n").over(upto).alias("running"),
-        (F.sum("n").over(upto) / F.sum("n").over(everything)).alias("share"),
-    )
+    return counts.select("age", "n", "running", (F.col("running") / F.sum("n").over(everything)).alias("share"))
 
 
 def starts(raw: DataFrame) -> DataFrame:
