@@ -57,6 +57,19 @@ def search_and_write(lines: DataFrame, out_dir: str, term: str = SEARCH_TERM) ->
     return SearchResult(matches, int(summary["n"]), first)
 
 
+def search_summary(lines: DataFrame, term: str = SEARCH_TERM) -> DataFrame:
+    """Number of matching lines and the first match (lowest book, then line), in one aggregate."""
+    matches = search_lines(lines, term)
+    first = F.min(F.struct("book_id", "line_no", "line"))
+    got = matches.agg(F.count(F.lit(1)).alias("n_matches"), first.alias("first"))
+    return got.select(
+        "n_matches",
+        F.col("first.book_id").alias("first_book_id"),
+        F.col("first.line_no").alias("first_line_no"),
+        F.col("first.line").alias("first_line"),
+    )
+
+
 def term_variants(lines: DataFrame, term: str = SEARCH_TERM, k: int = 20) -> DataFrame:
     """The k commonest space-separated tokens containing ``term``, with the total of all variants."""
     tokens = lines.select(F.explode(space_tokens("line")).alias("token"))
@@ -133,6 +146,10 @@ def run_search_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_lines(_lines(spark, data_dir))
 
 
+def run_search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search_summary(_lines(spark, data_dir))
+
+
 def run_term_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_variants(_lines(spark, data_dir))
 
@@ -227,3 +244,9 @@ SELECT word, count(*)::BIGINT AS n
 FROM (SELECT unnest(regexp_extract_all(lower(replace(line, 'İ', 'i' || chr(775))), '[\p{L}\p{N}_]+')) AS word FROM book_lines)
 GROUP BY word
 """
+
+SEARCH_SUMMARY_SQL = r"""
+SELECT count(*)::BIGINT AS n_matches, min(book_id) FILTER (WHERE rk = 1) AS first_book_id,
+       min(line_no) FILTER (WHERE rk = 1) AS first_line_no, min(line) FILTER (WHERE rk = 1) AS first_line
+FROM (SELECT *, row_number() OVER (ORDER BY book_id, line_no) AS rk FROM book_lines WHERE contains(line, 'hate'))
+"""

@@ -266,6 +266,10 @@ def run_ingest_business_reviews(spark: SparkSession, data_dir: str) -> DataFrame
     return ingest_business_reviews(_reviews(spark, data_dir)).reviews
 
 
+def run_conflicting_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_business_reviews(_reviews(spark, data_dir)).conflicting_ids
+
+
 def run_business_review_length_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_length_by_stars(_reviews(spark, data_dir))
 
@@ -381,3 +385,8 @@ WHERE label IN (2.0, 4.0) AND text IS NOT NULL AND useful IS NOT NULL AND funny
 EXPORT_EXTREME_REVIEWS_SQL = f"""
 SELECT text, label FROM (SELECT *, {_STARS} AS label FROM business_reviews) WHERE label IN (1.0, 5.0)
 """
+
+CONFLICTING_REVIEW_IDS_SQL = """
+SELECT review_id, count(*)::BIGINT AS versions FROM (SELECT DISTINCT * FROM business_reviews)
+GROUP BY review_id HAVING count(*) > 1
+"""

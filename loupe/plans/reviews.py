@@ -98,14 +98,23 @@ def avg_review_length(reviews: DataFrame, by: str = "rating") -> DataFrame:
 
 
 def review_length_report(lengths: DataFrame) -> DataFrame:
-    """One printable line per rating."""
+    """One printable line per rating: 'Rating: R; average length of review: A' (A to 6 decimals)."""
     return lengths.select(
-        F.format_string("Rating: %d; average length of review: %s", "rating", F.col("avg_words").cast("string")).alias(
-            "value"
-        )
+        "rating",
+        F.format_string("Rating: %d; average length of review: %.6f", "rating", "avg_words").alias("value"),
     )
 
 
+def review_line_counts(lines: DataFrame) -> DataFrame:
+    """Numbers of parsed and quarantined lines, in one pass over the lines."""
+    ok = F.size(_fields()) == FIELD_COUNT
+    counts = lines.agg(F.count_if(ok).cast("bigint").alias("parsed"), F.count_if(~ok).cast("bigint").alias("quarantined"))
+    return counts.select(F.explode(F.array(
+        F.struct(F.lit("parsed").alias("kind"), F.col("parsed").alias("n")),
+        F.struct(F.lit("quarantined").alias("kind"), F.col("quarantined").alias("n")),
+    )).alias("c")).select("c.kind", "c.n")
+
+
 def top_words(reviews: DataFrame, stop_words: DataFrame, by: str = "rating", k: int = 10) -> DataFrame:
     """The k commonest non-stop words per group, ties to the word first in code-point order."""
     words = reviews.select(by, F.explode(word_tokens("text")).alias("word"))
@@ -146,6 +155,15 @@ def run_avg_review_length_by_rating_sql(spark: SparkSession, data_dir: str) -> D
     return sorted_small(avg_review_length_sql(read_table(spark, data_dir, "review_lines")), "rating")
 
 
+def run_review_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    lengths = avg_review_length(rated_reviews(read_table(spark, data_dir, "review_lines")), "rating")
+    return sorted_small(review_length_report(lengths), "rating")
+
+
+def run_review_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_line_counts(read_table(spark, data_dir, "review_lines"))
+
+
 def run_top_words_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = rated_reviews(read_table(spark, data_dir, "review_lines"))
     return top_words(reviews, read_table(spark, data_dir, "stop_words"), "rating", 10)
@@ -196,3 +214,14 @@ SELECT source_file, line_no, p[1] AS product_id, p[2] AS review_id, p[3] AS titl
        CASE WHEN regexp_full_match(r, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(r AS DOUBLE) END AS rating
 FROM t
 """
+
+REVIEW_LENGTH_REPORT_SQL = _RATED_REVIEWS_SQL + r"""
+, l AS (SELECT rating, avg(greatest(1, len(regexp_extract_all(text, '[\p{L}\p{N}_]+')))) AS a FROM rated GROUP BY rating)
+SELECT rating, printf('Rating: %d; average length of review: %.6f', rating, a) AS value FROM l ORDER BY rating
+"""
+
+REVIEW_LINE_COUNTS_SQL = r"""
+SELECT 'parsed' AS kind, count_if(len(string_split(line, '^')) = 7)::BIGINT AS n FROM review_lines
+UNION ALL
+SELECT 'quarantined', count_if(len(string_split(line, '^')) <> 7)::BIGINT FROM review_lines
+"""

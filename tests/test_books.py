@@ -13,6 +13,7 @@ CASES = [
     ("run_sorted_unique_lines_ignore_case", "SORTED_UNIQUE_LINES_IGNORE_CASE_SQL"),
     ("run_book_tail", "BOOK_TAIL_SQL"),
     ("run_book_word_counts", "BOOK_WORD_COUNTS_SQL"),
+    ("run_search_summary", "SEARCH_SUMMARY_SQL"),
 ]
 
 

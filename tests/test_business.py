@@ -16,6 +16,7 @@ CASES = [
     ("run_top_words_by_stars", "TOP_WORDS_BY_STARS_SQL"),
     ("run_clean_reviews_for_training", "CLEAN_REVIEWS_FOR_TRAINING_SQL"),
     ("run_export_extreme_reviews", "EXPORT_EXTREME_REVIEWS_SQL"),
+    ("run_conflicting_review_ids", "CONFLICTING_REVIEW_IDS_SQL"),
 ]
 
 

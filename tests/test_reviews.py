@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from loupe.plans import reviews
@@ -62,3 +63,9 @@ def test_report_lines(spark, sf01):
 def test_avg_review_length_sql_view(spark, sf01):
     n = assert_same(reviews.run_avg_review_length_by_rating_sql(spark, sf01), reviews.AVG_REVIEW_LENGTH_BY_RATING_SQL, sf01, ordered=True)
     assert n == 5
+
+
+@pytest.mark.parametrize("job,sql", [("run_review_length_report", "REVIEW_LENGTH_REPORT_SQL"), ("run_review_line_counts", "REVIEW_LINE_COUNTS_SQL")])
+def test_reports_match_equivalent_sql(spark, sf01, odd, job, sql):
+    for d in (sf01, odd):
+        assert assert_same(getattr(reviews, job)(spark, d), getattr(reviews, sql), d) > 0
