@@ -5,6 +5,10 @@ hashed term counts, IDF weights and L2-regularised logistic regression with
 labels kept as star values (so a prediction is a star). Rows are split into
 train and test sides by a hash of the review id, which keeps the split stable
 across runs and partitionings and keeps copies of a review on one side.
+
+Topics are learned from filed corpus files as each topic's dominant vocabulary
+(aggregates and joins keyed by word), with multinomial naive Bayes for files
+that use none of those words.
 """
 
 from __future__ import annotations
@@ -14,7 +18,6 @@ import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer, Tokenizer
@@ -23,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loupe.functions.parse import decimal_number
+from loupe.operators.ranking import top_k_by_group
 from loupe.operators.sampling import split_by_key
 from loupe.plans.business import clean_reviews_for_training
-from loupe.operators.ranking import top_k_by_group
 from loupe.plans.corpus import topic_word_counts, topic_words
 from loupe.sources.tables import read_table
 
