@@ -4,10 +4,17 @@ Each line carries its arrival time ``received_at``. A batch is the 10-second
 interval of arrival time it falls in (aligned to the epoch), so counts are an
 event-time tumbling window; they never carry over from one batch to the next.
 
-The same transformations serve a static table and a stream. The streaming
-runners read the feed with ``readStream``, hold each window open until the
-watermark passes it, then write it once; a checkpoint makes restarts lose and
-repeat nothing, and a retried batch rewrites exactly its own folders.
+The same transformations serve a static table and a stream. Two stream
+runners are offered, both checkpointed so that restarts lose and repeat nothing:
+
+- ``start_partial_counts`` is stateless: every micro-batch counts its own rows
+  per (10-second batch, token) and writes them as one Parquet folder
+  ``micro_batch=<id>``; a retried micro-batch rewrites exactly that folder, and
+  readers add the parts of each 10-second batch together. Results are exact as
+  soon as the input has been read, with no state store and one write per
+  micro-batch.
+- ``start_word_counts`` holds each 10-second window in state until the
+  watermark passes it, then writes its final counts once to its own folder.
 """
 
 from __future__ import annotations
@@ -20,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loupe.functions.text import stream_tokens, word_tokens
+from loupe.session import scratch_path
 from loupe.sources.tables import read_table
 
 FEED_SCHEMA = "seq bigint, received_at timestamp, value string"
@@ -33,6 +41,8 @@ POST_SCHEMA = T.StructType(
         T.StructField("_corrupt", T.StringType()),
     ]
 )
+FEED_FILE = "feed_posts.parquet"
+KEPT_POST_SCHEMA = "seq bigint, received_at timestamp, post_id bigint, lang string, text string"
 BATCH_INTERVAL = "10 seconds"
 KEYWORDS = ("bikeshare", "tacos", "hate")
 LANGUAGES = ("en", "es")
@@ -77,11 +87,19 @@ def post_word_counts(feed: DataFrame) -> DataFrame:
     return batch_token_counts(filter_posts(feed), "text")
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a stream of Parquet files arriving in a folder (replayable, unlike a socket)."""
+def read_feed_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, name_glob: str | None = None
+) -> DataFrame:
+    """The feed as a stream of Parquet files arriving in a folder (replayable, unlike a socket).
+
+    ``name_glob`` keeps only files whose names match it, e.g. to follow one
+    table among others in a shared folder.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(path)
 
 
@@ -122,6 +140,52 @@ def read_batch_folders(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def _hadoop_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def write_partial_folders(out_dir: str, posts_only: bool = False) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch writer of per-micro-batch partial counts (see the module notes)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = filter_posts(batch) if posts_only else batch
+        counts = batch_token_counts(rows, "text" if posts_only else "value")
+        counts.write.mode("overwrite").parquet(f"{out_dir}/micro_batch={batch_id}")
+
+    return write
+
+
+def start_partial_counts(
+    stream: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    posts_only: bool = False,
+    available_now: bool = True,
+    processing_time: str = BATCH_INTERVAL,
+) -> StreamingQuery:
+    """Start the stateless per-batch token counter over a feed stream."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        write_partial_folders(out_dir, posts_only)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def read_partial_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Counts per (batch_start, token) from folders written by :func:`start_partial_counts`.
+
+    Parts of one 10-second batch written by different micro-batches are added
+    together (a map-side-combined aggregate).
+    """
+    schema = "batch_start timestamp, token string, n bigint"
+    if not _hadoop_exists(spark, out_dir):
+        return spark.createDataFrame([], schema)
+    partial = spark.read.schema(schema + ", micro_batch bigint").parquet(out_dir)
+    return partial.groupBy("batch_start", "token").agg(F.sum("n").cast("bigint").alias("n"))
+
+
 def start_word_counts(
     stream: DataFrame,
     out_dir: str,
@@ -170,17 +234,28 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_posts")
 
 
+def _stream_counts(spark: SparkSession, data_dir: str, posts_only: bool) -> DataFrame:
+    """Run the stateless counter over the feed table as a stream and read its output."""
+    folder = scratch_path(spark, "feed-post-counts" if posts_only else "feed-counts")
+    stream = read_feed_stream(spark, data_dir, name_glob=FEED_FILE)
+    start_partial_counts(stream, f"{folder}/out", f"{folder}/checkpoint", posts_only=posts_only).awaitTermination()
+    return read_partial_counts(spark, f"{folder}/out")
+
+
 def run_stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_word_counts(_feed(spark, data_dir))
+    return _stream_counts(spark, data_dir, posts_only=False)
 
 
 def run_filter_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_posts(_feed(spark, data_dir))
+    """Run the post filter over the feed table as a stream into Parquet and read the kept posts."""
+    folder = scratch_path(spark, "feed-posts")
+    stream = read_feed_stream(spark, data_dir, name_glob=FEED_FILE)
+    start_filter_posts(stream, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    return spark.read.schema(KEPT_POST_SCHEMA).parquet(f"{folder}/out")
 
 
 def run_stream_post_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return post_word_counts(_feed(spark, data_dir))
-
+    return _stream_counts(spark, data_dir, posts_only=True)
 
 
 # Equivalent DuckDB SQL for the batch forms of the jobs above. DuckDB's lower() uses

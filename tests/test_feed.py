@@ -89,3 +89,24 @@ def test_post_counts_stream_matches_batch_form(spark, sf01, tmp_path):
     closed = latest - dt.timedelta(minutes=1)
     expected = feed.post_word_counts(table).where(F.col("batch_start") + F.expr("INTERVAL 10 SECONDS") <= F.lit(closed))
     assert sorted(tuple(r) for r in feed.read_batch_folders(spark, out).collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_partial_counts_stream_is_exact_across_restarts(spark, sf01, tmp_path):
+    table = spark.read.parquet(sf01 + "/feed_posts.parquet")
+    rows = sorted((r.seq, r.received_at, r.value) for r in table.collect())
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    chunks = [rows[i : i + 400] for i in range(0, len(rows), 400)]
+    for i, chunk in enumerate(chunks[:2]):
+        _stage(spark, chunk, f"{src}/part{i}")
+    feed.start_partial_counts(feed.read_feed_stream(spark, src + "/*", 1), out, ckpt).awaitTermination()
+    for i, chunk in enumerate(chunks[2:], start=2):
+        _stage(spark, chunk, f"{src}/part{i}")
+    q = feed.start_partial_counts(feed.read_feed_stream(spark, src + "/*", 1), out, ckpt)
+    q.awaitTermination()
+    assert q.lastProgress is not None
+    got = sorted(tuple(r) for r in feed.read_partial_counts(spark, out).collect())
+    assert got == sorted(tuple(r) for r in feed.feed_word_counts(table).collect())
+
+
+def test_empty_partial_output_reads_as_empty(spark, tmp_path):
+    assert feed.read_partial_counts(spark, str(tmp_path / "nothing")).count() == 0
