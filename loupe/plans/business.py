@@ -173,9 +173,13 @@ def ingest_business_reviews(raw: DataFrame) -> IngestedReviews:
     return IngestedReviews(typed, unparsed, conflicting)
 
 
-def read_business_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Business reviews from header CSV files with quoted multi-line text."""
-    return read_multiline_csv(spark, path, BUSINESS_REVIEW_SCHEMA)
+def read_business_reviews_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """Business reviews from header CSV files with quoted multi-line text, under the declared schema.
+
+    Pass the export's NULL marker (e.g. ``\\N``) as ``null_value`` to keep empty
+    text apart from missing text.
+    """
+    return read_multiline_csv(spark, path, BUSINESS_REVIEW_SCHEMA, null_value=null_value)
 
 
 def write_ingested(ingested: IngestedReviews, out_dir: str) -> None:

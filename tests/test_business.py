@@ -82,3 +82,16 @@ def test_read_multiline_csv(spark, tmp_path):
     rows = sorted(df.collect(), key=lambda r: r.review_id)
     assert rows[0].text == 'He said "great", then\nleft'
     assert rows[1].stars == "n/a"
+
+
+def test_csv_null_marker_keeps_empty_text(spark, tmp_path):
+    # made-up reviews: empty text, missing text, and text with quotes, commas and line breaks
+    rows = [("r1", "u", "b", "4", "2016-01-01", "", 1, 0, 0), ("r2", "u", "b", None, None, None, None, 0, 0),
+            ("r3", "u", "b", "5", "2016-01-02", ' x, "y"\n\nz ', 0, 0, 1)]
+    df = spark.createDataFrame(rows, business.BUSINESS_REVIEW_SCHEMA)
+    out = str(tmp_path / "csv")
+    from loupe.sources.files import write_csv
+
+    write_csv(df, out, header=True, null_value="\\N")
+    back = business.read_business_reviews_csv(spark, out, null_value="\\N")
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(map(tuple, df.collect()), key=lambda r: r[0])
