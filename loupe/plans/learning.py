@@ -30,6 +30,7 @@ from loupe.operators.ranking import top_k_by_group
 from loupe.operators.sampling import split_by_key
 from loupe.plans.business import clean_reviews_for_training
 from loupe.plans.corpus import topic_word_counts, topic_words
+from loupe.session import scratch_path
 from loupe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -216,7 +217,10 @@ def run_predict_review_stars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_score_unseen_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_unseen_reviews(_reviews(spark, data_dir)).scores
+    model_dir = scratch_path(spark, "star-model")
+    scored = score_unseen_reviews(_reviews(spark, data_dir), model_dir=model_dir)
+    log.info("score_unseen_reviews saved its model to %s", model_dir)
+    return scored.scores
 
 
 def run_predict_topic(spark: SparkSession, data_dir: str) -> DataFrame:
