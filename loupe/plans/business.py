@@ -18,6 +18,7 @@ from loupe.functions.text import length_in_words
 from loupe.operators.filters import label_by_rules
 from loupe.plans.reviews import top_words
 from loupe.sources.files import read_multiline_csv, write_csv
+from loupe.session import scratch_path
 from loupe.sources.tables import read_table
 
 # The 50 US states and DC, as two-letter codes.
@@ -45,6 +46,9 @@ CUISINE_RULES = [
     ("categories", ["African"], "African"),
 ]
 
+# Marks missing text in CSV exports, so that empty text reads back as empty.
+NULL_MARK = "\\N"
+
 BUSINESS_REVIEW_SCHEMA = (
     "review_id string, user_id string, business_id string, stars string, date string, text string, "
     "useful bigint, funny bigint, cool bigint"
@@ -222,13 +226,25 @@ def extreme_reviews(reviews: DataFrame, stars: tuple[float, ...] = (1.0, 5.0)) -
     return labelled(reviews).where(F.col("label").isin(list(stars))).select("text", "label")
 
 
-def export_extreme_reviews(reviews: DataFrame, out_dir: str) -> DataFrame:
-    """Write one- and five-star text and label as headerless CSV into a new folder."""
+EXPORT_SCHEMA = "text string, label double"
+
+
+def export_extreme_reviews(reviews: DataFrame, out_dir: str, null_value: str | None = None) -> DataFrame:
+    """Write one- and five-star text and label as headerless CSV into a new folder.
+
+    Fails if the folder exists. With ``null_value`` missing text is written as
+    that marker, so empty and missing text stay apart when read back.
+    """
     rows = extreme_reviews(reviews)
-    write_csv(rows, out_dir, header=False, mode="errorifexists")
+    write_csv(rows, out_dir, header=False, mode="errorifexists", null_value=null_value)
     return rows
 
 
+def read_export(spark: SparkSession, out_dir: str, null_value: str | None = None) -> DataFrame:
+    """Read an export written by :func:`export_extreme_reviews` with the same quoting rules."""
+    return read_multiline_csv(spark, out_dir, EXPORT_SCHEMA, header=False, null_value=null_value)
+
+
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "business_reviews")
 
@@ -288,7 +304,10 @@ def run_clean_reviews_for_training(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_export_extreme_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extreme_reviews(_reviews(spark, data_dir))
+    """Export into a new folder under the checkpoint folder and return the rows read back from it."""
+    out_dir = scratch_path(spark, "extreme-reviews")
+    export_extreme_reviews(_reviews(spark, data_dir), out_dir, null_value=NULL_MARK)
+    return read_export(spark, out_dir, null_value=NULL_MARK)
 
 
 # Equivalent DuckDB SQL for the jobs above. DuckDB's lower() uses Unicode's simple case
