@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def count_rows(df: DataFrame) -> DataFrame:
+    """One row: the number of rows."""
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -56,6 +56,7 @@ BUSINESS_REVIEW_SCHEMA = (
 
 
 def strip_quotes(col: str) -> F.Column:
+    """The column with every double quote removed."""
     return F.translate(F.col(col), '"', "")
 
 
@@ -80,6 +81,7 @@ def tag_cuisine(restaurants: DataFrame) -> DataFrame:
 
 
 def cuisines_found(tagged: DataFrame) -> DataFrame:
+    """Rows per cuisine label, NULL (no rule matched) included."""
     return tagged.groupBy("cuisine").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -201,11 +203,13 @@ def rated_business_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def review_length_by_stars(reviews: DataFrame) -> DataFrame:
+    """Reviews and mean length in words per whole star value."""
     rated = rated_business_reviews(reviews)
     return rated.groupBy("stars").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg(length_in_words("text")).alias("avg_words"))
 
 
 def labelled(reviews: DataFrame) -> DataFrame:
+    """Add ``label``: the trimmed stars as a decimal number."""
     return reviews.withColumn("label", decimal_number("stars"))
 
 

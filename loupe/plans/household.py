@@ -22,6 +22,7 @@ def mean_age_by_name(people: DataFrame) -> DataFrame:
 
 
 def party_size_counts(bills: DataFrame) -> DataFrame:
+    """Bills per non-NULL party size."""
     return bills.where(F.col("party_size").isNotNull()).groupBy("party_size").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -130,6 +130,7 @@ def score_unseen_reviews(reviews: DataFrame, model_dir: str | None = None, num_f
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a star model saved by :func:`score_unseen_reviews`."""
     return PipelineModel.load(path)
 
 

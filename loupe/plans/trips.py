@@ -91,6 +91,7 @@ def rider_ages(raw: DataFrame, as_of: int, where: Column | None = None) -> DataF
 
 
 def age_counts(ages: DataFrame) -> DataFrame:
+    """Trips per age."""
     return ages.groupBy("age").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -127,16 +128,19 @@ def starts(raw: DataFrame) -> DataFrame:
 
 
 def trips_by_start_hour(raw: DataFrame) -> DataFrame:
+    """Trips per written start hour (0-23); trips without a parsable start are left out."""
     return starts(raw).groupBy(F.hour("start_ts").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def trips_by_weekday_hour(raw: DataFrame) -> DataFrame:
+    """Trips per weekday (Monday 0) and written start hour."""
     return starts(raw).groupBy(F.weekday("start_ts").alias("weekday"), F.hour("start_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
 def trips_by_birth_year(raw: DataFrame) -> DataFrame:
+    """Trips per birth year exactly as written; NULL and empty are left out."""
     trips = distinct_trips(raw, ["birth_year"])
     return trips.where(F.col("birth_year").isNotNull() & (F.col("birth_year") != "")).groupBy("birth_year").agg(
         F.count(F.lit(1)).alias("n")
@@ -144,6 +148,7 @@ def trips_by_birth_year(raw: DataFrame) -> DataFrame:
 
 
 def trips_by_gender_code(raw: DataFrame) -> DataFrame:
+    """Trips with gender code 1 and with code 2, in one pass."""
     trips = distinct_trips(raw, ["gender"])
     return count_where(trips, n_gender_1=F.col("gender") == 1, n_gender_2=F.col("gender") == 2)
 
