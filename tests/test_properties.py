@@ -84,3 +84,14 @@ def test_lloyd_squared_error_never_rises(spark, sf01):
         previous = sq
         centers = [(c, [stats[c].mean_x, stats[c].mean_y] if c in stats else xy) for c, xy in centers]
     assert lloyd_kmeans(pts, k=2).rounds >= 1
+
+
+@SETTINGS
+@given(st.lists(st.text(max_size=6), min_size=1, max_size=40))
+def test_sorted_positions_follow_code_points(spark, lines):
+    from loupe.plans.books import sorted_unique_lines
+
+    df = spark.createDataFrame([("b", i, t) for i, t in enumerate(lines)], "book_id string, line_no bigint, line string")
+    got = {r.line: r.pos for r in sorted_unique_lines(df.repartition(3)).collect()}
+    expected = {t: i + 1 for i, t in enumerate(sorted(set(lines)))}
+    assert got == expected
