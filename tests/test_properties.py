@@ -95,3 +95,13 @@ def test_sorted_positions_follow_code_points(spark, lines):
     got = {r.line: r.pos for r in sorted_unique_lines(df.repartition(3)).collect()}
     expected = {t: i + 1 for i, t in enumerate(sorted(set(lines)))}
     assert got == expected
+
+
+def test_large_sample_path_equals_top_k(spark, monkeypatch):
+    from loupe.operators import sampling
+
+    df = spark.range(20000).withColumnRenamed("id", "point_id").repartition(7)
+    small = sorted(r.point_id for r in sampling.sample_n(df, 3000, "point_id", 5).collect())
+    monkeypatch.setattr(sampling, "TOP_K_SAMPLE_LIMIT", 10)
+    large = sorted(r.point_id for r in sampling.sample_n(df, 3000, "point_id", 5).collect())
+    assert large == small and len(large) == 3000
