@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Word and pattern lists up to this size are inlined into the plan as literals;
 # larger ones are handled by a join or a batched matcher instead.
@@ -77,19 +75,23 @@ def exclude_patterns(
     """Drop rows containing any literal pattern; empty and white-space-only patterns are ignored.
 
     A bounded list turns into one OR of ``contains`` tests (no join at all).
-    Past that bound, with a ``key`` that identifies rows (rows sharing a key
-    must be copies), the containment test becomes an equi-join on the
-    patterns' leading characters; without a key each task scans its rows
-    with an Aho-Corasick automaton built from the broadcast list.
+    Past that bound the containment test becomes an equi-join on the
+    patterns' leading characters, verified in place, and matching rows are
+    anti-joined away by ``key`` (columns that identify a row; rows sharing a
+    key must be copies). Without a key, a SHA-256 fingerprint of the whole row
+    serves as one: identical rows share it and also share the outcome.
     """
     usable = patterns.where(F.col(pattern_col).rlike(r"\S"))
     values = small_values(usable, pattern_col)
     if values is not None:
-        # a NULL row contains no pattern, so it stays (as it does through the other paths)
+        # a NULL row contains no pattern, so it stays (as it does through the join)
         return df.where(F.col(col).isNull() | ~_contains_any(F.col(col), sorted(set(values))))
+    distinct = usable.select(pattern_col).distinct()
     if key:
-        return _exclude_by_prefix_join(df, col, usable.select(pattern_col).distinct(), pattern_col, list(key))
-    return _exclude_with_automaton(df, col, usable.select(pattern_col).distinct(), pattern_col)
+        return _exclude_by_prefix_join(df, col, distinct, pattern_col, list(key))
+    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    keyed = df.withColumn("_row_fingerprint", fingerprint)
+    return _exclude_by_prefix_join(keyed, col, distinct, pattern_col, ["_row_fingerprint"]).drop("_row_fingerprint")
 
 
 # Longest pattern prefix used as the join key of the prefix join.
@@ -119,28 +121,6 @@ def _exclude_by_prefix_join(df: DataFrame, col: str, patterns: DataFrame, patter
     return df.join(hits, key, "left_anti")
 
 
-def _exclude_with_automaton(df: DataFrame, col: str, patterns: DataFrame, pattern_col: str) -> DataFrame:
-    import ahocorasick
-
-    spark = df.sparkSession
-    words = [r[0] for r in patterns.toLocalIterator()]
-    shared = spark.sparkContext.broadcast(words)
-    flag = "_has_pattern"
-
-    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton = ahocorasick.Automaton()
-        for w in shared.value:
-            automaton.add_word(w, w)
-        automaton.make_automaton()
-        for batch in batches:
-            texts = batch[col]
-            batch[flag] = [t is not None and next(automaton.iter(t), None) is not None for t in texts]
-            yield batch
-
-    schema = T.StructType([*df.schema.fields, T.StructField(flag, T.BooleanType())])
-    return df.mapInPandas(mark, schema).where(~F.col(flag)).drop(flag)
-
-
 def label_by_rules(df: DataFrame, rules: Sequence[tuple[str, Sequence[str], str]], out: str) -> DataFrame:
     """Apply ordered ``(column, substrings, label)`` rules; the last matching rule wins.
 

@@ -1,4 +1,4 @@
-"""Word and pattern lists past the inline bound take the join / automaton paths."""
+"""Word and pattern lists past the inline bound take the join paths."""
 
 from loupe.operators import filters
 
@@ -12,13 +12,15 @@ def test_large_word_list_is_anti_joined(spark, monkeypatch):
     assert sorted((r.word or "") for r in out.collect()) == ["", "b"]
 
 
-def test_large_pattern_list_uses_automaton(spark, monkeypatch):
+def test_large_pattern_list_without_key_uses_row_fingerprints(spark, monkeypatch):
     monkeypatch.setattr(filters, "INLINE_LIST_LIMIT", 2)
     lines = spark.createDataFrame(
         [(0, "*** START here"), (1, "a.b c"), (2, "axb c"), (3, "nothing"), (4, None)], "n bigint, line string"
     )
     pats = spark.createDataFrame([("*** START",), ("a.b",), ("",), ("  ",), ("zzz",)], "pattern string")
-    kept = sorted(r.n for r in filters.exclude_patterns(lines, "line", pats).collect())
+    out = filters.exclude_patterns(lines, "line", pats)
+    assert "Join" in out._jdf.queryExecution().executedPlan().toString()
+    kept = sorted(r.n for r in out.collect())
     assert kept == [2, 3, 4]
     monkeypatch.setattr(filters, "INLINE_LIST_LIMIT", 100)
     inline = sorted(r.n for r in filters.exclude_patterns(lines, "line", pats).collect())
