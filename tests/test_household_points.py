@@ -70,3 +70,17 @@ def test_lloyd_on_table_is_a_fixed_point(spark, sf01, odd):
         km = points.run_kmeans_centers(spark, d).orderBy("center_id").collect()
         for a, b in zip(km, centers):
             assert abs(a.x - b.x) <= 1e-4 * abs(b.x) and abs(a.y - b.y) <= 1e-4 * abs(b.y)
+
+
+def test_party_size_product_brute_force(spark, sf01, odd):
+    import math
+
+    import pyarrow.parquet as pq
+
+    for d in (sf01, odd):
+        sizes = [s for s in pq.read_table(d + "/bills.parquet", columns=["party_size"]).column(0).to_pylist() if s is not None]
+        r = household.run_party_size_product(spark, d).first()
+        assert r.n_sizes == len(sizes)
+        exact = math.prod(sizes)
+        assert r.product == (float(exact) if exact < 2**1023 else float("inf"))
+        assert abs(r.log10_product - sum(math.log10(s) for s in sizes)) < 1e-6
