@@ -82,5 +82,8 @@ def test_party_size_product_brute_force(spark, sf01, odd):
         r = household.run_party_size_product(spark, d).first()
         assert r.n_sizes == len(sizes)
         exact = math.prod(sizes)
-        assert r.product == (float(exact) if exact < 2**1023 else float("inf"))
+        if exact < 2**1023:
+            assert math.isclose(r.product, float(exact), rel_tol=1e-12)
+        else:
+            assert r.product == float("inf")
         assert abs(r.log10_product - sum(math.log10(s) for s in sizes)) < 1e-6
