@@ -103,6 +103,14 @@ def read_feed_stream(
     return reader.parquet(path)
 
 
+def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of text files arriving in a folder, stamped with their arrival time (received_at, value)."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path).select(F.current_timestamp().alias("received_at"), "value")
+
+
 def read_socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP socket, stamped with arrival time (for live feeds; not replayable)."""
     lines = spark.readStream.format("socket").option("host", host).option("port", port).load()

@@ -110,3 +110,16 @@ def test_partial_counts_stream_is_exact_across_restarts(spark, sf01, tmp_path):
 
 def test_empty_partial_output_reads_as_empty(spark, tmp_path):
     assert feed.read_partial_counts(spark, str(tmp_path / "nothing")).count() == 0
+
+
+def test_text_file_stream_counts_every_token(spark, tmp_path):
+    src = tmp_path / "lines"
+    src.mkdir()
+    (src / "a.txt").write_text("u v u\nu w\n")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream = feed.read_text_stream(spark, str(src))
+    feed.start_partial_counts(stream, out, ckpt).awaitTermination()
+    totals = {}
+    for r in feed.read_partial_counts(spark, out).collect():
+        totals[r.token] = totals.get(r.token, 0) + r.n
+    assert totals == {"u": 3, "v": 1, "w": 1}
