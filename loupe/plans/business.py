@@ -294,6 +294,10 @@ def run_conflicting_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_business_reviews(_reviews(spark, data_dir)).conflicting_ids
 
 
+def run_unparsed_business_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_business_reviews(_reviews(spark, data_dir)).unparsed
+
+
 def run_business_review_length_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_length_by_stars(_reviews(spark, data_dir))
 
@@ -417,3 +421,9 @@ CONFLICTING_REVIEW_IDS_SQL = """
 SELECT review_id, count(*)::BIGINT AS versions FROM (SELECT DISTINCT * FROM business_reviews)
 GROUP BY review_id HAVING count(*) > 1
 """
+
+UNPARSED_BUSINESS_REVIEWS_SQL = f"""
+SELECT * FROM (SELECT DISTINCT * FROM business_reviews)
+WHERE (stars IS NOT NULL AND ({_STARS}) IS NULL)
+   OR (date IS NOT NULL AND NOT (regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(date AS DATE) IS NOT NULL))
+"""

@@ -160,6 +160,10 @@ def run_review_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sorted_small(review_length_report(lengths), "rating")
 
 
+def run_quarantined_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_review_lines(read_table(spark, data_dir, "review_lines"))[1]
+
+
 def run_review_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_line_counts(read_table(spark, data_dir, "review_lines"))
 
@@ -225,3 +229,7 @@ SELECT 'parsed' AS kind, count_if(len(string_split(line, '^')) = 7)::BIGINT AS n
 UNION ALL
 SELECT 'quarantined', count_if(len(string_split(line, '^')) <> 7)::BIGINT FROM review_lines
 """
+
+QUARANTINED_REVIEW_LINES_SQL = r"""
+SELECT source_file, line_no, line FROM review_lines WHERE len(string_split(line, '^')) <> 7
+"""

@@ -185,6 +185,10 @@ def run_ingest_bike_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_bike_trips(_raw(spark, data_dir)).trips
 
 
+def run_quarantined_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_bike_trips(_raw(spark, data_dir)).quarantine
+
+
 def run_median_rider_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return median_age(_raw(spark, data_dir), 2023)
 
@@ -313,3 +317,5 @@ TOP_START_STATIONS_SQL = _TRIPS + """
 SELECT CAST(rk AS INTEGER) AS rank, start_station_id, start_station_name, n::BIGINT AS n FROM (
   SELECT *, row_number() OVER (ORDER BY n DESC, start_station_id) AS rk FROM c) WHERE rk <= 10
 """
+
+QUARANTINED_TRIPS_SQL = INGEST_BIKE_TRIPS_SQL.replace("FROM t\n", "FROM t WHERE start_ts IS NULL\n")

@@ -17,6 +17,7 @@ CASES = [
     ("run_clean_reviews_for_training", "CLEAN_REVIEWS_FOR_TRAINING_SQL"),
     ("run_export_extreme_reviews", "EXPORT_EXTREME_REVIEWS_SQL"),
     ("run_conflicting_review_ids", "CONFLICTING_REVIEW_IDS_SQL"),
+    ("run_unparsed_business_reviews", "UNPARSED_BUSINESS_REVIEWS_SQL"),
 ]
 
 

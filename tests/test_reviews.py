@@ -65,7 +65,8 @@ def test_avg_review_length_sql_view(spark, sf01):
     assert n == 5
 
 
-@pytest.mark.parametrize("job,sql", [("run_review_length_report", "REVIEW_LENGTH_REPORT_SQL"), ("run_review_line_counts", "REVIEW_LINE_COUNTS_SQL")])
+@pytest.mark.parametrize("job,sql", [("run_review_length_report", "REVIEW_LENGTH_REPORT_SQL"), ("run_review_line_counts", "REVIEW_LINE_COUNTS_SQL"),
+                                     ("run_quarantined_review_lines", "QUARANTINED_REVIEW_LINES_SQL")])
 def test_reports_match_equivalent_sql(spark, sf01, odd, job, sql):
     for d in (sf01, odd):
         assert assert_same(getattr(reviews, job)(spark, d), getattr(reviews, sql), d) > 0

@@ -19,6 +19,7 @@ CASES = [
     ("run_trips_by_gender_code", "TRIPS_BY_GENDER_CODE_SQL"),
     ("run_first_rider_per_day", "FIRST_RIDER_PER_DAY_SQL"),
     ("run_top_start_stations", "TOP_START_STATIONS_SQL"),
+    ("run_quarantined_trips", "QUARANTINED_TRIPS_SQL"),
 ]
 
 
