@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loupe.functions.parse import age, digits_year, wallclock_time
 from loupe.operators.aggregates import count_where, histogram, median_from_counts, running_total
-from loupe.operators.ranking import first_per_group, top_k
+from loupe.operators.ranking import top_k
 from loupe.sources.files import read_csv
 from loupe.sources.tables import read_table
 
@@ -156,15 +157,27 @@ def trips_by_gender_code(raw: DataFrame) -> DataFrame:
 def first_rider_per_day(raw: DataFrame) -> DataFrame:
     """Earliest trip of each written calendar date (ties to the lowest id) and its rider's birth year.
 
-    Copies of a trip are identical, so no deduplication is needed: the least
-    (start, id) per day is the same with or without them.
+    Within a day the order (time of day, then trip id) packs exactly into one
+    decimal: microseconds since midnight times 10^20 plus the id shifted to be
+    non-negative. ``min_by`` over that key is a hash aggregate that combines
+    map-side, so a busy day costs one partial row per task and nothing is
+    sorted. Copies of a trip share their key and their values.
     """
+    start = wallclock_time("starttime")
     trips = raw.select(
-        "trip_id", wallclock_time("starttime").alias("start_ts"), digits_year("birth_year").alias("birth_year")
+        "trip_id", start.alias("start_ts"), digits_year("birth_year").alias("birth_year")
     ).where(F.col("start_ts").isNotNull())
-    trips = trips.withColumn("day", F.to_date("start_ts"))
-    return first_per_group(trips, ["day"], ["start_ts", "trip_id"], ["birth_year"]).select(
-        "day", "trip_id", "start_ts", "birth_year"
+    micros_of_day = (
+        (F.hour("start_ts") * 3600 + F.minute("start_ts") * 60).cast("decimal(38,0)") * 1_000_000
+        + F.date_part(F.lit("SECOND"), F.col("start_ts")) * 1_000_000
+    ).cast("decimal(38,0)")
+    shifted_id = F.col("trip_id").cast("decimal(38,0)") + F.lit(Decimal(2**63))
+    order_key = (micros_of_day * F.lit(Decimal(10**20)) + shifted_id).cast("decimal(38,0)")
+    keyed = trips.select(F.to_date("start_ts").alias("day"), order_key.alias("_key"), "trip_id", "start_ts", "birth_year")
+    return keyed.groupBy("day").agg(
+        F.min_by("trip_id", "_key").alias("trip_id"),
+        F.min_by("start_ts", "_key").alias("start_ts"),
+        F.min_by("birth_year", "_key").alias("birth_year"),
     )
 
 

@@ -79,3 +79,14 @@ def test_ingest_writes_partitions(spark, tmp_path):
     back = spark.read.parquet(out + "/trips")
     assert back.count() == raw.select("trip_id").distinct().count()
     assert spark.read.parquet(out + "/quarantine").where(F.col("start_ts").isNotNull()).count() == 0
+
+
+def test_first_rider_orders_fractions_and_negative_ids(spark):
+    rows = [(1, "2016-01-01 08:00:00.5", "1980"), (9, "2016-01-01 08:00:00.25", "1970"), (-5, "2016-01-02 23:59:59", None),
+            (-7, "2016-01-02 23:59:59", "1990"), (3, "1/2/2016 00:00:01", "2000")]
+    raw = spark.createDataFrame(rows, "trip_id bigint, starttime string, birth_year string")
+    got = {str(r.day): (r.trip_id, r.birth_year) for r in trips.first_rider_per_day(raw).collect()}
+    assert got == {"2016-01-01": (9, 1970), "2016-01-02": (3, 2000)}
+    rows = [(-5, "2016-01-03 10:00:00", None), (-7, "2016-01-03 10:00:00", "1990")]
+    raw = spark.createDataFrame(rows, "trip_id bigint, starttime string, birth_year string")
+    assert [(r.trip_id, r.birth_year) for r in trips.first_rider_per_day(raw).collect()] == [(-7, 1990)]
