@@ -52,3 +52,12 @@ def test_write_lines_partitions(spark, tmp_path):
     out = str(tmp_path / "out")
     write_lines(df, out, partition_by=["k"])
     assert sorted(n for n in os.listdir(out) if n.startswith("k=")) == ["k=a", "k=b"]
+
+
+def test_first_per_group_generic(spark):
+    from loupe.operators.ranking import first_per_group
+
+    df = spark.createDataFrame([("a", 2, 10, "x"), ("a", 1, 20, "y"), ("a", 1, 5, "z"), ("b", 3, 1, "w")],
+                               "g string, t bigint, id bigint, v string")
+    got = {r.g: (r.t, r.id, r.v) for r in first_per_group(df, ["g"], ["t", "id"], ["v"]).collect()}
+    assert got == {"a": (1, 5, "z"), "b": (3, 1, "w")}
