@@ -47,3 +47,13 @@ def test_skewed_review_statistics_aggregate_before_join(spark, sf01):
     text = plan(business.run_business_review_counts(spark, sf01))
     # review rows are reduced per business before the join
     assert text.index("Join") < text.rindex("HashAggregate")
+
+
+def test_first_trip_per_day_is_hash_aggregated_without_sorting(spark, sf01):
+    text = plan(trips.run_first_rider_per_day(spark, sf01))
+    assert "HashAggregate" in text and "SortAggregate" not in text and "Sort " not in text
+
+
+def test_trip_deduplication_is_hash_aggregated(spark, sf01):
+    text = plan(trips.run_trips_by_start_hour(spark, sf01))
+    assert "SortAggregate" not in text
