@@ -90,3 +90,29 @@ def test_content_words_match_python(spark, texts):
     for r in sorted(rows, key=lambda r: (r.i, r.p)):
         got.setdefault(r.i, []).append(r.w)
     assert all(got.get(i, []) == python_content_words(t) for i, t in enumerate(texts))
+
+
+def python_shell_words(text):
+    cleaned = "".join(c for c in text if c not in '.,:?"')
+    cleaned = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in cleaned)
+    return [w for w in re.split(r"[ \n\r]", cleaned) if w]
+
+
+def python_lines(text):
+    if text == "":
+        return []
+    pieces = text.split("\n")
+    return pieces[:-1] if text.endswith("\n") else pieces
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet='aBZ é.,:?"!;\n\r-', max_size=30), min_size=1, max_size=10))
+def test_shell_words_and_lines_match_python(spark, texts):
+    from loupe.functions.text import line_pieces, shell_words
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: (r.w, r.l) for r in df.select("i", shell_words("t", r" \n\r").alias("w"), line_pieces("t").alias("l")).collect()}
+    for i, t in enumerate(texts):
+        words, lines = got[i]
+        assert [w for w in words if w] == python_shell_words(t)
+        assert list(lines) == python_lines(t)

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from loupe.plans import reviews
 from tests.compare import assert_same
@@ -57,7 +56,6 @@ def test_report_lines(spark, sf01):
     lengths = reviews.run_avg_review_length_by_rating(spark, sf01)
     lines = [r.value for r in reviews.review_length_report(lengths).collect()]
     assert lines[0].startswith("Rating: 1; average length of review: ")
-    assert F is not None
 
 
 def test_avg_review_length_sql_view(spark, sf01):
