@@ -57,3 +57,8 @@ def test_first_trip_per_day_is_hash_aggregated_without_sorting(spark, sf01):
 def test_trip_deduplication_is_hash_aggregated(spark, sf01):
     text = plan(trips.run_trips_by_start_hour(spark, sf01))
     assert "SortAggregate" not in text
+
+
+def test_topic_vocabulary_is_hash_aggregated(spark, sf01):
+    for job in (corpus.run_topic_exclusive_words, corpus.run_infer_topic):
+        assert "SortAggregate" not in plan(job(spark, sf01))
