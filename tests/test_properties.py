@@ -105,3 +105,26 @@ def test_large_sample_path_equals_top_k(spark, monkeypatch):
     monkeypatch.setattr(sampling, "TOP_K_SAMPLE_LIMIT", 10)
     large = sorted(r.point_id for r in sampling.sample_n(df, 3000, "point_id", 5).collect())
     assert large == small and len(large) == 3000
+
+
+@SETTINGS
+@given(st.lists(st.floats(min_value=0, max_value=120, allow_nan=False), max_size=40))
+def test_fractional_histogram_matches_brute_force(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "age double")
+    bins = {r.bin: r.n for r in histogram(df, "age", 30, 20, 90).collect()}
+    expected = [0] * 30
+    for v in values:
+        if 20 <= v <= 90:
+            expected[min(29, math.floor((v - 20) * 30 / 70))] += 1
+    assert [bins[b] for b in range(30)] == expected
+
+
+def test_split_rows_random_and_keyed(spark):
+    from loupe.operators.sampling import split_rows
+
+    df = spark.range(2000).select(F.col("id"), F.format_string("k%d", F.col("id") % 500).alias("k"))
+    parts = split_rows(df, (0.7, 0.3), seed=1000)
+    assert sum(p.count() for p in parts) == 2000
+    keyed = split_rows(df, (0.7, 0.3), seed=1000, key="k")
+    sides = [set(r.k for r in p.select("k").distinct().collect()) for p in keyed]
+    assert sum(p.count() for p in keyed) == 2000 and not (sides[0] & sides[1])
