@@ -8,14 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Word and pattern lists up to this size are inlined into the plan as literals;
-# larger ones are handled by a join or a batched matcher instead.
+# larger ones are handled by joins instead.
 INLINE_LIST_LIMIT = 5000
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def filter_text(df: DataFrame, col: str, pattern: str, regex: bool = False) -> DataFrame:
     """Keep rows whose column contains ``pattern`` (case-sensitive, unanchored)."""
     c = F.col(col)
