@@ -212,14 +212,17 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def tokens_of(text: Column, tokenizer_json: str) -> Column:
-    """The array of token ids of each text."""
+def encoded(text: Column, tokenizer_json: str) -> Column:
+    """A struct with the ``tokens`` of each text, and the text ``decoded`` from them."""
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("tokens array<int>, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = codec(tokenizer_json)
         for batch in batches:
-            yield pd.Series([coder.encode(value).astype(np.int32) for value in batch], dtype=object)
+            for start in range(0, len(batch), 500):
+                rows = [coder.round_trip(value) for value in batch.iloc[start : start + 500]]
+                tokens = [np.frombuffer(ids, "<i4") for ids, _ in rows]
+                yield pd.DataFrame({"tokens": pd.Series(tokens, dtype=object), "decoded": [decoded for _, decoded in rows]})
 
     return encode(text)
 

@@ -10,12 +10,12 @@ Null texts count as empty and have no finds. Everything is a column expression.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loupe.llm.columns import bound
 from loupe.llm.license_rules import rules
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -28,11 +28,6 @@ def hints() -> list[str]:
     return sorted({max(keyword.split(), key=len) for _, keyword, _ in rules()})
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` worked out once, however often ``use`` names it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _finds(words: Column, rank: Column, label: Column, pattern: Column) -> Column:
     """Spans of one rule: the first word of every match is marked, and its place is that word's index."""
     whole = F.concat(F.lit("(?<= )(?:"), pattern, F.lit(")(?= )"))
