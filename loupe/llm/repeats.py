@@ -154,22 +154,24 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for part in _slices(batch):
             texts, rows = _encoded(part), []
-            groups = regions(texts).groupby("text")
+            found = regions(texts)
+            owner, start = found["text"].to_numpy(np.int64), found["start"].to_numpy(np.int64)
+            stop = start + found["size"].to_numpy(np.int64) + LENGTH - 1
+            bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
             for at, (text, row_id, firsts, again) in enumerate(zip(texts, part["id"], part["firsts"], part["again"], strict=True)):
                 edges = np.zeros(len(text) + 1, np.int64)
-                if not pd.isna(row_id) and at in groups.indices:
-                    own = groups.get_group(at)
-                    kept = np.array([], np.int64) if firsts is None else np.asarray(firsts) // 2
-                    own = own[~own["start"].isin(kept)]
-                    np.add.at(edges, own["start"].to_numpy(np.int64), 1)
-                    np.add.at(edges, (own["start"] + own["size"] + LENGTH - 1).to_numpy(np.int64), -1)
+                if not pd.isna(row_id) and bounds[at] < bounds[at + 1]:
+                    own = slice(bounds[at], bounds[at + 1])
+                    later = ~np.isin(start[own], [] if firsts is None else firsts // 2)
+                    np.add.at(edges, start[own][later], 1)
+                    np.add.at(edges, stop[own][later], -1)
                     for run in again if again is not None else []:
                         edges[run["begin"]] += 1
                         edges[run["end"]] -= 1
                 removed = np.concatenate(([False], np.cumsum(edges[:-1]) > 0, [False]))
-                bounds = np.flatnonzero(removed[1:] != removed[:-1]).reshape(-1, 2)
+                spans = np.flatnonzero(removed[1:] != removed[:-1]).reshape(-1, 2).tolist()
                 kept_bytes = np.frombuffer(text, np.uint8)[~removed[1:-1]].tobytes()
-                rows.append((row_id, len(text), [{"start": int(a), "end": int(b)} for a, b in bounds], kept_bytes))
+                rows.append((row_id, len(text), [{"start": a, "end": b} for a, b in spans], kept_bytes))
             yield pd.DataFrame(rows, columns=["id", "n_bytes", "spans", "kept"])
 
 
