@@ -32,6 +32,13 @@ def _order() -> Column:
     return F.struct("id", "at")
 
 
+def _running(words: Column, shift: int) -> Column:
+    """Hashes of the first 0, 1, 2 ... words, each word counted ``shift`` places further left."""
+    placed = F.transform(words, lambda w, i: F.xxhash64(w, i - shift))
+    start = F.expr("array(0L)")
+    return F.aggregate(placed, start, lambda done, h: F.concat(done, F.array(done[F.size(done) - 1].bitwiseXOR(h))))
+
+
 def _half_keys(words: Column) -> Column:
     """Hashes of the halves that a line shares with every line one edit away, and the range of the other half."""
     size = F.size(words)
@@ -49,14 +56,20 @@ def _half_keys(words: Column) -> Column:
 
 def _variants(words: Column, start: Column, stop: Column) -> Column:
     """Keys of a line: itself, and each word left out, once as a gap and once closed up."""
-    itself = F.array(F.struct(F.xxhash64(F.lit("closed"), words).alias("key"), F.lit("whole").alias("kind")))
+    size = F.size(words)
 
-    def without(i: Column) -> Column:
-        rest = F.concat(F.slice(words, F.lit(1), i), F.slice(words, i + 2, F.size(words)))
-        gap = F.struct(F.xxhash64(F.lit("gap"), i, rest).alias("key"), F.lit("gap").alias("kind"))
-        return F.array(gap, F.struct(F.xxhash64(F.lit("closed"), rest).alias("key"), F.lit("closed").alias("kind")))
+    def keys(running: Column) -> Column:
+        before, after = running["before"], running["after"]
 
-    return F.concat(itself, F.flatten(F.transform(F.sequence(start, stop - 1), without)))
+        def without(i: Column) -> Column:
+            rest = before[i].bitwiseXOR(after[size]).bitwiseXOR(after[i + 1])
+            gap = F.struct(F.xxhash64(i, rest).alias("key"), F.lit("gap").alias("kind"))
+            return F.array(gap, F.struct(rest.alias("key"), F.lit("closed").alias("kind")))
+
+        itself = F.array(F.struct(before[size].alias("key"), F.lit("whole").alias("kind")))
+        return F.concat(itself, F.flatten(F.transform(F.sequence(start, stop - 1), without)))
+
+    return bound(F.struct(_running(words, 0).alias("before"), _running(words, 1).alias("after")), keys)
 
 
 def _one_edit(a: Column, b: Column) -> Column:
@@ -68,22 +81,35 @@ def _one_edit(a: Column, b: Column) -> Column:
     return (at == 0) | (rest == F.slice(shorter, at + F.size(shorter) - F.size(longer) + 1, F.size(longer)))
 
 
-def _near_repeats(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """``id`` and ``near``, the places of lines that an earlier line comes within one edit of."""
-    long = lines.select("id", "at", F.split("line", " ").alias("words")).where(F.size("words") >= MIN_WORDS)
-    keyed = long.select("id", "at", F.xxhash64("words").alias("line"), F.inline(_half_keys(F.col("words"))))
+def _near_repeats(firsts: DataFrame) -> DataFrame:
+    """``id`` and ``near``, the places of lines that an earlier line comes within one edit of.
+
+    ``firsts`` holds ``id``, ``text`` and the places of lines that are no exact repeats. Words are
+    compared by their 64-bit hashes.
+    """
+
+    def chosen(places: Column, extra: list[str]) -> Column:
+        def pick(all_lines: Column) -> Column:
+            def hashed(c: Column) -> Column:
+                at = c["at"] if extra else c
+                words = F.transform(F.split(all_lines[at], " "), lambda w: F.xxhash64(w))
+                return F.struct(at.alias("at"), *(c[e].alias(e) for e in extra), words.alias("words"))
+
+            return F.transform(places, hashed)
+
+        return bound(_lines(F.col("text")), pick)
+
+    long = firsts.select("id", F.inline(chosen(F.col("firsts"), []))).where(F.size("words") >= MIN_WORDS)
+    keyed = long.select("id", "at", F.xxhash64("words").alias("line"), F.inline(_half_keys(F.col("words")))).repartition("half")
     shared = keyed.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("half")
     likely = keyed.join(shared, "half").groupBy("id").agg(F.collect_set(F.struct("at", "from", "to")).alias("likely"))
-    found = texts.join(likely, "id").select(
-        "id",
-        F.inline(bound(_lines(F.col("text")), lambda all_lines: F.transform("likely", lambda c: F.struct(c["at"].alias("at"), c["from"].alias("from"), c["to"].alias("to"), F.split(all_lines[c["at"]], " ").alias("words"))))),
-    )
-    filed = found.select(_order().alias("own"), F.inline(_variants(F.col("words"), F.col("from"), F.col("to"))))
+    found = firsts.join(likely, "id").select("id", F.inline(chosen(F.col("likely"), ["from", "to"])))
+    filed = found.select(_order().alias("own"), F.inline(_variants(F.col("words"), F.col("from"), F.col("to")))).repartition("key")
     # a closed-up line meets whole ones only; lines with the same gap all meet each other
     earliest = filed.groupBy("key").agg(
-        F.min(F.when(F.col("kind") != "closed", F.col("own"))).alias("whole"), F.min(F.when(F.col("kind") != "whole", F.col("own"))).alias("edited")
+        F.min(F.when(F.col("kind") != "closed", F.col("own"))).alias("whole"), F.min(F.when(F.col("kind") != "whole", F.col("own"))).alias("edited"), F.count("*").alias("n")
     )
-    met = filed.join(earliest.where("whole != edited or (whole is not null and edited is not null)"), "key")
+    met = filed.join(earliest.where("n > 1 and whole is not null and edited is not null"), "key")
     partner = F.when(F.col("kind") == "whole", F.col("edited")).otherwise(F.col("whole"))
     pairs = met.select("own", partner.alias("other")).where("other < own").distinct()
     words = found.select(_order().alias("own"), "words").distinct()
@@ -93,11 +119,12 @@ def _near_repeats(texts: DataFrame, lines: DataFrame) -> DataFrame:
 
 def deduplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``row``, the document's own columns, its ``text`` without repeated lines, ``n_lines`` and ``n_removed``."""
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id is not null")
-    lines = texts.select("id", F.posexplode(_lines(F.col("text"))).alias("at", "line")).where(F.col("line").rlike(r"\S"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"))
+    lines = rows.where("id is not null").select("id", F.posexplode(_lines(F.col("row")[text])).alias("at", "line")).where(F.col("line").rlike(r"\S"))
     first = lines.groupBy(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(0), "line").alias("b")).agg(F.min(_order()).alias("own"))
-    firsts = first.groupBy("own.id").agg(F.collect_list("own.at").alias("firsts"))
-    judged = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id")).join(firsts, "id", "left").join(_near_repeats(texts, lines), "id", "left")
+    judged = rows.join(first.groupBy("own.id").agg(F.collect_list("own.at").alias("firsts")), "id", "left")
+    near = _near_repeats(judged.select("id", F.col("row")[text].alias("text"), "firsts"))
+    judged = judged.join(near, "id", "left")
     none = F.expr("cast(array() as array<int>)")
 
     def keep(all_lines: Column) -> Column:
