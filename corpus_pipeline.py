@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 from loupe.llm import bpe, decontamination, language, lines, simhash
 from loupe.session import scratch_path
 
-MIN_LANGUAGE_SCORE = 0.05
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those unlike every language of the labelled ones."""
+    """Drop documents in no language, such as those without a letter, and name the language where it is missing."""
     found = language.language_of(F.col("text"), language.fit_languages(docs))
     judged = docs.select(F.struct("*").alias("row"), found.alias("found"))
-    known = (F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= MIN_LANGUAGE_SCORE)
-    return judged.where(known).select("row.*")
+    kept = judged.where(F.col("found.lang_pred") != language.UNKNOWN)
+    return kept.select(*(F.coalesce("row.lang", "found.lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Every letter has a fixed random vector of +1 and -1. A letter trigram is the product of
 its letters' vectors, each rotated by its position (binding), and a text is the sum of its
-trigrams' vectors (bundling). A language's prototype is the sum over its labelled texts;
+trigrams' vectors (bundling). A language's prototype is the sum over its labelled texts, each scaled to one length;
 a text takes the language whose prototype has the highest cosine with it.
 
 Null texts and texts without a letter get the language ``und`` and score 0. Repeated rows
@@ -120,6 +120,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", m
             for start in range(0, len(batch), 64):
                 part = batch.iloc[start : start + 64]
                 vectors = text_vectors(part["text"].tolist())
+                vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)  # long texts count like short ones
                 for name, at in part.groupby("lang").indices.items():
                     found[name] = found.get(name, 0) + vectors[at].sum(axis=0, dtype=np.float64)
         for name, vector in found.items():
