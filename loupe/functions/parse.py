@@ -12,16 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
 # Wall-clock times: ISO date and time with an optional fraction of a second,
 # or US month/day/year with one- or two-digit month and day.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?$"
-US_DATETIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?\z"
+US_DATETIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 
 # Dates: ISO 'YYYY-MM-DD' and review style 'MM D, YYYY'.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONTH_DAY_YEAR = r"^([0-9]{1,2}) ([0-9]{1,2}), ([0-9]{4})$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONTH_DAY_YEAR = r"^([0-9]{1,2}) ([0-9]{1,2}), ([0-9]{4})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,7 +30,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_outer_space(c: Column | str) -> Column:
     """Remove leading and trailing white space (space, tab, line breaks, form feed)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
 
 
 def to_number(c: Column | str, type_: str = "double") -> Column:
@@ -58,7 +58,7 @@ def field(c: Column | str, sep: str, i: int) -> Column:
 def digits_year(c: Column | str) -> Column:
     """A year written as ASCII digits only, as int; '1980.0', '' and NULL give NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def wallclock_time(c: Column | str) -> Column:

@@ -56,29 +56,21 @@ def split_rows(
     return [labelled.where(F.col("_side") == n).drop("_side") for n in names]
 
 
-# Up to this many rows a sample is a top-k merge; beyond it the rows are chosen
-# by a hash threshold and numbered across partitions instead.
-TOP_K_SAMPLE_LIMIT = 100_000
-
-
 def sample_n(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, every key equally likely.
 
-    The sample is the n rows with the least hash of (seed, key). For small n
-    that is a top-k: each partition keeps its own n best and only those are
-    merged. For large n, rows under a hash threshold sized for about 1.1 n of
-    them are kept, numbered in hash order across partitions, and the first n
-    returned; the threshold widens if too few rows fall under it.
+    The sample is the n rows with the least hash of (seed, key); rows without a key
+    come first. Rows under a hash threshold sized for about 1.1 n of them are kept,
+    numbered in hash order across partitions, and the first n returned; the threshold
+    widens if too few rows fall under it.
     """
     h = hash_unit(key, seed)
-    if n <= TOP_K_SAMPLE_LIMIT:
-        return df.orderBy(h, F.col(key)).limit(n)
     total = df.count()
     if total <= n:
         return df
     threshold = min(1.0, 1.1 * n / total + 1e-9)
     while True:
-        candidates = df.withColumn("_h", h).where(F.col("_h") < threshold)
+        candidates = df.withColumn("_h", h).where(F.col("_h").isNull() | (F.col("_h") < threshold))
         if threshold >= 1.0 or candidates.count() >= n:
             break
         threshold = min(1.0, threshold * 1.5)

@@ -41,7 +41,8 @@ POST_SCHEMA = T.StructType(
         T.StructField("_corrupt", T.StringType()),
     ]
 )
-FEED_FILE = "feed_posts.parquet"
+# As a pattern, the path may name one file or a folder of part files.
+FEED_TABLE = "feed_posts.parque[t]"
 KEPT_POST_SCHEMA = "seq bigint, received_at timestamp, post_id bigint, lang string, text string"
 BATCH_INTERVAL = "10 seconds"
 KEYWORDS = ("bikeshare", "tacos", "hate")
@@ -245,7 +246,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream_counts(spark: SparkSession, data_dir: str, posts_only: bool) -> DataFrame:
     """Run the stateless counter over the feed table as a stream and read its output."""
     folder = scratch_path(spark, "feed-post-counts" if posts_only else "feed-counts")
-    stream = read_feed_stream(spark, data_dir, name_glob=FEED_FILE)
+    stream = read_feed_stream(spark, f"{data_dir}/{FEED_TABLE}")
     start_partial_counts(stream, f"{folder}/out", f"{folder}/checkpoint", posts_only=posts_only).awaitTermination()
     return read_partial_counts(spark, f"{folder}/out")
 
@@ -257,7 +258,7 @@ def run_stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_filter_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the post filter over the feed table as a stream into Parquet and read the kept posts."""
     folder = scratch_path(spark, "feed-posts")
-    stream = read_feed_stream(spark, data_dir, name_glob=FEED_FILE)
+    stream = read_feed_stream(spark, f"{data_dir}/{FEED_TABLE}")
     start_filter_posts(stream, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
     return spark.read.schema(KEPT_POST_SCHEMA).parquet(f"{folder}/out")
 

@@ -123,3 +123,9 @@ def test_text_file_stream_counts_every_token(spark, tmp_path):
     for r in feed.read_partial_counts(spark, out).collect():
         totals[r.token] = totals.get(r.token, 0) + r.n
     assert totals == {"u": 3, "v": 1, "w": 1}
+
+
+def test_feed_jobs_read_a_table_of_several_files(spark, sf01, tmp_path):
+    spark.read.parquet(f"{sf01}/feed_posts.parquet").repartition(3).write.parquet(f"{tmp_path}/feed_posts.parquet")
+    for job in (feed.run_filter_posts, feed.run_stream_word_counts):
+        assert job(spark, str(tmp_path)).count() == job(spark, sf01).count() > 0

@@ -6,7 +6,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from loupe.functions.parse import decimal_number, wallclock_time
+from loupe.functions.parse import decimal_number, digits_year, wallclock_time
 from loupe.functions.text import candidate_words, content_word
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
@@ -116,3 +116,8 @@ def test_shell_words_and_lines_match_python(spark, texts):
         words, lines = got[i]
         assert [w for w in words if w] == python_shell_words(t)
         assert list(lines) == python_lines(t)
+
+
+def test_a_trailing_line_feed_is_not_part_of_a_number_or_time(spark):
+    rows = spark.createDataFrame([("1980\n", "2016-01-02 03:04:05\n")], "year string, time string")
+    assert rows.select(digits_year("year"), wallclock_time("time")).first() == (None, None)

@@ -102,7 +102,6 @@ def test_large_sample_path_equals_top_k(spark, monkeypatch):
 
     df = spark.range(20000).withColumnRenamed("id", "point_id").repartition(7)
     small = sorted(r.point_id for r in sampling.sample_n(df, 3000, "point_id", 5).collect())
-    monkeypatch.setattr(sampling, "TOP_K_SAMPLE_LIMIT", 10)
     large = sorted(r.point_id for r in sampling.sample_n(df, 3000, "point_id", 5).collect())
     assert large == small and len(large) == 3000
 
