@@ -97,13 +97,14 @@ def test_sorted_positions_follow_code_points(spark, lines):
     assert got == expected
 
 
-def test_large_sample_path_equals_top_k(spark, monkeypatch):
+def test_sample_is_the_top_k_by_hash_and_keeps_null_keys(spark):
     from loupe.operators import sampling
 
     df = spark.range(20000).withColumnRenamed("id", "point_id").repartition(7)
-    small = sorted(r.point_id for r in sampling.sample_n(df, 3000, "point_id", 5).collect())
-    large = sorted(r.point_id for r in sampling.sample_n(df, 3000, "point_id", 5).collect())
-    assert large == small and len(large) == 3000
+    df = df.union(spark.sql("select cast(null as bigint) as point_id"))
+    least = df.orderBy(sampling.hash_unit("point_id", 5), "point_id").limit(3000)
+    found = sampling.sample_n(df, 3000, "point_id", 5)
+    assert found.count() == 3000 and found.exceptAll(least).count() == 0
 
 
 @SETTINGS
