@@ -6,7 +6,9 @@ replaced. Each such line files a hashed key for every word left out; lines meet
 and the edit distance to the earliest is then verified on their words.
 
 A single edit leaves one half of a line as it was. So only lines that share a half with a different
-line file their keys, and for the words of the other half alone.
+line file their keys, and for the words of the other half alone. The halves are hashed along with the
+lines, so whole texts are shuffled by document id only, and both joins on it share that shuffle if the
+table has no columns but the id and the text.
 
 Lines without a letter, digit or sign are layout and stay. Null texts stay null. Rows that repeat an id
 are judged alike, as one document; rows without an id stay as they are. Everything is a column expression.
@@ -39,19 +41,25 @@ def _running(words: Column, shift: int) -> Column:
     return F.aggregate(placed, start, lambda done, h: F.concat(done, F.array(done[F.size(done) - 1].bitwiseXOR(h))))
 
 
-def _half_keys(words: Column) -> Column:
-    """Hashes of the halves that a line shares with every line one edit away, and the range of the other half."""
-    size = F.size(words)
+def _halves(line: Column, size: Column) -> Column:
+    """Hashes of the three parts that a line of ``size`` words can share with a line one edit away.
+
+    These are the first and the last half, and one more for lines a word shorter or longer, whose
+    halves are parted elsewhere: the last half with the middle word, or the first without its last word.
+    """
+    half, odd = F.floor(size / 2).cast("int"), size % 2 == 1
+
+    def part(words: Column) -> Column:
+        return F.xxhash64(words > 0, F.call_function("substring_index", line, F.lit(" "), words))
+
+    return F.array(part(half), part(-half), part(F.when(odd, -half - 1).otherwise(half - 1)))
 
-    def halves(whole: Column) -> list[Column]:
-        first = F.floor(whole / 2).cast("int")
-        last = (whole - first).cast("int")
-        return [
-            F.struct(F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), first)).alias("half"), first.alias("from"), size.alias("to")),
-            F.struct(F.xxhash64(F.lit("last"), F.slice(words, size - last + 1, last)).alias("half"), F.lit(0).alias("from"), (size - last).alias("to")),
-        ]
 
-    return F.array_distinct(F.array(*halves(size), *halves(size - 1)))
+def _half_keys() -> Column:
+    """Each of ``halves`` with the range of words that it leaves out."""
+    size, half, odd = F.col("size"), F.floor(F.col("size") / 2).cast("int"), F.col("size") % 2 == 1
+    ranges = [(half, size), (F.lit(0), size - half), (F.when(odd, 0).otherwise(half - 1), F.when(odd, half).otherwise(size))]
+    return F.array(*(F.struct(F.col("halves")[i].alias("half"), a.alias("from"), b.alias("to")) for i, (a, b) in enumerate(ranges)))
 
 
 def _variants(words: Column, start: Column, stop: Column) -> Column:
@@ -81,30 +89,32 @@ def _one_edit(a: Column, b: Column) -> Column:
     return (at == 0) | (rest == F.slice(shorter, at + F.size(shorter) - F.size(longer) + 1, F.size(longer)))
 
 
-def _near_repeats(firsts: DataFrame) -> DataFrame:
-    """``id`` and ``near``, the places of lines that an earlier line comes within one edit of.
+def _first_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``id`` and ``at`` of the earliest place of each different line, its ``size`` in words and, if long, its ``halves``."""
+    placed = docs.select(F.col(doc_id).alias("id"), F.posexplode(_lines(F.col(text))).alias("at", "line")).where(F.col("line").rlike(r"\S"))
+    sized = placed.select("*", (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("size"))
+    halves = F.when(F.col("size") >= MIN_WORDS, _halves(F.col("line"), F.col("size"))).alias("halves")
+    first = sized.groupBy(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(0), "line").alias("b")).agg(F.min(F.struct("id", "at", "size", halves)).alias("first"))
+    return first.select("first.*")
 
-    ``firsts`` holds ``id``, ``text`` and the places of lines that are no exact repeats. Words are
-    compared by their 64-bit hashes.
-    """
 
-    def chosen(places: Column, extra: list[str]) -> Column:
-        def pick(all_lines: Column) -> Column:
-            def hashed(c: Column) -> Column:
-                at = c["at"] if extra else c
-                words = F.transform(F.split(all_lines[at], " "), lambda w: F.xxhash64(w))
-                return F.struct(at.alias("at"), *(c[e].alias(e) for e in extra), words.alias("words"))
+def _near_repeats(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame) -> DataFrame:
+    """``id`` and ``near``, the places among ``firsts`` that an earlier line comes within one edit of.
 
-            return F.transform(places, hashed)
+    Words are compared by their 64-bit hashes.
+    """
+    keyed = firsts.where("halves is not null").select("id", "at", F.inline(_half_keys()))
+    shared = keyed.groupBy("half").count().where("count > 1").select("half")
+    likely = keyed.join(shared, "half").groupBy("id").agg(F.collect_set(F.struct("at", "from", "to")).alias("likely"))
 
-        return bound(_lines(F.col("text")), pick)
+    def hashed(all_lines: Column) -> Column:
+        def words(c: Column) -> Column:
+            return F.struct(c["at"].alias("at"), c["from"].alias("from"), c["to"].alias("to"), F.transform(F.split(all_lines[c["at"]], " "), lambda w: F.xxhash64(w)).alias("words"))
 
-    long = firsts.select("id", F.inline(chosen(F.col("firsts"), []))).where(F.size("words") >= MIN_WORDS)
-    keyed = long.select("id", "at", F.xxhash64("words").alias("line"), F.inline(_half_keys(F.col("words")))).repartition("half")
-    shared = keyed.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("half")
-    likely = keyed.join(shared, "half").groupBy("id").agg(F.collect_set(F.struct("at", "from", "to")).alias("likely"))
-    found = firsts.join(likely, "id").select("id", F.inline(chosen(F.col("likely"), ["from", "to"])))
-    filed = found.select(_order().alias("own"), F.inline(_variants(F.col("words"), F.col("from"), F.col("to")))).repartition("key")
+        return F.transform(likely["likely"], words)
+
+    found = docs.join(likely, docs[doc_id] == likely["id"]).select(likely["id"], F.inline(bound(_lines(docs[text]), hashed)))
+    filed = found.select(_order().alias("own"), F.inline(_variants(F.col("words"), F.col("from"), F.col("to"))))
     # a closed-up line meets whole ones only; lines with the same gap all meet each other
     earliest = filed.groupBy("key").agg(
         F.min(F.when(F.col("kind") != "closed", F.col("own"))).alias("whole"), F.min(F.when(F.col("kind") != "whole", F.col("own"))).alias("edited"), F.count("*").alias("n")
@@ -119,28 +129,29 @@ def _near_repeats(firsts: DataFrame) -> DataFrame:
 
 def deduplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``row``, the document's own columns, its ``text`` without repeated lines, ``n_lines`` and ``n_removed``."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"))
-    lines = rows.where("id is not null").select("id", F.posexplode(_lines(F.col("row")[text])).alias("at", "line")).where(F.col("line").rlike(r"\S"))
-    first = lines.groupBy(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(0), "line").alias("b")).agg(F.min(_order()).alias("own"))
-    judged = rows.join(first.groupBy("own.id").agg(F.collect_list("own.at").alias("firsts")), "id", "left")
-    near = _near_repeats(judged.select("id", F.col("row")[text].alias("text"), "firsts"))
-    judged = judged.join(near, "id", "left")
+    named = docs.where(F.col(doc_id).isNotNull())
+    firsts = _first_lines(named, doc_id, text)
+    near = _near_repeats(named, doc_id, text, firsts)
+    own = firsts.groupBy("id").agg(F.collect_list("at").alias("firsts")).join(near, "id", "left")
     none = F.expr("cast(array() as array<int>)")
+    kept = own.select("id", F.array_except("firsts", F.coalesce("near", none)).alias("kept"))
+    row = F.struct(*(named[c] for c in docs.columns)).alias("row")
+    judged = named.join(kept, named[doc_id] == kept["id"], "left").select(row, F.coalesce(kept["kept"], none).alias("kept"))
+    whole = docs.where(F.col(doc_id).isNull()).select(F.struct("*").alias("row"), F.lit(None).cast("array<int>").alias("kept"))
 
     def keep(all_lines: Column) -> Column:
         places = F.sequence(F.lit(0), F.size(all_lines) - 1)
         layout = F.filter(places, lambda i: ~all_lines[i].rlike(r"\S"))
-        own = F.array_except(F.coalesce("firsts", none), F.coalesce("near", none))
-        kept = F.when(F.col("id").isNull(), places).otherwise(F.array_sort(F.array_union(layout, own)))
-        return F.struct(F.transform(kept, lambda i: all_lines[i]).alias("lines"), F.size(all_lines).alias("n"))
+        left = F.when(F.col("kept").isNull(), places).otherwise(F.array_sort(F.array_union(layout, F.col("kept"))))
+        return F.struct(F.transform(left, lambda i: all_lines[i]).alias("lines"), F.size(all_lines).alias("n"))
 
-    found = judged.select("row", bound(_lines(F.col("row")[text]), keep).alias("found"))
-    kept = F.col("found.lines")
+    found = judged.union(whole).select("row", bound(_lines(F.col("row")[text]), keep).alias("found"))
+    lines = F.col("found.lines")
     return found.select(
         "row",
-        F.when(F.col("row")[text].isNotNull(), F.array_join(kept, "\n")).alias("text"),
+        F.when(F.col("row")[text].isNotNull(), F.array_join(lines, "\n")).alias("text"),
         F.coalesce("found.n", F.lit(0)).alias("n_lines"),
-        F.coalesce(F.col("found.n") - F.size(kept), F.lit(0)).alias("n_removed"),
+        F.coalesce(F.col("found.n") - F.size(lines), F.lit(0)).alias("n_removed"),
     )
 
 
