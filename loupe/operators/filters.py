@@ -1,4 +1,4 @@
-"""Row filters: text matching, blanks, missing values, word lists, pattern lists and rule labels."""
+"""Row filters: text matching, blanks, word lists, pattern lists and rule labels."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Word and pattern lists up to this size are inlined into the plan as literals;
-# larger ones are handled by joins instead.
-INLINE_LIST_LIMIT = 5000
+# Characters of a pattern that serve as its join key.
+PREFIX_LENGTH = 8
 
 
 def filter_text(df: DataFrame, col: str, pattern: str, regex: bool = False) -> DataFrame:
@@ -23,39 +22,13 @@ def drop_blank(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).rlike(r"\S"))
 
 
-def drop_missing(df: DataFrame, cols: Sequence[str], empty: bool = False) -> DataFrame:
-    """Drop a row if any listed column is NULL (and, optionally, the empty string)."""
-    out = df.dropna(subset=list(cols))
-    if empty:
-        for c in cols:
-            out = out.where(F.col(c) != "")
-    return out
-
-
-def small_values(df: DataFrame, col: str, limit: int | None = None) -> list | None:
-    """The column's values if there are at most ``limit`` rows (default INLINE_LIST_LIMIT), else None.
-
-    Only ``limit + 1`` rows are ever fetched, so the check itself is bounded.
-    """
-    limit = INLINE_LIST_LIMIT if limit is None else limit
-    rows = df.select(col).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r[0] for r in rows]
-
-
 def remove_words(df: DataFrame, col: str, words: DataFrame, word_col: str = "word") -> DataFrame:
-    """Anti-join tokens against a word list (every occurrence of a listed word is dropped).
+    """Drop every occurrence of a listed word; NULL is no listed word and stays.
 
-    A list of bounded size becomes an ``IN`` set inside the scan stage; a
-    larger list is anti-joined, and Spark sizes that join at run time.
+    Spark broadcasts the list if it is small and shuffles both sides if not.
     """
-    values = small_values(words.where(F.col(word_col).isNotNull()), word_col)
-    if values is not None:
-        # a NULL token is no listed word, so it stays (as it does through the anti-join)
-        return df.where(F.col(col).isNull() | ~F.col(col).isin(values)) if values else df
-    right = words.select(F.col(word_col).alias("_stop_word")).distinct()
-    return df.join(right, F.col(col) == F.col("_stop_word"), "left_anti")
+    listed = words.select(F.col(word_col).alias("_listed")).distinct()
+    return df.join(listed, F.col(col) == F.col("_listed"), "left_anti")
 
 
 def _contains_any(c: Column, patterns: Sequence[str]) -> Column:
@@ -70,51 +43,27 @@ def exclude_patterns(
 ) -> DataFrame:
     """Drop rows containing any literal pattern; empty and white-space-only patterns are ignored.
 
-    A bounded list turns into one OR of ``contains`` tests (no join at all).
-    Past that bound the containment test becomes an equi-join on the
-    patterns' leading characters, verified in place, and matching rows are
-    anti-joined away by ``key`` (columns that identify a row; rows sharing a
-    key must be copies). Without a key, a SHA-256 fingerprint of the whole row
-    serves as one: identical rows share it and also share the outcome.
+    The containment test is an equi-join: what follows each place of a text meets the patterns
+    that begin alike, and is then compared in full. Rows with a hit are anti-joined away by
+    ``key`` (columns without NULLs that identify a row; rows sharing a key must be copies).
+    Without a key, a SHA-256 fingerprint of the whole row serves as one.
     """
-    usable = patterns.where(F.col(pattern_col).rlike(r"\S"))
-    values = small_values(usable, pattern_col)
-    if values is not None:
-        # a NULL row contains no pattern, so it stays (as it does through the join)
-        return df.where(F.col(col).isNull() | ~_contains_any(F.col(col), sorted(set(values))))
-    distinct = usable.select(pattern_col).distinct()
-    if key:
-        return _exclude_by_prefix_join(df, col, distinct, pattern_col, list(key))
-    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-    keyed = df.withColumn("_row_fingerprint", fingerprint)
-    return _exclude_by_prefix_join(keyed, col, distinct, pattern_col, ["_row_fingerprint"]).drop("_row_fingerprint")
-
-
-# Longest pattern prefix used as the join key of the prefix join.
-PREFIX_LENGTH = 8
-
-
-def _exclude_by_prefix_join(df: DataFrame, col: str, patterns: DataFrame, pattern_col: str, key: list[str]) -> DataFrame:
-    """Exact containment as joins: every k-character window of a row meets the patterns
-    starting with it, each candidate is verified in place, and rows with a hit are
-    anti-joined away. k is the shortest pattern length (at most PREFIX_LENGTH)."""
-    pats = patterns.select(F.col(pattern_col).alias("_p"))
-    shortest = pats.agg(F.min(F.length("_p"))).first()[0]
-    k = max(1, min(int(shortest), PREFIX_LENGTH))
-    pats = pats.select("_p", F.substring("_p", 1, k).alias("_prefix"))
-    text = F.col(col)
-    windows = df.where(F.length(text) >= k).select(
-        *key, F.explode(F.sequence(F.lit(1), F.length(text) - k + 1)).alias("_pos"), text.alias("_text")
-    ).select(*key, "_pos", F.substring("_text", F.col("_pos"), F.lit(k)).alias("_prefix"))
-    candidates = windows.join(pats, "_prefix")
-    texts = df.select(*key, text.alias("_text")).dropDuplicates(key)
-    hits = (
-        candidates.join(texts, key)
-        .where(F.substring("_text", F.col("_pos"), F.length("_p")) == F.col("_p"))
-        .select(*key)
-        .distinct()
+    known = patterns.where(F.col(pattern_col).rlike(r"\S")).select(
+        F.col(pattern_col).alias("_pattern"), F.substring(pattern_col, 1, PREFIX_LENGTH).alias("_prefix")
     )
-    return df.join(hits, key, "left_anti")
+    sizes = known.agg(F.collect_set(F.length("_prefix")).alias("prefixes"), F.max(F.length("_pattern")).alias("longest")).first()
+    if not sizes["prefixes"]:
+        return df
+    if key is None:
+        keyed = df.withColumn("_row_fingerprint", F.sha2(F.to_json(F.struct(*df.columns)), 256))
+        return exclude_patterns(keyed, col, patterns, pattern_col, ["_row_fingerprint"]).drop("_row_fingerprint")
+    places = F.sequence(F.lit(1), F.length(col))
+    rests = F.transform(places, lambda i: F.substring(F.col(col), i, F.lit(sizes["longest"])))
+    found = df.where(F.col(col) != "").select(*key, F.explode(rests).alias("_rest"))
+    prefixes = F.array(*(F.substring("_rest", 1, n) for n in sorted(sizes["prefixes"])))
+    begun = found.select(*key, "_rest", F.explode(prefixes).alias("_prefix"))
+    hits = begun.join(known.distinct(), "_prefix").where(F.col("_rest").startswith(F.col("_pattern"))).select(*key).distinct()
+    return df.join(hits, list(key), "left_anti")
 
 
 def label_by_rules(df: DataFrame, rules: Sequence[tuple[str, Sequence[str], str]], out: str) -> DataFrame:

@@ -1,48 +1,26 @@
-"""Word and pattern lists past the inline bound take the join paths."""
+"""Word and pattern lists of any length take the same joins."""
+
+import pytest
 
 from loupe.operators import filters
 
 
-def test_large_word_list_is_anti_joined(spark, monkeypatch):
-    monkeypatch.setattr(filters, "INLINE_LIST_LIMIT", 2)
+def test_listed_words_go_and_null_stays(spark):
     tokens = spark.createDataFrame([("a",), ("b",), ("c",), ("a",), (None,)], "word string")
-    stop = spark.createDataFrame([("a",), ("c",), ("x",)], "word string")
-    out = filters.remove_words(tokens, "word", stop)
-    assert "Join" in out._jdf.queryExecution().executedPlan().toString()
-    assert sorted((r.word or "") for r in out.collect()) == ["", "b"]
-
-
-def test_large_pattern_list_without_key_uses_row_fingerprints(spark, monkeypatch):
-    monkeypatch.setattr(filters, "INLINE_LIST_LIMIT", 2)
-    lines = spark.createDataFrame(
-        [(0, "*** START here"), (1, "a.b c"), (2, "axb c"), (3, "nothing"), (4, None)], "n bigint, line string"
-    )
-    pats = spark.createDataFrame([("*** START",), ("a.b",), ("",), ("  ",), ("zzz",)], "pattern string")
-    out = filters.exclude_patterns(lines, "line", pats)
-    assert "Join" in out._jdf.queryExecution().executedPlan().toString()
-    kept = sorted(r.n for r in out.collect())
-    assert kept == [2, 3, 4]
-    monkeypatch.setattr(filters, "INLINE_LIST_LIMIT", 100)
-    inline = sorted(r.n for r in filters.exclude_patterns(lines, "line", pats).collect())
-    assert inline == [2, 3, 4]
-
-
-def test_large_pattern_list_with_key_uses_prefix_join(spark, monkeypatch):
-    monkeypatch.setattr(filters, "INLINE_LIST_LIMIT", 2)
-    lines = spark.createDataFrame(
-        [(0, "*** START here"), (1, "a.b c"), (2, "axb c"), (3, "nothing"), (4, None), (5, "ends with zz"), (1, "a.b c")],
-        "n bigint, line string",
-    )
-    pats = spark.createDataFrame([("*** START",), ("a.b",), ("",), ("  ",), ("zzz",), ("th z",), ("zz",)], "pattern string")
-    out = filters.exclude_patterns(lines, "line", pats, key=["n"])
-    assert "Join" in out._jdf.queryExecution().executedPlan().toString()
-    assert sorted(r.n for r in out.collect()) == [2, 3, 4]
-
-
-def test_prefix_join_agrees_with_inline_on_books(spark, sf01, monkeypatch):
-    lines = spark.read.parquet(sf01 + "/book_lines.parquet")
-    pats = spark.read.parquet(sf01 + "/boilerplate_patterns.parquet")
-    inline = sorted(tuple(r) for r in filters.exclude_patterns(lines, "line", pats).select("book_id", "line_no").collect())
-    monkeypatch.setattr(filters, "INLINE_LIST_LIMIT", 2)
-    joined = filters.exclude_patterns(lines, "line", pats, key=["book_id", "line_no"])
-    assert sorted(tuple(r) for r in joined.select("book_id", "line_no").collect()) == inline
+    listed = spark.createDataFrame([("a",), ("c",), ("x",), ("a",), (None,)], "word string")
+    assert sorted((r.word or "") for r in filters.remove_words(tokens, "word", listed).collect()) == ["", "b"]
+
+
+@pytest.mark.parametrize("more", [0, 19, 5000])
+@pytest.mark.parametrize("key", [None, ["n"]])
+def test_lines_with_a_pattern_go(spark, more, key):
+    texts = ["*** START here", "a.b c", "axb c", "nothing", None, "ends with zz", "a.b c", "", "é~", "START"]
+    lines = spark.createDataFrame([(1 if t == "a.b c" else i + 10, t) for i, t in enumerate(texts)], "n long, line string")
+    patterns = ["*** START", "a.b", "", "  ", "zzz", "th z", "~", *(f"pattern number {i}" for i in range(more))]
+    out = filters.exclude_patterns(lines, "line", spark.createDataFrame([(p,) for p in patterns], "pattern string"), key=key)
+    assert sorted(r.n for r in out.collect()) == [12, 13, 14, 17, 19]
+
+
+def test_an_empty_pattern_list_keeps_all(spark):
+    lines = spark.createDataFrame([("a",), (None,)], "line string")
+    assert filters.exclude_patterns(lines, "line", spark.createDataFrame([(" ",)], "pattern string")).count() == 2
