@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 WORD_END = "</w>"
 VOCABULARY_FILE = "word_bpe_49k.json"
-CACHED = 80_000
+CACHED = 400_000
 
 
 def byte_letters() -> list[str]:

@@ -20,7 +20,7 @@ def ascii_lower(word: str) -> str:
 class WordHashes(dict):
     """64-bit hashes of lower-cased words, kept for the words met last."""
 
-    LIMIT = 150_000
+    LIMIT = 400_000
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self.LIMIT:
