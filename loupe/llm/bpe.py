@@ -16,6 +16,7 @@ import hashlib
 import json
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 WORD_END = "</w>"
 VOCABULARY_FILE = "word_bpe_49k.json"
 CACHED = 400_000
+BEYOND_FIRST_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 
 def byte_letters() -> list[str]:
@@ -132,21 +134,32 @@ class MergeAutomaton:
         return " ".join([self.labels[t] for t in tokens])
 
 
-def characters(category: str) -> str:
-    """All code points of a Unicode category such as ``L``, as ranges for a regular expression."""
-    codes = [c for c in range(0x110000) if unicodedata.category(chr(c))[0] == category]
+def characters(category: str, size: int) -> str:
+    """The code points below ``size`` of a Unicode category such as ``L``, as ranges for a regular expression."""
+    codes = [c for c in range(size) if unicodedata.category(chr(c))[0] == category]
     ends = [i for i, (a, b) in enumerate(pairwise([*codes, -1])) if b != a + 1]
     return "".join(f"\\U{codes[a]:08x}-\\U{codes[b]:08x}" for a, b in zip([0, *(e + 1 for e in ends)], ends, strict=False))
 
 
+def word_pattern(size: int) -> re.Pattern[str]:
+    """Contraction endings, runs of letters, single digits, and runs of what is left, but for white space."""
+    letters, digits = characters("L", size), characters("N", size)
+    space = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+    return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^{space}{letters}{digits}]+")
+
+
+def _as_bytes(tokens: list[int]) -> bytes:
+    return struct.pack(f"<{len(tokens)}i", *tokens)
+
+
 class Known(dict):
-    """Results of a function for the arguments met last."""
+    """Token ids of the words met last, as bytes."""
 
-    def __init__(self, function: Callable[[str], tuple[bytes, str]]) -> None:
+    def __init__(self, function: Callable[[str], bytes]) -> None:
         super().__init__()
         self.function = function
 
-    def __missing__(self, key: str) -> tuple[bytes, str]:
+    def __missing__(self, key: str) -> bytes:
         if len(self) >= CACHED:
             self.clear()
         value = self[key] = self.function(key)
@@ -164,36 +177,28 @@ class Codec:
         self.automaton.labels |= {at: token for token, at in special.items()}
         self.special = special
         self.specials = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        letters, digits = characters("L"), characters("N")
-        self.words = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000{letters}{digits}]+")
+        self.words, self.plane_words = word_pattern(0x110000), word_pattern(0x10000)
         self.letters = byte_letters()
         self.known_words = Known(self._encode_word)
-        self.known_chunks = Known(self._encode_chunk)
 
-    def _encode_chunk(self, chunk: str) -> tuple[bytes, str]:
-        """Token ids and labels of a text without plain spaces, as bytes and as joined labels."""
+    def _split(self, text: str) -> list[str]:
         # lower-casing goes letter by letter, so a final capital sigma gets no form of its own
-        plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        found = [self.known_words[word] for word in self.words.findall(plain)]
-        return b"".join([ids for ids, _ in found]), " ".join([labels for _, labels in found])
+        plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        # the ranges beyond the first plane are slow to look through, and few texts need them
+        return (self.words if BEYOND_FIRST_PLANE.search(plain) else self.plane_words).findall(plain)
 
-    def _encode_word(self, word: str) -> tuple[bytes, str]:
-        tokens = self.automaton.encode("".join([self.letters[b] for b in word.encode("utf-8", "replace")]))
-        return np.array(tokens, "<u4").tobytes(), self.automaton.decode(tokens)
+    def _encode_word(self, word: str) -> bytes:
+        return _as_bytes(self.automaton.encode("".join([self.letters[b] for b in word.encode("utf-8", "replace")])))
 
-    def round_trip(self, text: str | None) -> tuple[bytes, str]:
-        """The ids as little-endian 32-bit integers, and their decoded text."""
-        found: list[tuple[bytes, str]] = []
+    def encode(self, text: str | None) -> np.ndarray:
+        """Token ids of a whole text."""
+        found: list[bytes] = []
         for part in self.specials.split(text or "") if self.specials else [text or ""]:
             if part in self.special:
-                found.append((np.array([self.special[part]], "<u4").tobytes(), part))
+                found.append(_as_bytes([self.special[part]]))
             else:
-                found += map(self.known_chunks.__getitem__, part.replace("\n", " ").split(" "))
-        return b"".join([ids for ids, _ in found]), " ".join([labels for _, labels in found if labels])
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of a whole text."""
-        return np.frombuffer(self.round_trip(text)[0], "<u4")
+                found += map(self.known_words.__getitem__, self._split(part))
+        return np.frombuffer(b"".join(found), "<i4")
 
     def decode(self, tokens: np.ndarray) -> str:
         """The text that the ids stand for: lower case, with word ends marked and tokens parted by spaces."""
@@ -220,9 +225,8 @@ def encoded(text: Column, tokenizer_json: str) -> Column:
         coder = codec(tokenizer_json)
         for batch in batches:
             for start in range(0, len(batch), 500):
-                rows = [coder.round_trip(value) for value in batch.iloc[start : start + 500]]
-                tokens = [np.frombuffer(ids, "<i4") for ids, _ in rows]
-                yield pd.DataFrame({"tokens": pd.Series(tokens, dtype=object), "decoded": [decoded for _, decoded in rows]})
+                tokens = [coder.encode(value) for value in batch.iloc[start : start + 500]]
+                yield pd.DataFrame({"tokens": pd.Series(tokens, dtype=object), "decoded": [coder.decode(ids) for ids in tokens]})
 
     return encode(text)
 
@@ -248,9 +252,9 @@ def token_digests(text: Column, tokenizer_json: str) -> Column:
         for batch in batches:
             rows = []
             for value in batch:
-                ids, decoded = coder.round_trip(value)
-                digests = (hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode("utf-8", "replace")).hexdigest())
-                rows.append((len(ids) // 4, *digests))
+                ids = coder.encode(value)
+                decoded = coder.decode(ids).encode("utf-8", "replace")
+                rows.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return digest(text)
