@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
-PIECE = 200_000  # letters that are turned into vectors at once
-BLOCK = 8192  # distinct trigrams that are turned into vectors at once
+PIECE = 100_000  # letters that are turned into vectors at once
+BLOCK = 2048  # distinct trigrams that are turned into vectors at once
 
 
 @dataclass(frozen=True)
