@@ -21,9 +21,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loupe.functions.text import stream_tokens, word_tokens
@@ -31,16 +30,6 @@ from loupe.session import scratch_path
 from loupe.sources.tables import read_table
 
 FEED_SCHEMA = "seq bigint, received_at timestamp, value string"
-POST_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("created_at", T.StringType()),
-        T.StructField("lang", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("user", T.StructType([T.StructField("screen_name", T.StringType())])),
-        T.StructField("_corrupt", T.StringType()),
-    ]
-)
 # As a pattern, the path may name one file or a folder of part files.
 FEED_TABLE = "feed_posts.parque[t]"
 KEPT_POST_SCHEMA = "seq bigint, received_at timestamp, post_id bigint, lang string, text string"
@@ -52,14 +41,20 @@ LANGUAGES = ("en", "es")
 def parse_posts(feed: DataFrame) -> DataFrame:
     """Lines that parse as a JSON object with a string ``text``: seq, received_at, post_id, lang, text.
 
-    A truncated line can still yield the fields read before the break, so a
-    line only counts when the parser reports no corrupt record for it.
+    A parser may stop after the first value of a line. Inside brackets the whole line has to
+    parse, and a line of several values shows as a longer array. An ``id`` that is no whole
+    number, or a ``lang`` that is no string, counts as missing.
     """
-    post = F.from_json("value", POST_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = feed.select("seq", "received_at", post.alias("p"))
-    return parsed.where(F.col("p.text").isNotNull() & F.col("p._corrupt").isNull()).select(
-        "seq", "received_at", F.col("p.id").alias("post_id"), F.col("p.lang").alias("lang"), F.col("p.text").alias("text")
-    )
+    read = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
+    posts = feed.select("seq", "received_at", read.alias("read"))
+
+    def field(name: str, json_type: str, as_type: str) -> Column:
+        value = F.try_variant_get("read", f"$[0].{name}", "variant")
+        return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get("read", f"$[0].{name}", as_type)).alias(name)
+
+    single = F.size(F.try_variant_get("read", "$", "array<variant>")) == 1
+    fields = posts.where(single).select("seq", "received_at", field("id", "BIGINT", "bigint").alias("post_id"), field("lang", "STRING", "string"), field("text", "STRING", "string"))
+    return fields.where(F.col("text").isNotNull())
 
 
 def filter_posts(feed: DataFrame, keywords: Sequence[str] = KEYWORDS, languages: Sequence[str] = LANGUAGES) -> DataFrame:

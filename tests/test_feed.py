@@ -129,3 +129,12 @@ def test_feed_jobs_read_a_table_of_several_files(spark, sf01, tmp_path):
     spark.read.parquet(f"{sf01}/feed_posts.parquet").repartition(3).write.parquet(f"{tmp_path}/feed_posts.parquet")
     for job in (feed.run_filter_posts, feed.run_stream_word_counts):
         assert job(spark, str(tmp_path)).count() == job(spark, sf01).count() > 0
+
+
+def test_only_lines_that_are_one_json_object_with_a_text_are_posts(spark):
+    # made-up feed lines
+    posts = ['{"id":1,"lang":"en","text":"a"}', '{"id":"x","lang":7,"text":"b","user":5}', ' {"text":""} ']
+    others = ['{"text":{"a":1}}', '{"text":3}', '{"text":"a"} junk', "{'text':'a'}", '{"text":"a"},{"text":"b"}', '{"text":"a"', '["text"]', "plain", "", None]
+    rows = [(i, None, line) for i, line in enumerate(posts + others)]
+    found = feed.parse_posts(spark.createDataFrame(rows, feed.FEED_SCHEMA)).orderBy("seq").collect()
+    assert [(r.post_id, r.lang, r.text) for r in found] == [(1, "en", "a"), (None, None, "b"), (None, None, "")]
