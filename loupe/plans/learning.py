@@ -14,14 +14,14 @@ that use none of those words.
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer, Tokenizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, IndexToString, Normalizer, RegexTokenizer, StringIndexer, Tokenizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,41 +40,42 @@ TEST_SHARE = 0.3
 # Hash buckets for term features: enough for the vocabulary of a review corpus
 # while keeping the five-class coefficient matrix small.
 NUM_FEATURES = 1 << 16
-# Terms found in less than this share of the training documents get no IDF
-# weight: they are too rare to generalise, and with at most 10 optimiser steps
-# they would otherwise dominate the first steps.
-MIN_DOC_SHARE = 0.01
+# Length to which each review's TF-IDF vector is scaled, so that long reviews and
+# rare terms don't dominate the few optimiser steps.
+VECTOR_LENGTH = 3.0
 # A word belongs to a topic's vocabulary when at least this share of its
 # occurrences in filed files fall in that topic.
 DOMINANT_SHARE = 0.75
 
 
-def star_classifier(
-    num_features: int = NUM_FEATURES, max_iter: int = 10, reg: float = 0.001, min_doc_freq: int = 2
-) -> Pipeline:
-    """Tokenize, hash, weight by IDF and fit logistic regression on ``text`` and ``label``.
+def star_classifier(num_features: int = NUM_FEATURES, max_iter: int = 10, reg: float = 0.001) -> Pipeline:
+    """Tokenize, hash, weight by IDF and fit logistic regression on ``text``, ``label`` and the row's ``weight``.
 
-    TF-IDF weights are used as they are (no per-feature standardisation): IDF
-    already scales terms, and standardising would inflate rare ones.
+    Every review's TF-IDF vector is scaled to one length. There is no per-feature
+    standardisation: IDF already scales terms, and standardising would inflate rare ones.
     """
     return Pipeline(
         stages=[
             Tokenizer(inputCol="text", outputCol="words"),
             HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq),
+            IDF(inputCol="tf", outputCol="tf_idf"),
+            Normalizer(inputCol="tf_idf", outputCol="unit"),
+            ElementwiseProduct(inputCol="unit", outputCol="features", scalingVec=Vectors.dense([VECTOR_LENGTH] * num_features)),
             LogisticRegression(
-                maxIter=max_iter, regParam=reg, standardization=False, labelCol="label", featuresCol="features"
+                maxIter=max_iter, regParam=reg, standardization=False, labelCol="label", featuresCol="features", weightCol="weight"
             ),
         ]
     )
 
 
-def fit_star_model(train: DataFrame, num_features: int = NUM_FEATURES, min_doc_share: float = MIN_DOC_SHARE) -> PipelineModel:
-    """Fit the star pipeline on (text, label) rows; the IDF cut-off follows the number of rows."""
+def fit_star_model(train: DataFrame, num_features: int = NUM_FEATURES) -> PipelineModel:
+    """Fit the star pipeline on (text, label) rows, with both labels of equal weight in total."""
     rows = train.select("text", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        min_doc_freq = max(2, math.ceil(min_doc_share * rows.count()))
-        return star_classifier(num_features, min_doc_freq=min_doc_freq).fit(rows)
+        sizes = rows.groupBy("label").agg((1 / F.count("*")).alias("share"))
+        mean = rows.count() / max(sizes.count(), 1)
+        weighted = rows.join(F.broadcast(sizes), "label").select("text", "label", (F.col("share") * mean).alias("weight"))
+        return star_classifier(num_features).fit(weighted)
     finally:
         rows.unpersist()
 
