@@ -76,10 +76,13 @@ def ingest_bike_trips(raw: DataFrame) -> IngestedTrips:
 
 def write_trips(ingested: IngestedTrips, out_dir: str) -> None:
     """Write trips partitioned by start date (missing starts land in the default partition)
-    and the quarantine beside them."""
-    ingested.trips.withColumn("start_date", F.to_date("start_ts")).write.mode("errorifexists").partitionBy(
-        "start_date"
-    ).parquet(f"{out_dir}/trips")
+    and the quarantine beside them.
+
+    Trips are first ranged by date and id, so a task writes into few folders and a busy
+    date can span several tasks.
+    """
+    dated = ingested.trips.withColumn("start_date", F.to_date("start_ts")).repartitionByRange("start_date", "trip_id")
+    dated.write.mode("errorifexists").partitionBy("start_date").parquet(f"{out_dir}/trips")
     ingested.quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
 
 
