@@ -17,9 +17,14 @@ from loupe.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language, such as those without a letter, and name the language where it is missing."""
-    found = language.language_of(F.col("text"), language.fit_languages(docs))
-    judged = docs.select(F.struct("*").alias("row"), found.alias("found"))
+    """Drop documents in no language, such as those without a letter, and name the language where it is missing.
+
+    If no document names its language, there is none to learn; those with a letter then stay as they are.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(language.has_letter(F.col("text")))
+    judged = docs.select(F.struct("*").alias("row"), language.language_of(F.col("text"), model).alias("found"))
     kept = judged.where(F.col("found.lang_pred") != language.UNKNOWN)
     return kept.select(*(F.coalesce("row.lang", "found.lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 

@@ -134,7 +134,9 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", m
         .pivot(index="lang", columns="axis", values="value")
         .sort_index()
     )
-    vectors = table.to_numpy(np.float32).reshape(len(table), -1)
+    if table.empty:
+        return LanguageModel((), np.zeros((0, DIMENSIONS), np.float32))
+    vectors = table.to_numpy(np.float32)
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return LanguageModel(tuple(table.index), vectors / np.maximum(lengths, 1e-9))
 
@@ -159,6 +161,16 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     return judge(text)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter; false for null texts."""
+
+    @F.pandas_udf("boolean")
+    def judge(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: len(_letters(t or "")) >= 3).astype(bool)
+
+    return judge(text)
+
+
 def run_identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, learning from four fifths of them."""
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))

@@ -21,6 +21,17 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= f["score"] <= 1 for f in found)
 
 
+def test_texts_without_any_known_language(spark):
+    import corpus_pipeline
+
+    for texts, kept in ((ODD, {5, 6, 7, 8, 9, 10}), ([], set())):
+        docs = documents(spark, texts)
+        model = language.fit_languages(docs)
+        found = docs.select(language.language_of(F.col("text"), model).alias("found")).collect()
+        assert [(r["found"]["lang_pred"], r["found"]["score"]) for r in found] == [("und", 0.0)] * len(texts)
+        assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == kept
+
+
 def test_toxicity_learns_words_and_scores_odd_rows(spark):
     # "grumblefish" is made up for the test as an insult
     rows = [(f"a plain text number {i}" + (" you grumblefish" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
