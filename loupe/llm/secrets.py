@@ -28,9 +28,12 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # An ASN.1 sequence begins with the byte 0x30: M in base64.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNza)[A-Za-z0-9+/]{30}")
+# It may follow a line break that is written as backslash and letter.
+BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?:M[A-P]|b3BlbnNza)[A-Za-z0-9+/]{30}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{40,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(e[yw][A-Za-z0-9_-]{8,})\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]+")
+# Base64 up to a line break, real or written out, with blanks around it.
+BASE64_LINE = re.compile(r"([A-Za-z0-9+/]+)(?:[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*)?")
 MAX_KEY_BYTES = 65_536  # no private key comes near this; longer claims are not keys
 
 
@@ -87,18 +90,22 @@ def _openssh_length(data: bytes) -> int:
 
 def _base64_key(text: str, start: int) -> int | None:
     """The end of the private key whose base64 begins at ``start``, line breaks included."""
-    body = re.compile(r"(?:[A-Za-z0-9+/]+(?:\r?\n)?)+={0,2}").match(text, start, start + MAX_KEY_BYTES * 3 // 2)
-    letters = re.sub(r"\s|=", "", body[0])
+    lines, at = [], start
+    while line := BASE64_LINE.match(text, at, start + MAX_KEY_BYTES * 2):
+        lines.append(line)
+        at = line.end()
+    letters = "".join(line[1] for line in lines)
     data = base64.b64decode(letters[: len(letters) // 4 * 4] + (letters[-(len(letters) % 4) :] + "==" if len(letters) % 4 > 1 else ""))[:MAX_KEY_BYTES]
     whole = _header(data, 0)
     length = _openssh_length(data) if data.startswith(b"openssh") else whole[2] if whole else 0
     if not 0 < length <= len(data) or not is_private_key(data[:length]):
         return None
     left = -(-length * 4 // 3)
-    end = start
-    while left:
-        left -= text[end] not in "\r\n"
-        end += 1
+    for line in lines:
+        end = line.start() + min(left, len(line[1]))
+        left -= len(line[1])
+        if left <= 0:
+            break
     while text[end : end + 1] == "=":
         end += 1
     return end

@@ -92,6 +92,15 @@ def test_secrets_are_confirmed_by_their_structure():
     assert secrets.find_secrets("eyJhYmMiOjF9Cg.e30.c2ln") == []
 
 
+def test_private_keys_in_json_and_indented():
+    # the key is made up for the test
+    key = _der(0x30, _der(2, b"\0") + b"".join(_der(2, bytes([i]) * 60) for i in range(1, 9)))
+    pem = "-----BEGIN RSA PRIVATE KEY-----\n" + base64.encodebytes(key).decode() + "-----END RSA PRIVATE KEY-----\n"
+    body = pem.split("-----")[2].strip()
+    for text, gap in ((json.dumps({"key": pem}), "\\n"), (json.dumps(json.dumps(pem)), "\\\\n"), ("key: |\n    " + pem.replace("\n", "\n    "), "\n    ")):
+        assert [(kind, text[a:b]) for kind, a, b in secrets.find_secrets(text)] == [("private_key", body.replace("\n", gap))]
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [v.tolist() for v in rng.normal(0, 0.2, (300, 8))]
