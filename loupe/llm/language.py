@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
+LEAST_TEXTS = 100
 PIECE = 100_000  # letters that are turned into vectors at once
 BLOCK = 2048  # distinct trigrams that are turned into vectors at once
 
@@ -103,16 +104,31 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     return out
 
 
+def _most_texts(counts: list[int], total: int) -> int:
+    """How many texts each language may have so that all have ``total`` together; small ones leave room to the others."""
+    left = total
+    for done, count in enumerate(sorted(counts)):
+        share = left // (len(counts) - done)
+        if count > share:
+            return max(share, LEAST_TEXTS)
+        left -= count
+    return total
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 20_000) -> LanguageModel:
-    """Learn a prototype for each language from about ``max_rows`` labelled rows at most.
+    """Learn a prototype for each language from about ``max_rows`` different labelled texts at most.
 
-    The rows are picked by a hash of their text, so the same table gives the same model.
+    Only languages with many texts are sampled, and none below about ``LEAST_TEXTS``, so no language is lost.
+    The texts are picked by a hash, so the same table gives the same model.
     Rows without a text or a language are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    total = rows.count()
-    if total > max_rows:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
+    counts = dict(rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())
+    if sum(counts.values()) > max_rows:
+        most = _most_texts(list(counts.values()), max_rows)
+        limits = F.create_map(*(F.lit(v) for name, n in counts.items() for v in (name, int(min(1, most / n) * 2**53))))
+        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(2**53)) < limits[F.col("lang")])
+    rows = rows.distinct()
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, np.ndarray] = {}

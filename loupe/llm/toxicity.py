@@ -80,12 +80,14 @@ def fit_toxicity(
 
     FTRL-proximal sees one example after the other, so one task trains; the sample holds
     about ``max_rows`` rows and ``max_chars`` characters at most, whatever the table's size.
+    Equal rows count once.
     Rows without a text or a label are left out. Without any, every score is 0.5.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")).dropna()
-    total, chars = rows.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    different = rows.groupBy(F.xxhash64("text"), "label").agg(F.max(F.length("text")).alias("chars"))
+    total, chars = different.agg(F.count("*"), F.coalesce(F.sum("chars"), F.lit(0))).first()
     share = min(1.0, max_rows / max(total, 1), max_chars / max(chars, 1))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * share))
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * share)).distinct()
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, bias, examples = WordHashes(), np.array([1 << BITS]), []

@@ -21,6 +21,12 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= f["score"] <= 1 for f in found)
 
 
+def test_rare_languages_stay_in_a_sample(spark):
+    rows = [(f"the cat number {i} went to the house", "en") for i in range(3000)] + [("der hund und die katze", "de")] + [("le chat", "fr")] * 500
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), max_rows=200)
+    assert model.languages == ("de", "en", "fr")
+
+
 def test_texts_without_any_known_language(spark):
     import corpus_pipeline
 
