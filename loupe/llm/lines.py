@@ -1,14 +1,17 @@
 """Removal of repeated lines, exact and near, with a deletion-neighbourhood join.
 
-A line goes if an earlier one (by document id, then place) has the same text. A line of ``MIN_WORDS``
-words or more also goes if an earlier one turns into it when one word is put in, taken out or
-replaced. Each such line files a hashed key for every word left out; lines meet under equal keys,
-and the edit distance to the earliest is then verified on their words.
+A line goes if an earlier one (by document id, then place) has the same text, or turns into it when a
+few words are put in, taken out or replaced: one for every ``WORDS_PER_EDIT`` words of the longer line.
+Two lines with fewer words may differ in one letter if the longer has ``MIN_LETTERS``.
 
-A single edit leaves one half of a line as it was. So only lines that share a half with a different
-line file their keys, and for the words of the other half alone. The halves are hashed along with the
-lines, so whole texts are shuffled by document id only, and both joins on it share that shuffle if the
-table has no columns but the id and the text.
+Where one edit is allowed, each line files a hashed key for every word (or letter) left out; lines meet
+under equal keys, and the edit distance to the earliest is then verified. A single edit leaves one half
+of a line as it was. So only lines that share a half with a different line file their keys, and for the
+words of the other half alone. The halves are hashed along with the lines.
+
+Keys for several words left out would be too many. Longer lines file runs of ``RUN`` words instead. An
+edit changes ``RUN`` of them at most, so each line files one more than all its edits can change, the first
+ones by hash. Two lines within the bound then always share a key, and their edit distance is verified.
 
 Lines without a letter, digit or sign are layout and stay. Null texts stay null. Rows that repeat an id
 are judged alike, as one document; rows without an id stay as they are. Everything is a column expression.
@@ -17,13 +20,16 @@ are judged alike, as one document; rows without an id stay as they are. Everythi
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loupe.llm.columns import bound
 
-MIN_WORDS = 10
+WORDS_PER_EDIT = 10
+MIN_LETTERS = 20
+RUN = 5
 
 
 def _lines(text: Column) -> Column:
@@ -55,11 +61,17 @@ def _halves(line: Column, size: Column) -> Column:
     return F.array(part(half), part(-half), part(F.when(odd, -half - 1).otherwise(half - 1)))
 
 
-def _half_keys() -> Column:
-    """Each of ``halves`` with the range of words that it leaves out."""
-    size, half, odd = F.col("size"), F.floor(F.col("size") / 2).cast("int"), F.col("size") % 2 == 1
+def _half_keys(halves: Column, size: Column, letters: bool) -> Column:
+    """Each of ``halves`` with the range of words, or letters, that it leaves out; none if they are null."""
+    half, odd = F.floor(size / 2).cast("int"), size % 2 == 1
     ranges = [(half, size), (F.lit(0), size - half), (F.when(odd, 0).otherwise(half - 1), F.when(odd, half).otherwise(size))]
-    return F.array(*(F.struct(F.col("halves")[i].alias("half"), a.alias("from"), b.alias("to")) for i, (a, b) in enumerate(ranges)))
+    keys = (F.struct(halves[i].alias("half"), F.lit(letters).alias("letters"), a.alias("from"), b.alias("to")) for i, (a, b) in enumerate(ranges))
+    return F.filter(F.array(*keys), lambda k: k["half"].isNotNull())
+
+
+def _spelled(line: Column) -> Column:
+    """The line with each letter as a word of its own."""
+    return F.array_join(F.split(F.translate(line, " ", "\n"), ""), " ")
 
 
 def _variants(words: Column, start: Column, stop: Column) -> Column:
@@ -89,42 +101,104 @@ def _one_edit(a: Column, b: Column) -> Column:
     return (at == 0) | (rest == F.slice(shorter, at + F.size(shorter) - F.size(longer) + 1, F.size(longer)))
 
 
+def _run_keys(words: Column) -> Column:
+    """Hashes of the runs under which a line meets all others within the bound."""
+    edits = F.floor(F.size(words) / (WORDS_PER_EDIT - 1)).cast("int")  # the other line may be longer
+    runs = F.transform(F.sequence(F.lit(0), F.size(words) - RUN), lambda i: F.xxhash64(*(words[i + j] for j in range(RUN))))
+    return F.array_distinct(F.slice(F.sort_array(runs), 1, edits * RUN + 1))
+
+
+def _within_bound(a: Column, b: Column) -> Column:
+    """Whether two arrays of hashed words are no more edits apart than their length allows.
+
+    The distance is taken between strings with one four-byte character for each word, twice with
+    different bits of the hashes.
+    """
+    edits = F.floor(F.greatest(F.size(a), F.size(b)) / WORDS_PER_EDIT).cast("int")
+
+    def coded(words: Column, start: int) -> Column:
+        digits = F.transform(words, lambda w: F.concat(F.lit("F0"), F.substring(F.hex(w.bitwiseOR(F.lit(1 << 62))), start, 6)))
+        return F.unhex(F.array_join(digits, "")).cast("string")
+
+    close = (F.call_function("levenshtein", coded(a, start), coded(b, start), edits) >= 0 for start in (11, 5))
+    return (F.abs(F.size(a) - F.size(b)) <= edits) & next(close) & next(close)
+
+
 def _first_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``id`` and ``at`` of the earliest place of each different line, its ``size`` in words and, if long, its ``halves``."""
+    """``id`` and ``at`` of the earliest place of each different line, its ``size`` in words, and the halves of its words or letters where one edit is allowed."""
     placed = docs.select(F.col(doc_id).alias("id"), F.posexplode(_lines(F.col(text))).alias("at", "line")).where(F.col("line").rlike(r"\S"))
     sized = placed.select("*", (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("size"))
-    halves = F.when(F.col("size") >= MIN_WORDS, _halves(F.col("line"), F.col("size"))).alias("halves")
-    first = sized.groupBy(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(0), "line").alias("b")).agg(F.min(F.struct("id", "at", "size", halves)).alias("first"))
+    length = F.length("line")
+    halves = F.when(F.col("size").between(WORDS_PER_EDIT - 1, 2 * WORDS_PER_EDIT - 1), _halves(F.col("line"), F.col("size"))).alias("halves")
+    spelled = F.struct(length.alias("size"), _halves(_spelled(F.col("line")), length).alias("halves"))
+    letters = F.when((F.col("size") < WORDS_PER_EDIT) & (length >= MIN_LETTERS - 1), spelled).alias("letters")
+    first = sized.groupBy(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(0), "line").alias("b")).agg(F.min(F.struct("id", "at", "size", halves, letters)).alias("first"))
     return first.select("first.*")
 
 
-def _near_repeats(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame) -> DataFrame:
-    """``id`` and ``near``, the places among ``firsts`` that an earlier line comes within one edit of.
+def _hashed_lines(docs: DataFrame, doc_id: str, text: str, wanted: DataFrame) -> DataFrame:
+    """``own``, the place of each wanted line, with its key range and its hashed words or letters.
 
-    Words are compared by their 64-bit hashes.
+    ``wanted`` has ``id`` and ``places``, structs of ``at``, ``letters``, ``from`` and ``to``.
     """
-    keyed = firsts.where("halves is not null").select("id", "at", F.inline(_half_keys()))
-    shared = keyed.groupBy("half").count().where("count > 1").select("half")
-    likely = keyed.join(shared, "half").groupBy("id").agg(F.collect_set(F.struct("at", "from", "to")).alias("likely"))
 
     def hashed(all_lines: Column) -> Column:
         def words(c: Column) -> Column:
-            return F.struct(c["at"].alias("at"), c["from"].alias("from"), c["to"].alias("to"), F.transform(F.split(all_lines[c["at"]], " "), lambda w: F.xxhash64(w)).alias("words"))
+            line = all_lines[c["at"]]
+            parts = F.split(F.when(c["letters"], _spelled(line)).otherwise(line), " ")
+            return F.struct(*(c[n].alias(n) for n in ("at", "letters", "from", "to")), F.transform(parts, lambda w: F.xxhash64(w, c["letters"])).alias("words"))
+
+        return F.transform(wanted["places"], words)
+
+    found = docs.join(wanted, docs[doc_id] == wanted["id"]).select(wanted["id"], F.inline(bound(_lines(docs[text]), hashed)))
+    return found.select(_order().alias("own"), "letters", "from", "to", "words")
+
 
-        return F.transform(likely["likely"], words)
+def _verified(pairs: DataFrame, words: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
+    """``own`` of the pairs whose words are near."""
+    both = pairs.join(words, ["own", "letters"]).join(words.select(F.col("own").alias("other"), "letters", F.col("words").alias("others")), ["other", "letters"])
+    return both.where(near(F.col("words"), F.col("others"))).select("own")
 
-    found = docs.join(likely, docs[doc_id] == likely["id"]).select(likely["id"], F.inline(bound(_lines(docs[text]), hashed)))
-    filed = found.select(_order().alias("own"), F.inline(_variants(F.col("words"), F.col("from"), F.col("to"))))
+
+def _one_edit_repeats(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame) -> DataFrame:
+    """``own``, the places among ``firsts`` that an earlier line comes within one edit of, where one is allowed."""
+    halves = F.concat(_half_keys(F.col("halves"), F.col("size"), False), _half_keys(F.col("letters.halves"), F.col("letters.size"), True))
+    keyed = firsts.where("halves is not null or letters is not null").select("id", "at", F.inline(halves))
+    shared = keyed.groupBy("half").count().where("count > 1").select("half")
+    likely = keyed.join(shared, "half").groupBy("id").agg(F.collect_set(F.struct("at", "letters", "from", "to")).alias("places"))
+    found = _hashed_lines(docs, doc_id, text, likely)
+    filed = found.select("own", "letters", F.inline(_variants(F.col("words"), F.col("from"), F.col("to"))))
     # a closed-up line meets whole ones only; lines with the same gap all meet each other
     earliest = filed.groupBy("key").agg(
         F.min(F.when(F.col("kind") != "closed", F.col("own"))).alias("whole"), F.min(F.when(F.col("kind") != "whole", F.col("own"))).alias("edited"), F.count("*").alias("n")
     )
     met = filed.join(earliest.where("n > 1 and whole is not null and edited is not null"), "key")
     partner = F.when(F.col("kind") == "whole", F.col("edited")).otherwise(F.col("whole"))
-    pairs = met.select("own", partner.alias("other")).where("other < own").distinct()
-    words = found.select(_order().alias("own"), "words").distinct()
-    both = pairs.join(words, "own").join(words.select(F.col("own").alias("other"), F.col("words").alias("others")), "other")
-    return both.where(_one_edit(F.col("words"), F.col("others"))).groupBy("own.id").agg(F.collect_set("own.at").alias("near"))
+    pairs = met.select("own", "letters", partner.alias("other")).where("other < own").distinct()
+    least = F.when(F.col("letters"), MIN_LETTERS).otherwise(WORDS_PER_EDIT)
+    return _verified(pairs, found.select("own", "letters", "words").distinct(), lambda a, b: (F.greatest(F.size(a), F.size(b)) >= least) & _one_edit(a, b))
+
+
+def _long_repeats(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame) -> DataFrame:
+    """``own``, the places of long lines among ``firsts`` that an earlier line comes within the bound of."""
+    place = F.struct("at", F.lit(False).alias("letters"), F.lit(0).alias("from"), F.lit(0).alias("to"))
+    long = firsts.where(F.col("size") >= 2 * (WORDS_PER_EDIT - 1)).groupBy("id").agg(F.collect_list(place).alias("places"))
+    found = _hashed_lines(docs, doc_id, text, long)
+    filed = found.select("own", F.size("words").alias("size"), F.explode(_run_keys(F.col("words"))).alias("key"))
+    met = filed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").drop("n")
+    others = met.select("key", F.col("own").alias("other"), F.col("size").alias("others"))
+    close = F.abs(F.col("size") - F.col("others")) <= F.greatest("size", "others") / WORDS_PER_EDIT
+    pairs = met.join(others, "key").where((F.col("other") < F.col("own")) & close).select("own", F.lit(False).alias("letters"), "other").distinct()
+    return _verified(pairs, found.select("own", "letters", "words"), _within_bound)
+
+
+def _near_repeats(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame) -> DataFrame:
+    """``id`` and ``near``, the places among ``firsts`` that an earlier line comes near.
+
+    Words are compared by their hashes.
+    """
+    near = _one_edit_repeats(docs, doc_id, text, firsts).union(_long_repeats(docs, doc_id, text, firsts))
+    return near.groupBy("own.id").agg(F.collect_set("own.at").alias("near"))
 
 
 def deduplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

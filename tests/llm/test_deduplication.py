@@ -69,6 +69,42 @@ def test_lines_go_if_an_earlier_one_is_within_one_word(spark):
     assert found[1]["n_lines"] == 4 and found[1]["n_removed"] == 1
 
 
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def _near(a, b):
+    longer = max(len(a.split()), len(b.split()))
+    if longer >= 10:
+        return _edits(a.split(), b.split()) <= longer // 10
+    return max(len(a), len(b)) >= 20 and _edits(a, b) <= 1
+
+
+def test_the_edits_allowed_grow_with_the_line(spark):
+    rng = random.Random(11)
+    texts = []
+    for size in [3, 6, 8, 9, 10, 11, 17, 18, 19, 20, 21, 29, 30, 45, 80, 120]:
+        base = [rng.choice("abcdefgh") * rng.randrange(1, 6) for _ in range(size)]
+        texts.append(" ".join(base))
+        for edits in [1, 1, size // 10, size // 10, size // 10 + 1, size // 10 + 2]:
+            words = list(base)
+            for _ in range(edits):
+                at = rng.randrange(len(words))
+                words[at : at + rng.randrange(2)] = [f"new{rng.randrange(99)}"] * rng.randrange(2)
+            texts.append(" ".join(words))
+        at = rng.randrange(len(texts[-1]))
+        texts.append(texts[-1][:at] + "é" + texts[-1][at + 1 :])
+    rng.shuffle(texts)
+    found = {r["row"]["doc_id"]: r["text"] for r in lines.deduplicate_lines(documents(spark, texts)).collect()}
+    expected = ["" if any(a == b or _near(a, b) for a in texts[:i]) else b for i, b in enumerate(texts)]
+    assert [found[i] for i in range(1, len(texts) + 1)] == expected
+
+
 def test_lines_of_odd_rows(spark):
     found = {r["row"]["doc_id"]: r["text"] for r in lines.deduplicate_lines(documents(spark, ODD)).collect()}
     assert found[1] is None and found[2] == "" and found[3] == " \n\t " and found[7] == LINE and found[8] == "" and found[10] == ""
