@@ -189,7 +189,10 @@ def _long_repeats(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame) ->
     others = met.select("key", F.col("own").alias("other"), F.col("size").alias("others"))
     close = F.abs(F.col("size") - F.col("others")) <= F.greatest("size", "others") / WORDS_PER_EDIT
     pairs = met.join(others, "key").where((F.col("other") < F.col("own")) & close).select("own", F.lit(False).alias("letters"), "other").distinct()
-    return _verified(pairs, found.select("own", "letters", "words"), _within_bound)
+    # only lines that met another are sent along with their words
+    paired = pairs.select(F.explode(F.array("own", "other")).alias("own")).select("own.*").groupBy("id").agg(F.collect_set(place).alias("places"))
+    words = _hashed_lines(docs, doc_id, text, paired).select("own", "letters", "words")
+    return _verified(pairs, words, _within_bound)
 
 
 def _near_repeats(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame) -> DataFrame:
