@@ -34,9 +34,9 @@ MIN_DOCS = 10
 TOP_TERMS = 10
 SHARD_TERMS = 20_000
 BLOCK_BYTES = 64_000_000
-CELLS = 8_000_000  # counts that a task holds before it passes them on
-LOOK_AFTER = 2_000  # documents whose words are gathered before they are looked up
-MATRIX = 2_000_000  # shares of sources and terms that are compared at once
+CELLS = 4_000_000  # counts that a task holds before it passes them on
+LOOK_AFTER = 1_000  # documents whose words are gathered before they are looked up
+MATRIX = 200_000  # shares of sources and terms that are compared at once
 
 # Letters in lower case; every other ASCII character parts words.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -73,13 +73,13 @@ def _document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for lang, text in zip(part["lang"], part["text"], strict=True):
                 seen.setdefault(lang, Counter()).update(set(words(text)))
             for lang, found in seen.items():
-                if found:
-                    yield pd.DataFrame({"lang": lang, "term": [word.decode("utf-8") for word in found], "docs": list(found.values())})
+                yield pd.DataFrame({"lang": [lang], "term": [[word.decode("utf-8") for word in found]], "docs": [list(found.values())]})
 
 
 def _vocabulary(docs: DataFrame, min_docs: int) -> DataFrame:
     """The terms of each language with ``part`` and ``parts``, the shard that they belong to and how many there are."""
-    seen = docs.select("lang", "text").mapInPandas(_document_counts, "lang string, term string, docs long")
+    listed = docs.select("lang", "text").mapInPandas(_document_counts, "lang string, term array<string>, docs array<long>")
+    seen = listed.select("lang", F.inline(F.arrays_zip("term", "docs")))
     kept = seen.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).select("lang", "term").checkpoint()
     sizes = kept.groupBy("lang").agg(F.count("*").alias("n_terms"))
     parts = F.ceil(F.col("n_terms") / SHARD_TERMS).alias("parts")
@@ -88,16 +88,18 @@ def _vocabulary(docs: DataFrame, min_docs: int) -> DataFrame:
 
 def _packed(shard: pd.DataFrame) -> pd.DataFrame:
     table = PerfectHash.build([term.encode("utf-8") for term in shard["term"]])
-    return shard.iloc[:1][["lang", "parts", "part"]].assign(packed=[pickle.dumps(table)])
+    terms = [table.key(number).decode("utf-8") for number in range(len(table))]
+    return shard.iloc[:1][["lang", "parts", "part"]].assign(packed=[pickle.dumps(table)], terms=[terms])
 
 
 def _recount(docs: DataFrame, shards: DataFrame) -> DataFrame:
     """How often each group uses each term: a pass over the documents for each block of perfect hashes."""
     size = shards.agg(F.coalesce(F.sum(F.length("packed")), F.lit(0))).first()[0]
     blocks = -(-size // BLOCK_BYTES)
-    found = docs.select("lang", "source", F.lit("").alias("term"), F.lit(0).cast("long").alias("n")).limit(0)
+    schema = "lang string, source string, part long, number array<long>, n array<long>"
+    found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
-        own = shards.where(F.pmod(F.xxhash64("lang", "part"), F.lit(blocks)) == block)
+        own = shards.where(F.pmod(F.xxhash64("lang", "part"), F.lit(blocks)) == block).drop("terms")
         sent = docs.sparkSession.sparkContext.broadcast(own.toPandas())
 
         def count(batches: Iterator[pd.DataFrame], sent: Broadcast = sent) -> Iterator[pd.DataFrame]:
@@ -106,9 +108,8 @@ def _recount(docs: DataFrame, shards: DataFrame) -> DataFrame:
 
             def used() -> Iterator[pd.DataFrame]:
                 for (lang, source, part), counts in dense.items():
-                    key, at = shards.tables[lang, part].key, np.flatnonzero(counts)
-                    if len(at):
-                        yield pd.DataFrame({"lang": lang, "source": source, "term": [key(i).decode("utf-8") for i in at.tolist()], "n": counts[at]})
+                    at = np.flatnonzero(counts)
+                    yield pd.DataFrame({"lang": [lang], "source": [source], "part": [part], "number": [at], "n": [counts[at]]})
                 dense.clear()
 
             for batch in batches:
@@ -129,8 +130,11 @@ def _recount(docs: DataFrame, shards: DataFrame) -> DataFrame:
                     yield from used()
             yield from used()
 
-        found = found.union(docs.mapInPandas(count, "lang string, source string, term string, n long"))
-    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+        found = found.union(docs.mapInPandas(count, schema))
+    slots = found.select("lang", "source", "part", F.inline(F.arrays_zip("number", "n")))
+    counts = slots.groupBy("lang", "source", "part", "number").agg(F.sum("n").alias("n"))
+    names = shards.select("lang", "part", F.posexplode("terms").alias("number", "term"))
+    return counts.join(names, ["lang", "part", "number"]).select("lang", "source", "term", "n")
 
 
 def _share(count: str, total: str) -> Column:
@@ -160,7 +164,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     checkpoint_root(docs.sparkSession)
     read = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     terms = _vocabulary(read, min_docs)
-    shards = terms.groupBy("lang", "part").applyInPandas(_packed, "lang string, parts long, part long, packed binary").checkpoint()
+    shards = terms.groupBy("lang", "part").applyInPandas(_packed, "lang string, parts long, part long, packed binary, terms array<string>").checkpoint()
     counts = _recount(read, shards).checkpoint()
 
     sizes = terms.select("lang", "n_terms").distinct()
