@@ -9,10 +9,11 @@ million has no band in common. The values are also folded into a bitmap of odd c
 more two bitmaps differ, the less alike are the sets, so most chance meetings end there. All others are confirmed on
 the full sets of hashed shingles.
 
-In a band that many sets share, pairs would grow with the square of their number. So only a few members of each band
-(hubs, those with the most company first) are compared with the others. Hubs then leave the band, and bands whose
-members have all come into one group are finished. The rest go on with more hubs, until none is left. No pair
-that could join two groups is passed over.
+In a band that many sets share, pairs would grow with the square of their number. So only one member of each band, the
+hub with the most company, is joined with the others at first. It then leaves the band, and a band whose members have
+all come into one group is finished. What is left of the others is put together by hub and compared as a whole inside
+tasks, which hand on just as many links as it takes to join groups. Where that is too much for one task, it is dealt in
+pairs of blocks, so no pair is passed over.
 
 Null, empty and blank texts are linked with nothing, and so are rows without an id. Repeated rows keep their rows and
 are in one group. If an id has different texts, each row is judged by its own. An empty table gives an empty result.
@@ -40,9 +41,9 @@ BANDS, ROWS = 42, 6
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 1024
 PIECE = 4096  # shingles whose samples are taken together
-HUBS = 1  # members of each band that the others are compared with at first, and how much that grows each time
-MORE_HUBS = 16
 SHARE = 1000  # pairs of one hub that are confirmed together
+BLOCK = 250_000  # shingles of the texts that one block holds
+COLUMNS = 4096  # shingles that are compared at once
 
 # Odd multipliers, one for each word of a shingle and for each sample.
 _draw = np.random.default_rng(20).integers
@@ -158,21 +159,14 @@ def _full_set(text: Column) -> Column:
     return hash_text(text)
 
 
-def _close_pairs(members: DataFrame, sets: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a``, ``b`` of hubs with members of other groups whose sketches are close, and the hubs of each band.
-
-    ``members`` has ``band``, ``id``, ``weight`` and ``root``. A band has up to ``hubs`` hubs.
-    """
-    slot = F.pmod(F.xxhash64("id"), F.lit(hubs)).alias("slot")
-    chosen = members.groupBy("band", slot).agg(F.max(F.struct("weight", (-F.col("id")).alias("id"), "root")).alias("hub"))
-    heads = chosen.select("band", (-F.col("hub.id")).alias("a"), F.col("hub.root").alias("other"))
-    met = members.join(heads, "band").where("root != other").select("a", F.col("id").alias("b"))
-    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _close_pairs(members: DataFrame, hubs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of a band's hub and its other members whose sketches are close."""
+    met = members.join(hubs, "band").where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
     left = sets.select(F.col("id").alias("a"), F.col("sketch").alias("left"), F.col("n_shingles").alias("na"))
     right = sets.select(F.col("id").alias("b"), F.col("sketch").alias("right"), F.col("n_shingles").alias("nb"))
     differing = F.aggregate(F.zip_with("left", "right", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     near = (differing <= most_differing_bits()) & (100 * F.least("na", "nb") >= SIMILARITY * F.greatest("na", "nb"))
-    return pairs.join(right, "b").join(left, "a").where(near).select("a", "b"), heads
+    return met.distinct().join(right, "b").join(left, "a").where(near).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
@@ -185,6 +179,60 @@ def _confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
     return both.where(100 * common >= SIMILARITY * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
+def _common_sizes(found: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets have in common."""
+    rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    _, columns, uses = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    shared = uses > 1
+    rows, columns = rows[shared[columns]], (np.cumsum(shared) - 1)[columns[shared[columns]]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    common = np.zeros((len(found), len(found)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        own = slice(*np.searchsorted(columns, (start, start + COLUMNS)))
+        present = np.zeros((len(found), COLUMNS), np.float32)
+        present[rows[own], columns[own] - start] = 1
+        common += present @ present.T
+    return common.astype(np.int64)
+
+
+def _joining_links(block: pd.DataFrame) -> pd.DataFrame:
+    """Links that join the same groups as all links between the sets of a block do."""
+    block = block.drop_duplicates("id")
+    sketches = np.stack(block["sketch"].to_list()).view(np.uint64)
+    roots, ids, sizes = block["root"].to_numpy(), block["id"].to_numpy(), block["set"].map(len).to_numpy()
+    near = np.zeros((len(block), len(block)), bool)
+    for i in range(len(block)):
+        near[i] = (np.bitwise_count(sketches ^ sketches[i]).sum(axis=1) <= most_differing_bits()) & (roots != roots[i])
+    likely = np.flatnonzero(near.any(axis=1))
+    links = []
+    if len(likely):
+        common = _common_sizes(block["set"].iloc[likely].to_list())
+        linked = (100 * common >= SIMILARITY * (sizes[likely][:, None] + sizes[likely] - common)) & near[np.ix_(likely, likely)]
+        left = np.ones(len(likely), bool)
+        for first in range(len(likely)):
+            ahead = [first] if left[first] else []
+            left[first] = False
+            while ahead:
+                at = ahead.pop()
+                new = np.flatnonzero(linked[at] & left)
+                left[new] = False
+                ahead += new.tolist()
+                links += [(ids[likely[at]], ids[likely[i]]) for i in new.tolist()]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _links_inside(members: DataFrame, sets: DataFrame, full: DataFrame) -> DataFrame:
+    """Links between members of bands with the same hub that are in different groups so far."""
+    sized = members.join(sets.select("id", "n_shingles", "sketch"), "id")
+    blocks = sized.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
+    dealt = sized.join(blocks, "hub").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("own")) | (F.col("blocks") == 1))
+    paired = dealt.withColumn("other", F.explode(others))
+    keyed = paired.select("hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "root", "sketch")
+    return keyed.join(full, "id").groupBy("hub", "low", "high").applyInPandas(_joining_links, "a long, b long")
+
+
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each document: its id, ``n_shingles``, ``component_id``, the group's smallest id, and ``kept``.
 
@@ -201,23 +249,20 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     shared = filed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = filed.join(shared, "band")
     company = members.groupBy("id").agg(F.sum("n").alias("weight"))
-    members = members.join(company, "id").select("band", "id", "weight", F.col("id").alias("root")).checkpoint()
+    members = members.join(company, "id").select("band", "id", "weight").checkpoint()
     likely = texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id", "text"])
     full = likely.select("id", _full_set(F.col("text")).alias("set")).checkpoint()
 
-    links, hubs = members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), HUBS
-    groups = links.toDF("node", "root")
-    while not members.isEmpty():
-        pairs, heads = _close_pairs(members, sets, hubs)
-        found = _confirmed(pairs.checkpoint(), full).checkpoint()
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = connected_components(links)
-        left = members.drop("root").join(heads.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
-        rooted = left.join(groups, left["id"] == groups["node"], "left").select("band", "id", "weight", F.coalesce("root", "id").alias("root"))
-        unfinished = rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
-        members = rooted.join(unfinished, "band", "left_semi").checkpoint()
-        hubs *= MORE_HUBS
+    hubs = members.groupBy("band").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("hub"))
+    links = _confirmed(_close_pairs(members, hubs, sets).checkpoint(), full).checkpoint()
+    groups = connected_components(links)
+    left = members.join(hubs, "band").where("id != hub").join(groups, members["id"] == groups["node"], "left")
+    rooted = left.select("band", "hub", "id", F.coalesce("root", "id").alias("root"))
+    unfinished = rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    # alike texts share many bands and so their hub, under which each text stands once
+    unlinked = rooted.join(unfinished, "band", "left_semi").select("hub", "id", "root").distinct()
+    more = _links_inside(unlinked, sets, full).distinct().checkpoint()
+    groups = connected_components(links.union(more))
     named_groups = sets.join(groups, sets["id"] == groups["node"], "left").select("high", "low", F.coalesce("root", "id").alias("group"))
     grouped = signed.join(named_groups, ["high", "low"], "left").select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("group", "id")).alias("component_id"))
     return grouped.select(F.col("id").alias(doc_id), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))

@@ -31,9 +31,9 @@ def _changed(rng, words, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("hubs", [1, 16])
-def test_groups_match_brute_force(spark, monkeypatch, hubs):
-    monkeypatch.setattr(minhash, "HUBS", hubs)
+@pytest.mark.parametrize("block", [2_000, 500_000])
+def test_groups_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)
     rng = random.Random(4)
     texts = list(ODD)
     for size in [4, 40, 150, 400]:
