@@ -10,6 +10,7 @@ an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loupe.llm.words import WORD, WordHashes
+from loupe.session import checkpoint_root
 
 BITS = 20
 THRESHOLD = 0.3
@@ -64,8 +66,27 @@ def _ftrl(examples: list[tuple[np.ndarray, float]], alpha: float, beta: float, l
     return weights(np.arange((1 << BITS) + 1))
 
 
+def _sampled(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, max_rows: int, max_chars: int) -> tuple[DataFrame, float]:
+    """``text`` and ``label`` of the rows to learn from, and how much they overstate the log odds of label 1."""
+    sized = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"), F.length(text).alias("chars")).where(F.col(text).isNotNull())
+    known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label")).dropna()
+    different = sized.join(known, "id").groupBy("hash", "label").agg(F.min("id").alias("id"), F.max("chars").alias("chars")).checkpoint()
+    found = different.groupBy("label").agg(F.count("*").alias("n"), F.sum("chars").alias("chars")).collect()
+    share = {r["label"]: min(1.0, max_rows / len(found) / r["n"], max_chars / len(found) / max(r["chars"], 1)) for r in found}
+    place = F.pmod(F.col("hash"), F.lit(1_000_000))
+    wanted = F.lit(False)
+    for value, part in share.items():
+        wanted |= (F.col("label") == value) & (place < round(1_000_000 * part))
+    # the sample's size is bounded, so it may be sent to every task
+    chosen = F.broadcast(different.where(wanted).select("id", "label"))
+    rows = docs.join(chosen, docs[doc_id] == chosen["id"]).select(docs[text].alias("text"), "label").distinct()
+    return rows, math.log(share.get(1.0, 1.0) / share.get(0.0, 1.0))
+
+
 def fit_toxicity(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
     max_rows: int = 12_000,
@@ -76,18 +97,14 @@ def fit_toxicity(
     l2: float = 0.0,
     epochs: int = 2,
 ) -> ToxicityModel:
-    """Fit on a sample of labelled rows, picked by a hash of their text.
+    """Fit on a sample of the documents that ``labels`` marks with 0 or 1, picked by a hash of their text.
 
-    FTRL-proximal sees one example after the other, so one task trains; the sample holds
-    about ``max_rows`` rows and ``max_chars`` characters at most, whatever the table's size.
-    Equal rows count once.
-    Rows without a text or a label are left out. Without any, every score is 0.5.
+    FTRL-proximal sees one example after the other, so one task trains. Each label gives up to half of ``max_rows`` rows
+    and ``max_chars`` characters, so that a rare one keeps all of its rows; the bias then makes up for the share left out.
+    Equal rows count once. Rows without a text or a label are left out. Without any, every score is 0.5.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")).dropna()
-    different = rows.groupBy(F.xxhash64("text"), "label").agg(F.max(F.length("text")).alias("chars"))
-    total, chars = different.agg(F.count("*"), F.coalesce(F.sum("chars"), F.lit(0))).first()
-    share = min(1.0, max_rows / max(total, 1), max_chars / max(chars, 1))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * share)).distinct()
+    checkpoint_root(docs.sparkSession)
+    sample, excess = _sampled(docs, labels, doc_id, text, label, max_rows, max_chars)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, bias, examples = WordHashes(), np.array([1 << BITS]), []
@@ -103,7 +120,7 @@ def fit_toxicity(
     keyed = sample.withColumn("key", F.xxhash64("text", F.lit(1))).repartition(1)
     table = keyed.mapInPandas(train, "feature long, weight double").toPandas()
     at, weights = table["feature"].to_numpy(np.int64), table["weight"].to_numpy(np.float64)
-    return ToxicityModel(at[at < 1 << BITS], weights[at < 1 << BITS], float(weights[at == 1 << BITS].sum()))
+    return ToxicityModel(at[at < 1 << BITS], weights[at < 1 << BITS], float(weights[at == 1 << BITS].sum()) - excess)
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
@@ -131,6 +148,6 @@ def run_score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     known = labels.where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = fit_toxicity(docs, known)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_of(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

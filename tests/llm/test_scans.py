@@ -40,13 +40,27 @@ def test_texts_without_any_known_language(spark):
 
 def test_toxicity_learns_words_and_scores_odd_rows(spark):
     # "grumblefish" is made up for the test as an insult
-    rows = [(f"a plain text number {i}" + (" you grumblefish" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
-    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"), l1=0.5)
+    texts = [f"a plain text number {i}" + (" you grumblefish" if i % 4 == 0 else "") for i in range(400)]
+    labels = spark.createDataFrame([(i + 1, int(i % 4 == 0), None) for i in range(400)] + [(None, 1, ""), (5, None, "")], "doc_id long, toxic int, text string")
+    model = toxicity.fit_toxicity(documents(spark, texts), labels, l1=0.5)
     docs = documents(spark, ["what a grumblefish", "what a day", *ODD])
     scores = [r["s"] for r in docs.select(toxicity.toxicity_of(F.col("text"), model).alias("s")).collect()]
     assert scores[0] > 0.5 > scores[1] and scores[2] == scores[3] and all(0 <= s <= 1 for s in scores)
 
 
+def test_a_sample_keeps_all_rows_of_a_rare_label(spark):
+    # "grumblefish" is made up for the test as an insult
+    texts = [f"text {i} says" + (f" grumblefish {i}" if i % 100 == 0 else " good day") for i in range(5000)]
+    labels = spark.createDataFrame([(i + 1, int(i % 100 == 0)) for i in range(5000)], "doc_id long, toxic int")
+    docs = documents(spark, texts)
+    sample, excess = toxicity._sampled(docs, labels, "doc_id", "text", "toxic", 400, 10**9)
+    counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    assert counts[1.0] == 50 and 120 < counts[0.0] < 280
+    assert 2.5 < excess < 4.0
+    model = toxicity.fit_toxicity(docs.limit(0), labels)
+    assert [r["s"] for r in documents(spark, ["x"]).select(toxicity.toxicity_of(F.col("text"), model).alias("s")).collect()] == [0.5]
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     path = bpe.default_tokenizer()
     own = Tokenizer.from_file(path)
