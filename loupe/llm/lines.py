@@ -1,15 +1,16 @@
 """Removal of repeated lines, exact and near, with a deletion-neighbourhood join.
 
-A line goes if an earlier one (by document id, then place) has the same text, or turns into it when a
-few words are put in, taken out or replaced: one for every ``WORDS_PER_EDIT`` words of the longer line.
-Two lines with fewer words may differ in one letter if the longer has ``MIN_LETTERS``.
+A line goes if an earlier one (by document id, then place) has the same text, or turns into it when one word is
+put in, taken out or replaced; the longer line must have ``WORDS_PER_EDIT`` words. Two lines with fewer words may
+differ in one letter if the longer has ``MIN_LETTERS``. With ``growing``, one word in ``WORDS_PER_EDIT`` may differ,
+which finds more changed lines and takes several times the work.
 
 Where one edit is allowed, each line files a hashed key for every word (or letter) left out; lines meet
 under equal keys, and the edit distance to the earliest is then verified. A single edit leaves one half
 of a line as it was. So only lines that share a half with a different line file their keys, and for the
 words of the other half alone. The halves are hashed along with the lines.
 
-Keys for several words left out would be too many. Longer lines file runs of ``RUN`` words instead. An
+Keys for several words left out would be too many. Where more edits are allowed, lines file runs of ``RUN`` words instead. An
 edit changes ``RUN`` of them at most, so each line files one more than all its edits can change, the first
 ones by hash. Two lines within the bound then always share a key, and their edit distance is verified.
 
@@ -124,12 +125,13 @@ def _within_bound(a: Column, b: Column) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= edits) & next(close) & next(close)
 
 
-def _first_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def _first_lines(docs: DataFrame, doc_id: str, text: str, growing: bool) -> DataFrame:
     """``id`` and ``at`` of the earliest place of each different line, its ``size`` in words, and the halves of its words or letters where one edit is allowed."""
     placed = docs.select(F.col(doc_id).alias("id"), F.posexplode(_lines(F.col(text))).alias("at", "line")).where(F.col("line").rlike(r"\S"))
     sized = placed.select("*", (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("size"))
     length = F.length("line")
-    halves = F.when(F.col("size").between(WORDS_PER_EDIT - 1, 2 * WORDS_PER_EDIT - 1), _halves(F.col("line"), F.col("size"))).alias("halves")
+    one_edit = (F.col("size") >= WORDS_PER_EDIT - 1) & (F.col("size") < 2 * WORDS_PER_EDIT if growing else F.lit(True))
+    halves = F.when(one_edit, _halves(F.col("line"), F.col("size"))).alias("halves")
     spelled = F.struct(length.alias("size"), _halves(_spelled(F.col("line")), length).alias("halves"))
     letters = F.when((F.col("size") < WORDS_PER_EDIT) & (length >= MIN_LETTERS - 1), spelled).alias("letters")
     first = sized.groupBy(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(0), "line").alias("b")).agg(F.min(F.struct("id", "at", "size", halves, letters)).alias("first"))
@@ -195,20 +197,22 @@ def _long_repeats(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame) ->
     return _verified(pairs, words, _within_bound)
 
 
-def _near_repeats(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame) -> DataFrame:
+def _near_repeats(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame, growing: bool) -> DataFrame:
     """``id`` and ``near``, the places among ``firsts`` that an earlier line comes near.
 
     Words are compared by their hashes.
     """
-    near = _one_edit_repeats(docs, doc_id, text, firsts).union(_long_repeats(docs, doc_id, text, firsts))
+    near = _one_edit_repeats(docs, doc_id, text, firsts)
+    if growing:
+        near = near.union(_long_repeats(docs, doc_id, text, firsts))
     return near.groupBy("own.id").agg(F.collect_set("own.at").alias("near"))
 
 
-def deduplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def deduplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", growing: bool = False) -> DataFrame:
     """``row``, the document's own columns, its ``text`` without repeated lines, ``n_lines`` and ``n_removed``."""
     named = docs.where(F.col(doc_id).isNotNull())
-    firsts = _first_lines(named, doc_id, text)
-    near = _near_repeats(named, doc_id, text, firsts)
+    firsts = _first_lines(named, doc_id, text, growing)
+    near = _near_repeats(named, doc_id, text, firsts, growing)
     own = firsts.groupBy("id").agg(F.collect_list("at").alias("firsts")).join(near, "id", "left")
     none = F.expr("cast(array() as array<int>)")
     kept = own.select("id", F.array_except("firsts", F.coalesce("near", none)).alias("kept"))

@@ -78,14 +78,15 @@ def _edits(a, b):
     return row[-1]
 
 
-def _near(a, b):
+def _near(a, b, growing):
     longer = max(len(a.split()), len(b.split()))
     if longer >= 10:
-        return _edits(a.split(), b.split()) <= longer // 10
+        return _edits(a.split(), b.split()) <= (longer // 10 if growing else 1)
     return max(len(a), len(b)) >= 20 and _edits(a, b) <= 1
 
 
-def test_the_edits_allowed_grow_with_the_line(spark):
+@pytest.mark.parametrize("growing", [False, True])
+def test_lines_match_brute_force(spark, growing):
     rng = random.Random(11)
     texts = []
     for size in [3, 6, 8, 9, 10, 11, 17, 18, 19, 20, 21, 29, 30, 45, 80, 120]:
@@ -100,8 +101,8 @@ def test_the_edits_allowed_grow_with_the_line(spark):
         at = rng.randrange(len(texts[-1]))
         texts.append(texts[-1][:at] + "é" + texts[-1][at + 1 :])
     rng.shuffle(texts)
-    found = {r["row"]["doc_id"]: r["text"] for r in lines.deduplicate_lines(documents(spark, texts)).collect()}
-    expected = ["" if any(a == b or _near(a, b) for a in texts[:i]) else b for i, b in enumerate(texts)]
+    found = {r["row"]["doc_id"]: r["text"] for r in lines.deduplicate_lines(documents(spark, texts), growing=growing).collect()}
+    expected = ["" if any(a == b or _near(a, b, growing) for a in texts[:i]) else b for i, b in enumerate(texts)]
     assert [found[i] for i in range(1, len(texts) + 1)] == expected
 
 
