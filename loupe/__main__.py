@@ -17,11 +17,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loupe.plans import books, business, corpus, household, learning, points, reviews, trips
+from loupe.plans import books, business, corpus, household, learning, points, restaurants, reviews, search, stations, trips, vectors
 from loupe.session import tune_for_scale
-from loupe.streaming import feed
+from loupe.streaming import feed, scoring, trends
 
-MODULES = (reviews, business, books, corpus, learning, trips, household, points, feed)
+MODULES = (reviews, business, restaurants, books, corpus, search, learning, trips, stations, household, points, vectors, feed, trends, scoring)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -23,7 +23,7 @@ WORD_OR_PUNCT = r"[\p{L}\p{N}_']++|[.,!?;]"
 CANDIDATE_WORD = r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*"
 
 # Clitic endings removed from a content word: n't 's 're 've 'll 'd 'm.
-CLITIC_SUFFIX = r"(?:n't|'s|'re|'ve|'ll|'d|'m)$"
+CLITIC_SUFFIX = r"(?i:n't|'s|'re|'ve|'ll|'d|'m)$"
 
 # A run of characters that are not white space.
 NON_SPACE_RUN = r"\S+"
@@ -72,9 +72,12 @@ def candidate_words(c: Column | str) -> Column:
 
 
 def content_word(token: Column | str) -> Column:
-    """Lower-case a candidate word and strip one clitic ending; NULL unless all letters."""
-    w = F.regexp_replace(F.lower(_col(token)), CLITIC_SUFFIX, "")
-    return F.when(w.rlike(r"^\p{L}+$"), w)
+    """Strip one clitic ending in any case, then lower-case the word; NULL unless all letters.
+
+    Letters are judged as written, since lower-casing may add a mark that is none ('İ' becomes i and U+0307).
+    """
+    w = F.regexp_replace(_col(token), CLITIC_SUFFIX, "")
+    return F.when(w.rlike(r"^\p{L}+$"), F.lower(w))
 
 
 def non_space_runs(c: Column | str) -> Column:

@@ -71,6 +71,39 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "pos")
     )
 
 
+def running_totals(df: DataFrame, order: str, totals: dict[str, str]) -> DataFrame:
+    """Add running sums over all rows in ``order``, without funnelling the rows through one task.
+
+    ``totals`` names the column to add for each column to sum. Rows are ranged by ``order``, whose values
+    must be different, and written to the shared checkpoint folder. Each range is summed by itself, and
+    the sums of all earlier ranges (one row for each range) are added.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sums = ranged.groupBy("_range").agg(*(F.sum(c).alias(f"_sum_{c}") for c in totals))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select("_range", *(F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in totals))
+    inside = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {name: F.col(f"_before_{c}") + F.sum(c).over(inside) for c, name in totals.items()}
+    return ranged.join(F.broadcast(before), "_range").withColumns(added).select(*df.columns, *added)
+
+
+def exact_percentiles(df: DataFrame, col: str, percents: range = range(1, 100)) -> DataFrame:
+    """For each whole percent ``p``, the least value that at least ``p`` percent of all values do not exceed.
+
+    Equal values are counted first. Their running total is taken range by range, and each value then finds the
+    percents that it answers, so no task sees all values, however many different ones there are. NULLs are left out.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    running = running_totals(counts, "value", {"n": "upto"})
+    whole = running.agg(F.max("upto").alias("total"))
+    share = running.join(F.broadcast(whole))
+    # p * total lies above 100 times the count of smaller values, and not above 100 times the count up to this one
+    first, last = F.expr("100 * (upto - n) div total + 1"), F.expr("100 * upto div total")
+    answered = share.where(first <= last).select(F.explode(F.sequence(first, last)).alias("p"), F.col("value").alias(col), F.col("total").alias("n"))
+    return answered.where(F.col("p").between(percents.start, percents.stop - 1)).withColumn("p", F.col("p").cast("int"))
+
+
 def sorted_small(df: DataFrame, *order: Column | str) -> DataFrame:
     """Sort a result known to be small (bounded by its key domain) in a single task."""
     return df.coalesce(1).sortWithinPartitions(*order)

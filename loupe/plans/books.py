@@ -7,6 +7,7 @@ tokens, shell-style word frequency, sorted distinct lines and per-book tails.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 from loupe.functions.text import candidate_words, content_word, shell_words, space_tokens, word_tokens
 from loupe.operators.filters import drop_blank, exclude_patterns, filter_text, remove_words
 from loupe.operators.ranking import last_n_by_group, number_rows, top_k
+from loupe.session import scratch_path
 from loupe.sources.files import write_lines
 from loupe.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SEARCH_TERM = "hate"
 # A book line is identified by its book and position (repeated rows are copies).
 LINE_KEY = ["book_id", "line_no"]
@@ -143,7 +147,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_search_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search_lines(_lines(spark, data_dir))
+    """Write the matching lines to a new folder below the session's shared folder, report them, and return them."""
+    out_dir = scratch_path(spark, "matching-lines")
+    found = search_and_write(_lines(spark, data_dir), out_dir)
+    log.info("%d lines match, the first is %s; written to %s", found.n_matches, found.first, out_dir)
+    return found.matches
 
 
 def run_search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,8 +183,12 @@ def run_book_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_strip_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the kept lines to a new folder below the session's shared folder, one folder for each book, and return them."""
+    out_dir = scratch_path(spark, "stripped-books")
     kept = strip_boilerplate(_lines(spark, data_dir), read_table(spark, data_dir, "boilerplate_patterns"))
-    return kept.select("book_id", "line_no", "line")
+    kept = kept.select("book_id", "line_no", "line").checkpoint()
+    write_books(kept, out_dir)
+    return kept
 
 
 def run_book_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,8 +212,9 @@ FROM r WHERE rk <= 20
 
 TOP_CONTENT_WORDS_SQL = r"""
 WITH c AS (SELECT unnest(regexp_extract_all(line, '[\p{L}\p{N}]+(?:[''-][\p{L}\p{N}]+)*')) AS w FROM book_lines),
-l AS (SELECT regexp_replace(lower(replace(w, 'İ', 'i' || chr(775))), '(?:n''t|''s|''re|''ve|''ll|''d|''m)$', '') AS word FROM c),
-k AS (SELECT word FROM l WHERE regexp_full_match(word, '\p{L}+') AND word NOT IN (SELECT word FROM stop_words)),
+s AS (SELECT regexp_replace(w, '(?i:n''t|''s|''re|''ve|''ll|''d|''m)$', '') AS w FROM c),
+l AS (SELECT lower(replace(w, 'İ', 'i' || chr(775))) AS word FROM s WHERE regexp_full_match(w, '\p{L}+')),
+k AS (SELECT word FROM l WHERE word NOT IN (SELECT word FROM stop_words)),
 n AS (SELECT word, count(*) AS n FROM k GROUP BY word),
 r AS (SELECT *, row_number() OVER (ORDER BY n DESC, word) AS rk FROM n)
 SELECT CAST(rk AS INTEGER) AS rank, word, n::BIGINT AS n FROM r WHERE rk <= 100

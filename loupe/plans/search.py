@@ -3,18 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loupe.functions.parse import decimal_number
-from loupe.functions.text import WORD
+from loupe.functions.text import WORD, line_pieces
 from loupe.sources.tables import read_table
 
 TERMS = ("love", "hate", "murder", "faith")
 PART_TERM = "hate"
 
 
+@dataclass(frozen=True)
+class Pattern:
+    """A regular expression, and a literal text that every match holds, if there is one of use."""
+
+    number: int
+    expression: str
+    literal: str = ""
+
+
+PATTERNS = (
+    Pattern(1, "hate(d|s|ful)", "hate"),
+    Pattern(2, "(well|self)-[a-z]+", "l"),
+    Pattern(3, "[A-Za-z0-9._-]+@[A-Za-z0-9-]+[.][a-z]+", "@"),
+    Pattern(4, "[0-9][0-9][0-9][0-9]"),
+)
+RUN = 3  # letters in an entry of the table of runs
+
+
 def search_term_counts(lines: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
     """For each term, the lines and the space-separated tokens that contain it, counted in one scan."""
 
@@ -36,6 +56,36 @@ def corpus_matched_parts(files: DataFrame, term: str = PART_TERM) -> DataFrame:
     return parts.select("path", "line_no", (F.col("match") + 1).alias("match_no"), "part")
 
 
+def letter_runs(files: DataFrame) -> DataFrame:
+    """The different runs of three characters in each file: a table to store once and to search often."""
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.length("text") - RUN + 1, F.lit(1))), lambda at: F.substring("text", at, RUN))
+    return files.select("path", F.explode(F.array_distinct(runs)).alias("run")).where(F.length("run") == RUN)
+
+
+def _files_with(files: DataFrame, pattern: Pattern, runs: DataFrame | None) -> DataFrame:
+    """Files that may match: those that hold the pattern's literal text, found through its runs where they are known."""
+    wanted = {pattern.literal[i : i + RUN] for i in range(len(pattern.literal) - RUN + 1)}
+    if runs is not None and wanted:
+        known = runs.where(F.col("run").isin(*wanted)).groupBy("path").agg(F.count_distinct("run").alias("n"))
+        files = files.join(known.where(F.col("n") == len(wanted)), "path", "left_semi")
+    return files.where(F.col("text").contains(pattern.literal))
+
+
+def corpus_pattern_matches(files: DataFrame, patterns: Sequence[Pattern] = PATTERNS, runs: DataFrame | None = None) -> DataFrame:
+    """Lines, numbered from 1, that match each pattern.
+
+    Without ``runs`` one scan tests all patterns. With the stored table of :func:`letter_runs`, each pattern reads only
+    the files that hold all runs of its literal text; a pattern without a run of three characters reads all.
+    """
+    if runs is not None:
+        parts = (corpus_pattern_matches(_files_with(files, pattern, runs), [pattern]) for pattern in patterns)
+        return reduce(DataFrame.union, parts)
+    likely = reduce(Column.__or__, (F.col("text").contains(p.literal) for p in patterns))
+    lines = files.where(likely).select("path", F.posexplode(line_pieces("text")).alias("at", "line"))
+    numbers = F.array_compact(F.array(*(F.when(F.col("line").contains(p.literal) & F.col("line").rlike(p.expression), p.number) for p in patterns)))
+    return lines.select(F.explode(numbers).alias("pattern_no"), "path", (F.col("at") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def rating_word_contrast(reviews: DataFrame) -> DataFrame:
     """How much more often each word occurs in one-star than in five-star reviews.
 
@@ -56,6 +106,10 @@ def run_search_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_term_counts(read_table(spark, data_dir, "book_lines"))
 
 
+def run_corpus_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus_pattern_matches(read_table(spark, data_dir, "topic_files"))
+
+
 def run_corpus_matched_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_matched_parts(read_table(spark, data_dir, "topic_files"))
 
@@ -86,3 +140,12 @@ w AS (SELECT bad, unnest(list_distinct(list_transform(regexp_extract_all(text, '
 c AS (SELECT word, count_if(bad)::BIGINT AS n_one, count_if(NOT bad)::BIGINT AS n_five FROM w GROUP BY word)
 SELECT *, ((n_one + 1) / (SELECT count_if(bad) + 1 FROM r)) / ((n_five + 1) / (SELECT count_if(NOT bad) + 1 FROM r)) AS ratio FROM c
 """
+
+CORPUS_PATTERN_MATCHES_SQL = """
+WITH l AS (SELECT path, unnest(string_split(regexp_replace(text, '\\n\\z', ''), chr(10))) AS line,
+                  unnest(range(1, len(string_split(regexp_replace(text, '\\n\\z', ''), chr(10))) + 1)) AS line_no
+           FROM topic_files WHERE text <> ''),
+p(pattern_no, expression) AS (VALUES (1, 'hate(d|s|ful)'), (2, '(well|self)-[a-z]+'),
+  (3, '[A-Za-z0-9._-]+@[A-Za-z0-9-]+[.][a-z]+'), (4, '[0-9][0-9][0-9][0-9]'))
+SELECT pattern_no::INTEGER AS pattern_no, path, line_no::BIGINT AS line_no, line FROM l JOIN p ON regexp_matches(line, expression)
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loupe.functions.parse import age, digits_year, wallclock_time
 from loupe.operators.aggregates import count_where, histogram, median_from_counts, running_total
-from loupe.operators.ranking import top_k
+from loupe.operators.ranking import exact_percentiles, running_totals, top_k
 from loupe.sources.files import read_csv
 from loupe.sources.tables import read_table
 
@@ -197,6 +197,33 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bike_trips")
 
 
+def bikes_in_use(raw: DataFrame) -> DataFrame:
+    """Starts, stops and bikes on the road at every instant at which a trip starts or stops.
+
+    Trips need both times and a stop after the start. A bike is in use up to, but not including, its stop.
+    """
+    times = distinct_trips(raw, [wallclock_time("starttime").alias("start"), wallclock_time("stoptime").alias("stop")]).where("stop > start")
+    ends = F.array(F.struct(F.col("start").alias("instant"), F.lit(1).alias("step")), F.struct(F.col("stop").alias("instant"), F.lit(-1).alias("step")))
+    steps = times.select(F.inline(ends)).groupBy("instant").agg(
+        F.count_if(F.col("step") == 1).alias("starts"), F.count_if(F.col("step") == -1).alias("stops"), F.sum("step").alias("change")
+    )
+    return running_totals(steps, "instant", {"change": "in_use"}).select("instant", "starts", "stops", "in_use")
+
+
+def trip_duration_percentiles(raw: DataFrame) -> DataFrame:
+    """Exact percentiles 1 to 99 of trip duration in seconds, each a duration that occurs, and the number of trips."""
+    found = exact_percentiles(distinct_trips(raw, [F.col("tripduration").alias("seconds")]), "seconds")
+    return found.select("p", "seconds", F.col("n").alias("n_trips"))
+
+
+def run_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bikes_in_use(read_table(spark, data_dir, "bike_trips"))
+
+
+def run_trip_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_duration_percentiles(read_table(spark, data_dir, "bike_trips"))
+
+
 def run_ingest_bike_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_bike_trips(_raw(spark, data_dir)).trips
 
@@ -335,3 +362,15 @@ SELECT CAST(rk AS INTEGER) AS rank, start_station_id, start_station_name, n::BIG
 """
 
 QUARANTINED_TRIPS_SQL = INGEST_BIKE_TRIPS_SQL.replace("FROM t\n", "FROM t WHERE start_ts IS NULL\n")
+
+BIKES_IN_USE_SQL = _TRIPS + """
+, e AS (SELECT start_ts AS instant, 1 AS step FROM t WHERE stop_ts > start_ts UNION ALL SELECT stop_ts, -1 FROM t WHERE stop_ts > start_ts),
+g AS (SELECT instant, count(*) FILTER (step = 1)::BIGINT AS starts, count(*) FILTER (step = -1)::BIGINT AS stops FROM e GROUP BY instant)
+SELECT instant, starts, stops, (sum(starts - stops) OVER (ORDER BY instant))::BIGINT AS in_use FROM g
+"""
+
+TRIP_DURATION_PERCENTILES_SQL = _TRIPS + """
+, r AS (SELECT tripduration, row_number() OVER (ORDER BY tripduration) AS i, count(*) OVER () AS n FROM t)
+SELECT p::INTEGER AS p, min(tripduration)::BIGINT AS seconds, any_value(n)::BIGINT AS n_trips
+FROM range(1, 100) s(p) JOIN r ON 100 * i >= p * n GROUP BY p
+"""

@@ -8,11 +8,11 @@ The same transformations serve a static table and a stream. Two stream
 runners are offered, both checkpointed so that restarts lose and repeat nothing:
 
 - ``start_partial_counts`` is stateless: every micro-batch counts its own rows
-  per (10-second batch, token) and writes them as one Parquet folder
-  ``micro_batch=<id>``; a retried micro-batch rewrites exactly that folder, and
-  readers add the parts of each 10-second batch together. Results are exact as
-  soon as the input has been read, with no state store and one write per
-  micro-batch.
+  per (10-second batch, token) and writes each 10-second batch to a folder of its
+  own below ``micro_batch=<id>``, as tab-separated lines. A retried micro-batch
+  rewrites exactly its folders, and readers add the parts of a batch that arrived
+  in two micro-batches. Results are exact as soon as the input has been read, with
+  no state store.
 - ``start_word_counts`` holds each 10-second window in state until the
   watermark passes it, then writes its final counts once to its own folder.
 """
@@ -34,32 +34,39 @@ FEED_SCHEMA = "seq bigint, received_at timestamp, value string"
 FEED_TABLE = "feed_posts.parque[t]"
 KEPT_POST_SCHEMA = "seq bigint, received_at timestamp, post_id bigint, lang string, text string"
 BATCH_INTERVAL = "10 seconds"
+# Tasks put their finished files in place themselves, instead of one process for all.
+MOVE_IN_TASKS = ("mapreduce.fileoutputcommitter.algorithm.version", "2")
 KEYWORDS = ("bikeshare", "tacos", "hate")
 LANGUAGES = ("en", "es")
 
 
-def parse_posts(feed: DataFrame) -> DataFrame:
+def parse_posts(feed: DataFrame, strings: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Lines that parse as a JSON object with a string ``text``: seq, received_at, post_id, lang, text.
 
+    ``strings`` names further string fields of the posts, and ``carry`` columns of the feed to keep.
+
     A parser may stop after the first value of a line. Inside brackets the whole line has to
     parse, and a line of several values shows as a longer array. An ``id`` that is no whole
     number, or a ``lang`` that is no string, counts as missing.
     """
     read = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
-    posts = feed.select("seq", "received_at", read.alias("read"))
+    posts = feed.select("seq", "received_at", *carry, read.alias("read"))
 
     def field(name: str, json_type: str, as_type: str) -> Column:
         value = F.try_variant_get("read", f"$[0].{name}", "variant")
         return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get("read", f"$[0].{name}", as_type)).alias(name)
 
     single = F.size(F.try_variant_get("read", "$", "array<variant>")) == 1
-    fields = posts.where(single).select("seq", "received_at", field("id", "BIGINT", "bigint").alias("post_id"), field("lang", "STRING", "string"), field("text", "STRING", "string"))
+    texts = (field(name, "STRING", "string") for name in ("lang", "text", *strings))
+    fields = posts.where(single).select("seq", "received_at", field("id", "BIGINT", "bigint").alias("post_id"), *texts, *carry)
     return fields.where(F.col("text").isNotNull())
 
 
-def filter_posts(feed: DataFrame, keywords: Sequence[str] = KEYWORDS, languages: Sequence[str] = LANGUAGES) -> DataFrame:
-    """Posts in ``languages`` whose lower-cased words include one of ``keywords``."""
-    posts = parse_posts(feed)
+def filter_posts(
+    feed: DataFrame, keywords: Sequence[str] = KEYWORDS, languages: Sequence[str] = LANGUAGES, strings: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
+    """Posts in ``languages`` whose lower-cased words include one of ``keywords``; see :func:`parse_posts` for more columns."""
+    posts = parse_posts(feed, strings, carry)
     wanted = F.array(*[F.lit(k) for k in keywords])
     return posts.where(F.col("lang").isin(list(languages)) & F.arrays_overlap(word_tokens("text"), wanted))
 
@@ -113,18 +120,26 @@ def read_socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     return lines.select(F.current_timestamp().alias("received_at"), "value")
 
 
+def _batch_lines(counts: DataFrame) -> DataFrame:
+    """Counts as tab-separated lines with the number of their batch.
+
+    Batches are dealt to tasks, and each lies in one, which writes its folder once. Their number is
+    fixed: the work lies in the folders, so tasks must not be merged for holding little data.
+    """
+    line = F.concat_ws("\t", "token", F.col("n").cast("string")).alias("value")
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return counts.select(F.unix_seconds("batch_start").alias("batch"), line).repartition(tasks, "batch").sortWithinPartitions("batch")
+
+
 def write_batch_folders(out_dir: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch writer: each closed 10-second batch becomes folder ``batch=<epoch seconds>``
     of tab-separated ``token<TAB>n`` lines. Only folders present in the micro-batch are
     replaced, so a retried micro-batch rewrites exactly what it wrote before."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            F.unix_seconds("batch_start").alias("batch"),
-            F.concat_ws("\t", "token", F.col("n").cast("string")).alias("value"),
-        )
         (
-            rows.write.mode("overwrite")
+            _batch_lines(batch)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
             .text(out_dir)
@@ -133,9 +148,12 @@ def write_batch_folders(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_batch_folders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read folders written by :func:`write_batch_folders` back as batch_start, token, n."""
-    raw = spark.read.option("basePath", out_dir).text(out_dir)
+def read_batch_folders(spark: SparkSession, out_dir: str, folders: str = "batch=*") -> DataFrame:
+    """Read folders written by :func:`write_batch_folders` back as batch_start, token, n.
+
+    The pattern names the batch folders themselves, so that many tasks list them.
+    """
+    raw = spark.read.option("basePath", out_dir).text(f"{out_dir}/{folders}")
     parts = F.split("value", "\t")
     return raw.select(
         F.timestamp_seconds(F.col("batch").cast("bigint")).alias("batch_start"),
@@ -151,12 +169,12 @@ def _hadoop_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partial_folders(out_dir: str, posts_only: bool = False) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch writer of per-micro-batch partial counts (see the module notes)."""
+    """A foreachBatch writer of counts: tab-separated lines in folder ``micro_batch=<id>/batch=<epoch seconds>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = filter_posts(batch) if posts_only else batch
         counts = batch_token_counts(rows, "text" if posts_only else "value")
-        counts.write.mode("overwrite").parquet(f"{out_dir}/micro_batch={batch_id}")
+        _batch_lines(counts).write.mode("overwrite").option(*MOVE_IN_TASKS).partitionBy("batch").text(f"{out_dir}/micro_batch={batch_id}")
 
     return write
 
@@ -183,11 +201,9 @@ def read_partial_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     Parts of one 10-second batch written by different micro-batches are added
     together (a map-side-combined aggregate).
     """
-    schema = "batch_start timestamp, token string, n bigint"
     if not _hadoop_exists(spark, out_dir):
-        return spark.createDataFrame([], schema)
-    partial = spark.read.schema(schema + ", micro_batch bigint").parquet(out_dir)
-    return partial.groupBy("batch_start", "token").agg(F.sum("n").cast("bigint").alias("n"))
+        return spark.createDataFrame([], "batch_start timestamp, token string, n bigint")
+    return read_batch_folders(spark, out_dir, "micro_batch=*/batch=*").groupBy("batch_start", "token").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def start_word_counts(

@@ -35,8 +35,12 @@ def test_delimited_and_points(spark, tmp_path):
     rows = read_delimited(spark, str(p), ["x", "y", "z"]).collect()
     assert [tuple(r) for r in rows] == [("a", "b", "c"), ("d", "e", None)]
     q = tmp_path / "points.txt"
-    q.write_text("0 0.0 0.0\n1 0.1 0.1\n")
-    assert [tuple(r) for r in read_points(spark, str(q)).collect()] == [(0, 0.0, 0.0), (1, 0.1, 0.1)]
+    good = ["0 0.0 0.0", "1 0.1 -1.5E-7", "-7 5 .25"]
+    bad = ["", "2 1.0", "3 1.0 ", "4  1.0 2.0", "5 1 2 3", " 6 1 2", "7.0 1 2", "8 NaN 1", "9 1e999 1", "99999999999999999999 1 1", "x 1 2", "10 1,5 2"]
+    q.write_text("\n".join([*good, *bad]) + "\n")
+    read = read_points(spark, str(q))
+    assert [tuple(r) for r in read.points.collect()] == [(0, 0.0, 0.0), (1, 0.1, -1.5e-7), (-7, 5.0, 0.25)]
+    assert [r.line for r in read.rejected.collect()] == bad
 
 
 def test_number_rows_spans_partitions(spark):

@@ -20,6 +20,8 @@ CASES = [
     ("run_first_rider_per_day", "FIRST_RIDER_PER_DAY_SQL"),
     ("run_top_start_stations", "TOP_START_STATIONS_SQL"),
     ("run_quarantined_trips", "QUARANTINED_TRIPS_SQL"),
+    ("run_bikes_in_use", "BIKES_IN_USE_SQL"),
+    ("run_trip_duration_percentiles", "TRIP_DURATION_PERCENTILES_SQL"),
 ]
 
 
