@@ -59,3 +59,17 @@ def test_write_books_keeps_order(spark, tmp_path):
     files = sorted(glob.glob(os.path.join(out, "book_id=b1", "part-*")))
     text = "".join(open(f).read() for f in files).splitlines()
     assert text == [f"line {i}" for i in range(50)]
+
+
+def test_content_words_are_judged_as_written(spark):
+    lines = spark.createDataFrame([("İlka DIDN'T see the well-made 3rd ilka's",)], "line string")
+    found = books.top_content_words(lines, spark.createDataFrame([("the",)], "word string")).collect()
+    assert {r.word for r in found} == {"i\u0307lka", "did", "see", "ilka"}
+
+
+def test_stripped_books_and_matching_lines_are_written(spark, sf01, tmp_path):
+    lines = spark.read.parquet(f"{sf01}/book_lines.parquet")
+    result = books.search_and_write(lines, f"{tmp_path}/found")
+    assert result.n_matches == spark.read.text(f"{tmp_path}/found").count() == result.matches.count()
+    books.write_books(lines, f"{tmp_path}/books")
+    assert len(list(tmp_path.glob("books/book_id=*"))) == lines.select("book_id").distinct().count()

@@ -10,6 +10,7 @@ CASES = [
     (search, "search_term_counts"),
     (search, "corpus_matched_parts"),
     (search, "rating_word_contrast"),
+    (search, "corpus_pattern_matches"),
 ]
 
 
@@ -19,6 +20,14 @@ def test_matches_equivalent_sql(spark, sf01, odd, module, job):
         assert_same(getattr(module, f"run_{job}")(spark, d), getattr(module, f"{job.upper()}_SQL"), d)
 
 
+def test_stored_letter_runs_find_the_same_lines(spark, sf01):
+    files = spark.read.parquet(f"{sf01}/topic_files.parquet")
+    patterns = [*search.PATTERNS, search.Pattern(5, "Subject: .*", "Subject"), search.Pattern(6, "^$")]
+    whole = search.corpus_pattern_matches(files, patterns).collect()
+    found = search.corpus_pattern_matches(files, patterns, search.letter_runs(files)).collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, whole)) and {r.pattern_no for r in whole} >= {1, 5, 6}
+
+
 def test_relocations_follow_start_times(spark):
     rows = [
         (3, 1, "2016-01-02 08:00:00.5", 7, 8),
