@@ -33,11 +33,6 @@ def strip_outer_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
 
 
-def to_number(c: Column | str, type_: str = "double") -> Column:
-    """Cast to a number, NULL when the value does not convert."""
-    return _col(c).try_cast(type_)
-
-
 def decimal_number(c: Column | str) -> Column:
     """Trimmed text read as a decimal number ('4', '4.0', ' 5.00 '); NULL otherwise."""
     t = strip_outer_space(c)
@@ -55,10 +50,10 @@ def field(c: Column | str, sep: str, i: int) -> Column:
     return F.get(F.split(_col(c), re.escape(sep), -1), i)
 
 
-def digits_year(c: Column | str) -> Column:
-    """A year written as ASCII digits only, as int; '1980.0', '' and NULL give NULL."""
+def digits_year(c: Column | str, type_: str = "int") -> Column:
+    """A year written as ASCII digits only, as a whole number; '1980.0', '' and NULL give NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast(type_))
 
 
 def wallclock_time(c: Column | str) -> Column:
@@ -101,9 +96,3 @@ def yes_no(c: Column | str) -> Column:
 def age(birth_year: Column | str, as_of: int) -> Column:
     """Age in a reference year: the year minus the birth year."""
     return (F.lit(as_of) - _col(birth_year)).cast("bigint")
-
-
-def time_parts(ts: Column | str) -> dict[str, Column]:
-    """Hour, weekday (Monday 0 to Sunday 6) and date of a timestamp."""
-    ts = _col(ts)
-    return {"hour": F.hour(ts), "weekday": F.weekday(ts), "day": F.to_date(ts)}

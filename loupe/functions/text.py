@@ -45,11 +45,6 @@ def normalize_text(c: Column | str, lower: bool = True) -> Column:
     return F.lower(out) if lower else out
 
 
-def word_count(c: Column | str) -> Column:
-    """Number of WORD runs; NULL stays NULL."""
-    return F.regexp_count(_col(c), F.lit(WORD))
-
-
 def length_in_words(c: Column | str) -> Column:
     """Review length: number of words, at least 1; NULL text stays NULL."""
     c = _col(c)

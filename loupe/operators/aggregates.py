@@ -8,21 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    """One row: the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias("n"))
-
-
-def count_by(df: DataFrame, *keys: str, name: str = "n") -> DataFrame:
-    """Frequency table: one row per key combination with its row count."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def mean_by(df: DataFrame, keys: Sequence[str], col: str, n: str = "n", mean: str = "mean") -> DataFrame:
-    """Count of non-NULL values and their mean per key (partial sums combine map-side)."""
-    return df.groupBy(*keys).agg(F.count(col).alias(n), F.avg(col).alias(mean))
-
-
 def count_where(df: DataFrame, **conds: Column) -> DataFrame:
     """Several conditional counts in a single pass."""
     return df.agg(*[F.count_if(c).cast("bigint").alias(name) for name, c in conds.items()])

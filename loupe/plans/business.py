@@ -85,11 +85,6 @@ def cuisines_found(tagged: DataFrame) -> DataFrame:
     return tagged.groupBy("cuisine").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def review_stars(reviews: DataFrame) -> DataFrame:
-    """Add ``stars_value``: trimmed stars read as a decimal number, NULL if not one."""
-    return reviews.withColumn("stars_value", decimal_number("stars"))
-
-
 def per_business_reviews(reviews: DataFrame, distinct_ids: bool = False) -> DataFrame:
     """Review rows, star sum and star count per business, combined map-side.
 

@@ -89,7 +89,7 @@ def write_trips(ingested: IngestedTrips, out_dir: str) -> None:
 def rider_ages(raw: DataFrame, as_of: int, where: Column | None = None) -> DataFrame:
     """Age of every trip with a valid birth year (one row per trip)."""
     rows = raw.where(where) if where is not None else raw
-    year = digits_year("birth_year")
+    year = digits_year("birth_year", "bigint")
     ages = distinct_trips(rows.where(year.isNotNull()), [age(year, as_of).alias("age")])
     return ages.select("age")
 

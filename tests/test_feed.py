@@ -138,3 +138,9 @@ def test_only_lines_that_are_one_json_object_with_a_text_are_posts(spark):
     rows = [(i, None, line) for i, line in enumerate(posts + others)]
     found = feed.parse_posts(spark.createDataFrame(rows, feed.FEED_SCHEMA)).orderBy("seq").collect()
     assert [(r.post_id, r.lang, r.text) for r in found] == [(1, "en", "a"), (None, None, "b"), (None, None, "")]
+
+
+def test_batches_are_shown(spark, tmp_path, capsys):
+    _stage(spark, [(1, dt.datetime(2017, 6, 5), "one line"), (2, dt.datetime(2017, 6, 5), "second")], f"{tmp_path}/src/a")
+    feed.show_batches(1)(feed.feed_word_counts(spark.read.parquet(f"{tmp_path}/src/a")).orderBy("token"), 0)
+    assert "only showing top 1 row" in capsys.readouterr().out

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from loupe.functions.geometry import euclidean_arrays
 from loupe.functions.parse import decimal_number, digits_year, field, month_day_year, whole_number_in
-from loupe.functions.text import map_chars, stream_tokens, word_tokens
+from loupe.functions.text import map_chars, normalize_text, stream_tokens, word_tokens
 
 
 def test_stream_tokens_keep_apostrophes_and_punctuation(spark):
@@ -35,3 +35,9 @@ def test_map_and_squeeze(spark):
 def test_euclidean_arrays(spark):
     df = spark.createDataFrame([([0.0, 0.0, 0.0], [1.0, 2.0, 2.0])], "a array<double>, b array<double>")
     assert df.select(euclidean_arrays(F.col("a"), F.col("b"))).first()[0] == 3.0
+
+
+def test_normalized_text(spark):
+    df = spark.createDataFrame([("  It's  Über-GOOD_1!? ",), ("?!",), (None,)], "t string")
+    found = [tuple(r) for r in df.select(normalize_text("t"), normalize_text("t", lower=False)).collect()]
+    assert found == [("it s über good_1", "It s Über GOOD_1"), ("", ""), (None, None)]
