@@ -35,7 +35,7 @@ TOP_TERMS = 10
 SHARD_TERMS = 20_000
 BLOCK_BYTES = 64_000_000
 CELLS = 4_000_000  # counts that a task holds before it passes them on
-LOOK_AFTER = 1_000  # documents whose words are gathered before they are looked up
+LOOK_AFTER = 4_000  # documents whose words are gathered before they are looked up
 MATRIX = 200_000  # shares of sources and terms that are compared at once
 
 # Letters in lower case; every other ASCII character parts words.
