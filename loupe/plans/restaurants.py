@@ -1,4 +1,4 @@
-"""Jobs for restaurant pages: what else guests reviewed, and the best of each state."""
+"""Jobs for restaurant pages: what else guests reviewed, the best of each state, and the nearest rival."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from loupe.functions.parse import whole_number_in
 from loupe.operators.cooccurrence import shared_members
+from loupe.operators.filters import label_by_rules
+from loupe.operators.nearest import nearest_place
 from loupe.operators.ranking import top_k_by_group
-from loupe.plans.business import TAG_CUISINE_SQL, US_RESTAURANTS_SQL, tag_cuisine, us_restaurants
+from loupe.plans.business import CUISINE_RULES, TAG_CUISINE_SQL, US_RESTAURANTS_SQL, tag_cuisine, us_restaurants
 from loupe.session import scratch_path
 from loupe.sources.tables import read_table
 
@@ -51,6 +53,30 @@ def read_guide(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(columns).parquet(out_dir).select("state", "cuisine", "rank", "business_id", "name", "n_reviews", "score")
 
 
+def nearest_rival(businesses: DataFrame) -> DataFrame:
+    """For each US restaurant, the nearest other one of its cuisine; equal distances go to the smaller id.
+
+    Restaurants without a cuisine or a place on the globe are left out. Those that share a place are each
+    other's rivals, so only places with a single restaurant are searched around.
+    """
+    tagged = label_by_rules(us_restaurants(businesses), CUISINE_RULES, "cuisine").where("cuisine is not null")
+    located = tagged.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    # one spelling for each place: all longitudes meet at a pole, and 180 degrees east is 180 degrees west
+    lon = F.when(F.abs("latitude") == 90, 0.0).when(F.col("longitude") == 180, -180.0).otherwise(F.col("longitude"))
+    place = ["cuisine", "lat", "lon"]
+    listed = located.select("business_id", "cuisine", F.col("latitude").alias("lat"), lon.alias("lon")).distinct()
+    first_two = top_k_by_group(listed, place, 2, [F.col("business_id")]).groupBy(place)
+    places = first_two.agg(F.min("business_id").alias("first"), F.max("business_id").alias("second"))
+    nearest = nearest_place(places, "cuisine", "first")
+    neighbour = F.when(F.col("business_id") == F.col("first"), F.col("second")).otherwise(F.col("first"))
+    shared = F.col("first") < F.col("second")
+    return listed.join(places, place).join(nearest, "first", "left").select(
+        "business_id", "cuisine",
+        F.when(shared, neighbour).otherwise(F.col("near")).alias("rival_id"),
+        F.when(shared, 0.0).otherwise(F.col("km")).alias("km"),
+    )
+
+
 def run_also_reviewed_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return also_reviewed_restaurants(read_table(spark, data_dir, "businesses"), read_table(spark, data_dir, "business_reviews"))
 
@@ -62,6 +88,10 @@ def run_restaurant_guide(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_guide(spark, out_dir)
 
 
+def run_nearest_rival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nearest_rival(read_table(spark, data_dir, "businesses"))
+
+
 # Equivalent DuckDB SQL for the jobs above.
 ALSO_REVIEWED_RESTAURANTS_SQL = f"""
 WITH us AS ({US_RESTAURANTS_SQL}), listed AS (SELECT DISTINCT business_id, name FROM us),
@@ -81,3 +111,15 @@ s AS (SELECT *, (total + 15) / (n_reviews + 5) AS score FROM r JOIN t USING (bus
 SELECT state, cuisine, row_number() OVER (PARTITION BY state, cuisine ORDER BY score DESC, n_reviews DESC, business_id)::INTEGER AS rank,
        business_id, name, n_reviews, score FROM s QUALIFY rank <= 10
 """
+
+# Compares every two restaurants of a cuisine.
+NEAREST_RIVAL_SQL = f"""
+WITH tagged AS ({TAG_CUISINE_SQL}), r AS (
+  SELECT DISTINCT business_id, cuisine, latitude AS lat, longitude AS lon FROM tagged JOIN businesses USING (business_id)
+  WHERE cuisine IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+d AS (SELECT a.business_id, b.business_id AS rival_id, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
+             + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS km
+      FROM r a JOIN r b ON a.cuisine = b.cuisine AND a.business_id <> b.business_id),
+n AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY round(km, 9), rival_id) = 1)
+SELECT business_id, cuisine, rival_id, km FROM r LEFT JOIN n USING (business_id)
+"""

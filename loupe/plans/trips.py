@@ -298,6 +298,9 @@ WITH d AS (SELECT DISTINCT * FROM bike_trips),
 t AS (SELECT *, {_ts('starttime')} AS start_ts, {_ts('stoptime')} AS stop_ts, {_YEAR} AS valid_year FROM d)
 """
 
+# The start of a query over distinct trips with a start time.
+STARTED_TRIPS_SQL = _TRIPS + ", started AS (SELECT * FROM t WHERE start_ts IS NOT NULL)"
+
 INGEST_BIKE_TRIPS_SQL = _TRIPS + """
 SELECT trip_id, tripduration, start_ts, stop_ts, start_station_id, start_station_name, start_station_latitude,
        start_station_longitude, end_station_id, end_station_name, end_station_latitude, end_station_longitude,
