@@ -12,18 +12,20 @@ from loupe.sources.tables import read_table
 def word_pairs(texts: DataFrame, col: str) -> DataFrame:
     """``word1`` and ``word2`` for every two words that follow each other in a text, lower-cased."""
     # words are cut before lower-casing, which may add a mark that is part of no word
-    words = texts.select(F.transform(F.regexp_extract_all(F.col(col), F.lit(WORD), F.lit(0)), F.lower).alias("words"))
+    words = texts.where(F.col(col).isNotNull()).select(F.transform(F.regexp_extract_all(F.col(col), F.lit(WORD), F.lit(0)), F.lower).alias("words"))
     rest = F.greatest(F.size("words") - 1, F.lit(0))
     pairs = F.zip_with(F.slice("words", 1, rest), F.slice("words", 2, rest), lambda a, b: F.struct(a.alias("word1"), b.alias("word2")))
-    return words.where("words is not null").select(F.inline(pairs))
+    return words.select(F.inline(pairs))
 
 
 def review_phrases(texts: DataFrame, col: str = "text") -> DataFrame:
     """Occurrences of each pair of neighbouring words, and how many times more these are than chance gives.
 
-    Everything but the first count works on distinct pairs: the sums of a word come from them.
+    Everything but the first count works on distinct pairs: the sums of a word come from them. No word is
+    NULL; saying so makes the plans of all sums alike, so that Spark counts the pairs once for all.
     """
-    pairs = word_pairs(texts, col).groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("n"))
+    found = word_pairs(texts, col).where("word1 is not null and word2 is not null")
+    pairs = found.groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("n"))
     first = pairs.groupBy("word1").agg(F.sum("n").alias("n1"))
     second = pairs.groupBy("word2").agg(F.sum("n").alias("n2"))
     total = first.agg(F.sum("n1").cast("double")).scalar()
