@@ -1,10 +1,12 @@
 """Byte-pair encoding and decoding with a tokenization automaton.
 
-The merges of a tokenizer file are compiled, in their order, into a deterministic automaton
+The merges of a tokenizer file define, in their order, a deterministic automaton
 whose arcs are labelled with tokens: the gadget of a merge ``(a, b)`` takes the arc ``b`` out
 of the state that ``a`` leads to, and adds an arc ``ab`` that leads where ``b`` leads. In the
 finished automaton exactly one path spells each word, and its arc labels are the tokens.
-Encoding walks the table of arcs once over a pre-split word; decoding emits arc labels.
+The whole table would hold nearly every pair of tokens, so arcs are worked out when first met, and a
+bounded number of them is kept. Encoding follows the longest arc over a pre-split word and steps back
+from dead ends; decoding emits arc labels.
 
 Null texts count as empty and have no tokens. The strings of special tokens found in a text
 become those tokens, as the tokenizer file asks for.
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 WORD_END = "</w>"
 VOCABULARY_FILE = "word_bpe_49k.json"
 CACHED = 400_000
+KEPT_ARCS = 500_000  # some 80 MB in each worker
 BEYOND_FIRST_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 
@@ -48,7 +51,7 @@ class MergeAutomaton:
     ``m``, of the merge ``(a, b)``, takes the arc ``b`` out of state ``a``. It adds the arc ``ab`` to
     every state that has the arc ``a`` just then, and state ``ab`` begins as a copy of state ``b``.
     So an arc's presence follows from the gadgets of its left parts and of the state's right
-    parts, in the order of their numbers. Arcs are worked out when first met and then kept.
+    parts, in the order of their numbers. Arcs are worked out when first met, and kept until there are ``KEPT_ARCS``.
     """
 
     START = -1
@@ -76,6 +79,8 @@ class MergeAutomaton:
         """Whether the arc ``token`` leaves ``state``."""
         known = self.arcs.get((state, token))
         if known is None:
+            if len(self.arcs) >= KEPT_ARCS:
+                self.arcs.clear()
             known = self.arcs[state, token] = not self._taken_out(state, token)
         return known
 

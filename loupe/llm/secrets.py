@@ -34,6 +34,8 @@ HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{40,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(e[yw][A-Za-z0-9_-]{8,})\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]+")
 # Base64 up to a line break, real or written out, with blanks around it.
 BASE64_LINE = re.compile(r"([A-Za-z0-9+/]+)(?:[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*)?")
+# Object identifiers of password-based encryption begin so (PKCS #5 and PKCS #12).
+PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 MAX_KEY_BYTES = 65_536  # no private key comes near this; longer claims are not keys
 
 
@@ -51,12 +53,14 @@ def _header(data: bytes, at: int) -> tuple[int, int, int] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether ``data`` is one whole private key: PKCS #1, PKCS #8, SEC 1 or OpenSSH."""
+    """Whether ``data`` is one whole private key: PKCS #1, PKCS #8 (encrypted or not), SEC 1, DSA or OpenSSH."""
     if data.startswith(b"openssh-key-v1\0"):
         return _openssh_length(data) == len(data)
     whole = _header(data, 0)
     if not whole or whole[0] != 0x30 or whole[2] != len(data):
         return False
+    if _is_encrypted_key(data, whole[1]):
+        return True
     tags, at = [], whole[1]
     while at < len(data):
         part = _header(data, at)
@@ -66,7 +70,19 @@ def is_private_key(data: bytes) -> bool:
             return False  # all begin with a small version number; certificates and public keys don't
         tags.append(part[0])
         at = part[2]
-    return len(tags) >= 9 and set(tags[:9]) == {2} or tags[1:3] in ([0x30, 4], [4, 0xA0], [4, 0xA1]) or tags[1:] == [4]
+    if set(tags[:9]) == {2}:
+        return len(tags) == 6 or len(tags) >= 9  # the numbers of a DSA or an RSA key
+    return tags[1:3] in ([0x30, 4], [4, 0xA0], [4, 0xA1]) or tags[1:] == [4]
+
+
+def _is_encrypted_key(data: bytes, at: int) -> bool:
+    """Whether what stands from ``at`` on names a password-based encryption and holds bytes encrypted so."""
+    method = _header(data, at)
+    name = _header(data, method[1]) if method and method[0] == 0x30 else None
+    if not name or name[0] != 6 or not data[name[1] : name[2]].startswith(PASSWORD_BASED):
+        return False
+    content = _header(data, method[2])
+    return content is not None and content[0] == 4 and content[2] == len(data)
 
 
 def _openssh_length(data: bytes) -> int:

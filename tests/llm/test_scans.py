@@ -121,6 +121,30 @@ def test_private_keys_in_json_and_indented():
         assert [(kind, text[a:b]) for kind, a, b in secrets.find_secrets(text)] == [("private_key", body.replace("\n", gap))]
 
 
+def test_dsa_and_encrypted_keys():
+    # all keys are made up for the test
+    dsa = _der(0x30, _der(2, b"\0") + b"".join(_der(2, bytes([i]) * 40) for i in range(1, 6)))
+
+    def encrypted(name):
+        return _der(0x30, _der(0x30, _der(6, bytes.fromhex(name)) + _der(0x30, _der(4, b"salt" * 2))) + _der(4, b"\7" * 80))
+
+    for key in (dsa, encrypted("2a864886f70d01050d"), encrypted("2a864886f70d010c0103")):
+        assert [kind for kind, _, _ in secrets.find_secrets(f"x {base64.b64encode(key).decode()} y")] == ["private_key"]
+        assert secrets.find_secrets(key.hex().upper())[0][0] == "private_key"
+    # a digest has the same shape, but names no encryption; seven numbers are no key
+    others = [encrypted("608648016503040201"), _der(0x30, _der(2, b"\0") + b"".join(_der(2, bytes([i]) * 40) for i in range(1, 7)))]
+    assert all(secrets.find_secrets(base64.b64encode(data).decode()) == [] for data in others)
+
+
+def test_arcs_are_dropped_at_their_limit(monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_ARCS", 3)
+    merges = [("a", "b"), ("ab", "c"), ("c", "a"), ("b", "b")]
+    tokens = ["a", "b", "c", "b</w>", *(a + b for a, b in merges)]
+    few = bpe.MergeAutomaton({t: i for i, t in enumerate(tokens)}, merges)
+    assert [few.labels[t] for t in few.encode("abcabbcacab")] == ["abc", "ab", "b", "ca", "ca", "b</w>"]
+    assert len(few.arcs) <= 3
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [v.tolist() for v in rng.normal(0, 0.2, (300, 8))]
