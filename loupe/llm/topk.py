@@ -1,11 +1,10 @@
 """Exact top-k inner-product search over an impact-ordered index, score at a time.
 
-Vectors become integers. Each component is filed twice, as its distance from the block's lowest and
-from its highest value, so that every contribution to a score is positive: one serves positive
-query components, the other negative ones. These impacts are quantised, and the postings of a
-block are kept in segments of equal impact. A search adds up the segments in descending order.
-It stops once the part of the score still open proves that only a few vectors can be among the
-best; the scores of all these are then worked out exactly.
+Vectors become integers. The impact of a component is its size without sign, quantised. The postings of a block
+(component, vector) are kept in segments of descending impact, and a search adds up one segment after the other.
+What a vector's later postings can still add is at most the length of the query times the length of what is left of the
+vector. The search stops once this proves that only a few vectors can be among the best; the scores of
+all these are then worked out exactly.
 
 Vectors that are null or empty, or hold a null, infinite or NaN component, take no part. Vectors are
 compared with others of their length. Rows that repeat an id count once, with the smallest vector.
@@ -26,38 +25,46 @@ from pyspark.sql import types as T
 SCALE = 256
 BLOCK = 4096  # vectors in one index
 QUERIES = 1024  # queries that one index answers at once
-LEVELS = 16
+LEVELS = 256
+SEGMENTS = 8
 FEW = 64  # possible members for which the exact scores are cheaper than another segment
 
 
 class ImpactIndex:
-    """The postings of one block, in segments by quantised impact."""
+    """The postings of one block, in about ``SEGMENTS`` segments by quantised impact."""
 
     def __init__(self, vectors: np.ndarray) -> None:
         self.vectors = vectors
-        self.low, self.high = vectors.min(axis=0), vectors.max(axis=0)
-        impacts = np.concatenate((vectors - self.low, self.high - vectors), axis=1)
-        self.width = int(impacts.max()) // LEVELS + 1
-        levels = impacts // self.width
-        self.segments = [(int(n), (levels == n).T.astype(np.float64) * float(n * self.width)) for n in np.unique(levels)[::-1]]
-
-    def search(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the places of all vectors that can be among the ``k`` best, and their exact scores."""
-        signed = np.concatenate((np.maximum(queries, 0), np.maximum(-queries, 0)), axis=1).astype(np.float64)
-        weight, sums = signed.sum(axis=1), np.zeros((len(queries), len(self.vectors)))
-        found: list[tuple[np.ndarray, np.ndarray]] = [(np.array([], int), np.array([], int))] * len(queries)
+        values = vectors.astype(np.float64)
+        sizes = np.abs(values)
+        levels = (sizes * ((LEVELS - 1) / max(sizes.max(), 1))).astype(np.int64)
+        held = np.bincount(levels.ravel(), minlength=LEVELS)
+        higher = held[::-1].cumsum()[::-1] - held
+        segment = (higher * SEGMENTS // levels.size)[levels]
+        self.segments, left, total = [], values**2, (values**2).sum(axis=1)
+        for number in np.unique(segment):
+            postings = np.flatnonzero(segment == number)
+            left.flat[postings] = 0
+            # the small part of the whole length covers rounding
+            self.segments.append((postings, np.sqrt(left.sum(axis=1)) + 1e-12 * np.sqrt(total)))
+
+    def search(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray, int]]:
+        """For each query, the places of all vectors that can be among the ``k`` best, their exact scores, and the segments read."""
+        weights, sums = queries.astype(np.float64), np.zeros((len(queries), len(self.vectors)))
+        lengths = np.sqrt((weights**2).sum(axis=1))
+        found: list[tuple[np.ndarray, np.ndarray, int]] = [(np.array([], int), np.array([], int), 0)] * len(queries)
         k, left = min(k, len(self.vectors)), np.arange(len(queries))
-        for at, (level, segment) in enumerate(self.segments):
-            sums += signed[left] @ segment
-            below = self.segments[at + 1][0] + 1 if at + 1 < len(self.segments) else 1
-            # no component adds more than this: those still open lie below, those added were rounded down
-            slack = weight[left] * self.width * max(below, 1)
-            least = np.partition(sums, -k, axis=1)[:, -k]
-            possible = sums + slack[:, None] >= least[:, None]
-            done = (possible.sum(axis=1) <= max(FEW, k)) | (at + 1 == len(self.segments))
+        for read, (postings, rest) in enumerate(self.segments, 1):
+            segment = np.zeros(self.vectors.shape)
+            segment.flat[postings] = self.vectors.flat[postings]
+            sums += weights[left] @ segment.T
+            still = lengths[left, None] * rest
+            least = np.partition(sums - still, -k, axis=1)[:, -k]
+            possible = sums + still >= least[:, None]
+            done = (possible.sum(axis=1) <= max(FEW, k)) | (read == len(self.segments))
             for row in np.flatnonzero(done):
                 members = np.flatnonzero(possible[row])
-                found[left[row]] = members, self.vectors[members] @ queries[left[row]]
+                found[left[row]] = members, self.vectors[members] @ queries[left[row]], read
             left, sums = left[~done], sums[~done]
             if not len(left):
                 break
@@ -96,7 +103,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id",
             index = ImpactIndex(np.stack(block["vector"].to_numpy()).astype(np.int64))
             for start in range(0, len(queries), QUERIES):
                 part = np.stack(queries["vector"].iloc[start : start + QUERIES].to_numpy()).astype(np.int64)
-                for name, (members, scores) in zip(names[start:], index.search(part, k + 1), strict=False):
+                for name, (members, scores, _) in zip(names[start:], index.search(part, k + 1), strict=False):
                     other = ids[members] != name
                     near, scores = ids[members][other], scores[other]
                     best = np.lexsort((near, -scores))[:k]

@@ -161,6 +161,19 @@ def test_top_k_matches_brute_force(spark):
     assert topk.top_k(table.where("vec_id < 0"), F.lit(True), 5).count() == 0
 
 
+def test_a_search_stops_before_the_last_segment():
+    rng = np.random.default_rng(5)
+    vectors = np.floor(rng.normal(0, 40, (2000, 32))).astype(int)
+    index = topk.ImpactIndex(vectors)
+    found = index.search(vectors[:50], 6)
+    assert np.mean([read < len(index.segments) for _, _, read in found]) > 0.9
+    for query, (members, scores, _) in enumerate(found):
+        every = vectors @ vectors[query]
+        assert set(np.flatnonzero(every >= np.sort(every)[-6])) <= set(members.tolist()) and (scores == every[members]).all()
+    same = topk.ImpactIndex(np.zeros((5, 3), int)).search(np.zeros((1, 3), int), 2)
+    assert same[0][0].tolist() == [0, 1, 2, 3, 4]
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     import corpus_pipeline
 
