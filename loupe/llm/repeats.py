@@ -1,13 +1,14 @@
-"""Removal of long byte strings that repeat anywhere in a corpus, by distributed prefix doubling.
+"""Removal of long byte strings that repeat anywhere in a corpus.
 
-A string's name is built from the names of its halves, at offsets of 1, 2, 4, 8 bytes and so on.
-Spark ranks names by where they occur first, and drops those found once, at three lengths:
+A string's name is built from the names of its halves, at offsets of 1, 2, 4, 8 bytes and so on, as in prefix
+doubling. Spark doesn't sort a row for every byte, though: windows meet under an anchor inside them, in three steps.
 
 1. In every window of ``LENGTH`` bytes, the 24-byte string with the smallest name is the anchor.
    Equal windows have equal anchors, so windows whose anchor occurs once are unique.
 2. Neighbouring windows with one anchor form a region. Regions with equal names repeat as a whole:
    all but the first are removed.
-3. Regions that share an anchor but differ elsewhere are compared window by window.
+3. Regions that share an anchor but differ elsewhere are compared window by window: inside a task if they are
+   few, and else by grouping the names of their windows, so that no task holds all surroundings of a common string.
 
 So the shuffles carry a row for each anchor, about one for 40 bytes, rather than one for each byte.
 
@@ -28,6 +29,10 @@ from pyspark.sql import functions as F
 LENGTH = 100
 GRAM = 24
 BUFFER = 2_000_000  # bytes of text that are named at once
+COMBINED = 1_000_000  # regions of a task among which copies are found before the shuffle
+CROWD = 1_000  # differing regions of one anchor that a task compares
+ALONE, MIXED, CROWDED = range(3)  # what else is under the anchor of a first region
+KINDS = 4
 
 
 def _pair(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
@@ -101,27 +106,57 @@ def _encoded(part: pd.DataFrame) -> list[bytes]:
 
 
 def _name_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The regions of all texts; of copies among ``COMBINED`` regions only the first, so common passages are thinned out."""
+    held: list[pd.DataFrame] = []
+
+    def firsts() -> pd.DataFrame:
+        return pd.concat(held).sort_values(["id", "start"]).drop_duplicates(["anchor", "name"])
+
     for batch in batches:
         for part in _slices(batch):
             found = regions(_encoded(part))
             found["id"] = part["id"].to_numpy()[found["text"]]
-            # copies inside one slice are one row, so common passages reach the shuffle thinned out
-            yield found.sort_values(["id", "start"]).drop_duplicates(["anchor", "name"])[["anchor", "name", "id", "start"]]
+            held.append(found[["anchor", "name", "id", "start"]])
+            if sum(map(len, held)) >= COMBINED:
+                yield firsts()
+                held.clear()
+    if held:
+        yield firsts()
+
+
+def _first_regions(texts: list[bytes], firsts: pd.Series, kind: int) -> pd.DataFrame:
+    """The regions of some texts that are listed as first ones of a kind."""
+    found = regions(texts)
+    listed = [set((f[f % KINDS == kind] // KINDS).tolist()) for f in firsts]
+    return found[[s in listed[t] for t, s in zip(found["text"], found["start"], strict=True)]]
 
 
 def _mixed_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The texts of first regions whose anchor also has other surroundings."""
+    """The texts of first regions whose anchor also has a few other surroundings."""
     for batch in batches:
-        for part in _slices(batch[batch["firsts"].notna()]):
+        for part in _slices(batch):
             texts = _encoded(part)
-            found = regions(texts)
-            mixed = [set((f[f % 2 == 1] // 2).tolist()) for f in part["firsts"]]
-            found = found[[s in mixed[t] for t, s in zip(found["text"], found["start"], strict=True)]]
+            found = _first_regions(texts, part["firsts"], MIXED)
             rows = zip(found["text"], found["start"], found["size"], strict=True)
             content = [texts[t][s : s + n + LENGTH - 1] for t, s, n in rows]
             yield pd.DataFrame({"anchor": found["anchor"], "id": part["id"].to_numpy()[found["text"]], "start": found["start"], "content": content})
 
 
+def _crowded_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The names of all windows in first regions whose anchor has many other surroundings."""
+    for batch in batches:
+        for part in _slices(batch):
+            texts = _encoded(part)
+            found = _first_regions(texts, part["firsts"], CROWDED)
+            sizes = found["size"].to_numpy(np.int64)
+            owner = np.repeat(found["text"].to_numpy(np.int64), sizes)
+            start = np.repeat(found["start"].to_numpy(np.int64) - np.cumsum(sizes) + sizes, sizes) + np.arange(len(owner))
+            offsets = np.cumsum([0, *map(len, texts)])
+            names = window_names(np.frombuffer(b"".join(texts), np.uint8))[offsets[owner] + start]
+            rows = pd.DataFrame({"window": names.view(np.int64), "id": part["id"].to_numpy()[owner], "start": start})
+            yield rows.sort_values(["id", "start"]).drop_duplicates("window")
+
+
 def _compare_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Runs of windows that occur earlier among the regions of their anchor; rows come by anchor, id and start."""
     anchor, seen = None, np.array([], np.uint64)
@@ -158,13 +193,21 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             owner, start = found["text"].to_numpy(np.int64), found["start"].to_numpy(np.int64)
             stop = start + found["size"].to_numpy(np.int64) + LENGTH - 1
             bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-            for at, (text, row_id, firsts, again) in enumerate(zip(texts, part["id"], part["firsts"], part["again"], strict=True)):
+            columns = (part[c] for c in ("id", "firsts", "again", "fresh"))
+            for at, (text, row_id, firsts, again, fresh) in enumerate(zip(texts, *columns, strict=True)):
                 edges = np.zeros(len(text) + 1, np.int64)
                 if not pd.isna(row_id) and bounds[at] < bounds[at + 1]:
                     own = slice(bounds[at], bounds[at + 1])
-                    later = ~np.isin(start[own], [] if firsts is None else firsts // 2)
+                    first = np.array([], np.int64) if firsts is None else firsts
+                    later = ~np.isin(start[own], first // KINDS)
                     np.add.at(edges, start[own][later], 1)
                     np.add.at(edges, stop[own][later], -1)
+                    crowded = np.isin(start[own], first[first % KINDS == CROWDED] // KINDS)
+                    if crowded.any():
+                        pairs = zip(start[own][crowded], stop[own][crowded] - LENGTH + 1, strict=True)
+                        windows = np.setdiff1d(np.concatenate([np.arange(a, b) for a, b in pairs]), [] if fresh is None else fresh)
+                        edges[windows] += 1
+                        np.add.at(edges, windows + LENGTH, -1)
                     for run in again if again is not None else []:
                         edges[run["begin"]] += 1
                         edges[run["end"]] -= 1
@@ -181,14 +224,22 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     named = texts.where("id is not null").mapInPandas(_name_regions, f"anchor long, name long, id {kind}, start long")
     first = named.repartition("anchor").groupBy("anchor", "name").agg(F.min(F.struct("id", "start")).alias("first"))
-    shared = F.expr("count(*) over (partition by anchor) > 1").cast("long")
-    firsts = first.select("first.id", (F.col("first.start") * 2 + shared).alias("at")).groupBy("id").agg(F.collect_list("at").alias("firsts"))
+    others = F.expr("count(*) over (partition by anchor)") - 1
+    among = F.when(others == 0, ALONE).when(others < CROWD, MIXED).otherwise(CROWDED)
+    firsts = first.select("first.id", (F.col("first.start") * KINDS + among).alias("at")).groupBy("id").agg(F.collect_list("at").alias("firsts"))
     ranked = texts.join(firsts, "id", "left")
-    mixed = ranked.mapInPandas(_mixed_regions, f"anchor long, id {kind}, start long, content binary")
+
+    def having(among: int) -> DataFrame:
+        return ranked.where(F.exists("firsts", lambda at: at % KINDS == among))
+
+    mixed = having(MIXED).mapInPandas(_mixed_regions, f"anchor long, id {kind}, start long, content binary")
     compared = mixed.repartition("anchor").sortWithinPartitions("anchor", "id", "start").mapInPandas(_compare_windows, f"id {kind}, begin long, end long")
-    again = compared.groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("again"))
+    windows = having(CROWDED).mapInPandas(_crowded_windows, f"window long, id {kind}, start long")
+    fresh = windows.groupBy("window").agg(F.min(F.struct("id", "start")).alias("first")).select("first.id", F.col("first.start").alias("fresh"))
+    judged = compared.select("id", F.struct("begin", "end").alias("again")).unionByName(fresh, allowMissingColumns=True)
+    again = judged.groupBy("id").agg(F.collect_list("again").alias("again"), F.collect_list("fresh").alias("fresh"))
     schema = f"id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
-    return ranked.join(again, "id", "left").select("id", "text", "firsts", "again").mapInPandas(_cut, schema)
+    return ranked.join(again, "id", "left").select("id", "text", "firsts", "again", "fresh").mapInPandas(_cut, schema)
 
 
 def run_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

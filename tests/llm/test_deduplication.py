@@ -126,7 +126,9 @@ def _cut(texts, length=100):
     return out
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [1, 5, 1000])
+def test_repeats_match_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     rng = random.Random(9)
     base = ["".join(rng.choice("abcdé \n") for _ in range(700)) for _ in range(6)]
     texts = [None, "", "short", *base, base[0], base[1][:250] + "x" + base[1][250:], base[2][100:230] + base[3][5:104] + base[4][50:150]]
