@@ -230,7 +230,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ranked = texts.join(firsts, "id", "left")
 
     def having(among: int) -> DataFrame:
-        return ranked.where(F.exists("firsts", lambda at: at % KINDS == among))
+        # a condition on both sides of the join leaves it as it is, so that its shuffles serve all uses
+        return ranked.where(F.when(F.length("text") > 0, F.exists("firsts", lambda at: at % KINDS == among)))
 
     mixed = having(MIXED).mapInPandas(_mixed_regions, f"anchor long, id {kind}, start long, content binary")
     compared = mixed.repartition("anchor").sortWithinPartitions("anchor", "id", "start").mapInPandas(_compare_windows, f"id {kind}, begin long, end long")
