@@ -110,7 +110,9 @@ def _name_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     held: list[pd.DataFrame] = []
 
     def firsts() -> pd.DataFrame:
-        return pd.concat(held).sort_values(["id", "start"]).drop_duplicates(["anchor", "name"])
+        rows = pd.concat(held)
+        copied = rows["name"].duplicated(keep=False)  # equal names have equal anchors
+        return pd.concat([rows[~copied], rows[copied].sort_values(["id", "start"]).drop_duplicates("name")])
 
     for batch in batches:
         for part in _slices(batch):
