@@ -16,23 +16,37 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loupe.llm.words import WORD, WordHashes, ascii_lower
 from loupe.session import checkpoint_root
 
 WINDOW = 10
 SHINGLE = 3
 BLOCK_CHARS = 16_000_000  # benchmark text that one pass over the documents looks for
 FILTER_BITS = 22
+# What becomes of each byte of a text: ASCII letters in lower case, digits and all bytes beyond ASCII are parts of words, the rest parts them.
+PARTED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 
-def words_of(text: str | None) -> list[str]:
-    return [ascii_lower(word) for word in WORD.findall(text or "")]
+def words_of(text: str | None) -> list[bytes]:
+    """The lower-cased words of a text in UTF-8."""
+    return (text or "").encode("utf-8", "surrogatepass").translate(PARTED).split()
+
+
+def word_hashes(items: list[tuple[str, str]]) -> dict[bytes, int]:
+    """A hash for each word of the items. A corpus has far more words, and none of the others can be in a window."""
+    return {word: xxhash.xxh64_intdigest(word) for word in {word for _, text in items for word in words_of(text)}}
+
+
+def hashed(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
+    """The hashes of words; 0 for those that no item has."""
+    return np.fromiter(map(known.get, words, repeat(0)), np.uint64, len(words))
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -62,24 +76,25 @@ class KeySet:
         return likely[known], near[known]
 
 
-def item_shingles(items: list[tuple[str, str]]) -> dict[int, KeySet]:
+def item_shingles(items: list[tuple[str, str]], hashes: dict[bytes, int]) -> dict[int, KeySet]:
     """The shingles of all items by their size; only items of fewer words have shorter ones."""
-    hashes, found = WordHashes(), defaultdict(list)
+    found = defaultdict(list)
     for _, text in items:
         if words := words_of(text):
             size = min(len(words), SHINGLE)
-            found[size].append(shingles(hashes.of(words), size))
+            found[size].append(shingles(hashed(words, hashes), size))
     return {size: KeySet(np.concatenate(keys)) for size, keys in found.items()}
 
 
-def shingle_counts(docs: DataFrame, text: str, wanted: dict[int, KeySet]) -> dict[int, int]:
-    """How often each of the wanted shingles occurs in all documents."""
+def shingle_counts(docs: DataFrame, text: str, items: list[tuple[str, str]], hashes: dict[bytes, int]) -> dict[int, int]:
+    """How often each shingle of the items occurs in all documents."""
+    wanted = item_shingles(items, hashes)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, totals = WordHashes(), {size: np.zeros(len(known.keys), np.int64) for size, known in wanted.items()}
+        totals = {size: np.zeros(len(known.keys), np.int64) for size, known in wanted.items()}
         for batch in batches:
             for value in batch["text"]:
-                own = hashes.of(WORD.findall(value or ""))
+                own = hashed(words_of(value), hashes)
                 for size, known in wanted.items():
                     np.add.at(totals[size], known.find(shingles(own, size))[1], 1)
         for size, known in wanted.items():
@@ -94,12 +109,12 @@ def shingle_counts(docs: DataFrame, text: str, wanted: dict[int, KeySet]) -> dic
 class WindowIndex:
     """The windows of some items, each filed under its rarest shingle."""
 
-    def __init__(self, items: list[tuple[str, str]], counts: dict[int, int], window: int) -> None:
-        hashes, self.filed = WordHashes(), {}
+    def __init__(self, items: list[tuple[str, str]], hashes: dict[bytes, int], counts: dict[int, int], window: int) -> None:
+        self.hashes, self.filed = hashes, {}
         for item, text in items:
             words = words_of(text)
             length, size = min(len(words), window), min(len(words), SHINGLE, window)
-            keys = shingles(hashes.of(words), size).tolist() if words else []
+            keys = shingles(hashed(words, hashes), size).tolist() if words else []
             for start in range(len(words) - length + 1 if words else 0):
                 inside = range(start, start + length - size + 1)
                 rarest = min(inside, key=lambda i: (counts.get(keys[i], 0), keys[i], i))
@@ -108,15 +123,15 @@ class WindowIndex:
         sizes = {size for size, _ in self.filed}
         self.prefixes = {n: KeySet(np.array([k for size, k in self.filed if size == n], np.uint64)) for n in sizes}
 
-    def hits(self, words: list[str], hashes: WordHashes) -> tuple[np.ndarray, set[str]]:
+    def hits(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
         """The places of words inside occurring windows, and the items of these windows."""
-        edges, items, own = np.zeros(len(words) + 1, np.int64), set(), hashes.of(words)
+        edges, items, own = np.zeros(len(words) + 1, np.int64), set(), hashed(words, self.hashes)
         for size, prefixes in self.prefixes.items():
             places, found = prefixes.find(shingles(own, size))
             for at, key in zip(places.tolist(), prefixes.keys[found].tolist(), strict=True):
                 for (offset, window), names in self.filed[size, key].items():
                     start, stop = at - offset, at - offset + len(window)
-                    if start >= 0 and stop <= len(words) and tuple(map(ascii_lower, words[start:stop])) == window:
+                    if start >= 0 and stop <= len(words) and tuple(words[start:stop]) == window:
                         edges[start] += 1
                         edges[stop] -= 1
                         items |= names
@@ -150,13 +165,12 @@ def find_leaks(
     def matcher(index: WindowIndex):
         @F.pandas_udf("n_words long, hit array<int>, items array<string>")
         def match(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
-            hashes = WordHashes()
             for texts, before in batches:
                 rows = []
                 for value, hit, items in zip(texts, before["hit"], before["items"], strict=True):
-                    words = WORD.findall(value or "")
-                    places, names = index.hits(words, hashes)
-                    rows.append((len(words), np.union1d(hit, places).astype(np.int32), sorted({*items, *names})))
+                    words = words_of(value)
+                    places, names = index.hits(words)
+                    rows.append((len(words), np.union1d(hit, places).astype(np.int32) if names else hit, sorted({*items, *names})))
                 yield pd.DataFrame(rows, columns=["n_words", "hit", "items"])
 
         return match
@@ -165,10 +179,11 @@ def find_leaks(
     checkpoint_root(docs.sparkSession)
     found, looked = docs.select(F.struct("*").alias("row"), nothing.alias("leaks")), False
     for block in _blocks(benchmark, item_text, item):
-        index = WindowIndex(block, shingle_counts(docs, text, item_shingles(block)), window)
+        hashes = word_hashes(block)
+        index = WindowIndex(block, hashes, shingle_counts(docs, text, block, hashes), window)
         found = found.checkpoint() if looked else found
         found, looked = found.select("row", matcher(index)(F.col("row")[text], "leaks").alias("leaks")), True
-    return found if looked else found.select("row", matcher(WindowIndex([], {}, window))(F.col("row")[text], "leaks").alias("leaks"))
+    return found if looked else found.select("row", matcher(WindowIndex([], {}, {}, window))(F.col("row")[text], "leaks").alias("leaks"))
 
 
 def run_find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,12 @@ def test_tokens_equal_the_tokenizers_library(spark):
         assert row["found"]["decoded"] == own.decode(ids, skip_special_tokens=False)
 
 
+def test_only_words_of_the_benchmark_are_hashed():
+    hashes = decontamination.word_hashes([("i", "Two wörds"), ("j", "two")])
+    assert set(hashes) == {b"two", "wörds".encode()}
+    assert decontamination.hashed(decontamination.words_of("TWO other_WöRDS, Two"), hashes).astype(bool).tolist() == [True, False, True, True]
+
+
 def test_decontamination_finds_whole_windows_only(spark, monkeypatch):
     items = spark.createDataFrame([("a", LINE), ("b", "tiny item"), ("c", None), (None, "x"), ("d", "!")], "item_id string, text string")
     docs = documents(spark, ["Zero " + LINE.upper(), LINE[: LINE.index("ten")], "a tiny, item here", *ODD])
