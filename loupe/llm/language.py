@@ -174,7 +174,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
                 score[start + known] = cosines.max(axis=1).clip(0, 1)
             yield pd.DataFrame({"lang_pred": names[best], "score": score})
 
-    return judge(text)
+    # a filter on the result and a column of it would else each judge all texts, in a worker of its own
+    return judge.asNondeterministic()(text)
 
 
 def has_letter(text: Column) -> Column:

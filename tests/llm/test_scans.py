@@ -38,6 +38,14 @@ def test_texts_without_any_known_language(spark):
         assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == kept
 
 
+def test_each_text_is_judged_once_for_a_filter_and_a_column(spark, capsys):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([("the cat", "en"), ("der hund", None)], "text string, lang string")
+    corpus_pipeline.keep_known_languages(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_toxicity_learns_words_and_scores_odd_rows(spark):
     # "grumblefish" is made up for the test as an insult
     texts = [f"a plain text number {i}" + (" you grumblefish" if i % 4 == 0 else "") for i in range(400)]
