@@ -19,14 +19,18 @@ runners are offered, both checkpointed so that restarts lose and repeat nothing:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loupe.functions.text import stream_tokens, word_tokens
-from loupe.session import scratch_path
+from loupe.session import local_path, scratch_path
 from loupe.sources.tables import read_table
 
 FEED_SCHEMA = "seq bigint, received_at timestamp, value string"
@@ -34,8 +38,7 @@ FEED_SCHEMA = "seq bigint, received_at timestamp, value string"
 FEED_TABLE = "feed_posts.parque[t]"
 KEPT_POST_SCHEMA = "seq bigint, received_at timestamp, post_id bigint, lang string, text string"
 BATCH_INTERVAL = "10 seconds"
-# Tasks put their finished files in place themselves, instead of one process for all.
-MOVE_IN_TASKS = ("mapreduce.fileoutputcommitter.algorithm.version", "2")
+FILES = 1000  # files whose lines are held at once
 KEYWORDS = ("bikeshare", "tacos", "hate")
 LANGUAGES = ("en", "es")
 
@@ -148,12 +151,12 @@ def write_batch_folders(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_batch_folders(spark: SparkSession, out_dir: str, folders: str = "batch=*") -> DataFrame:
+def read_batch_folders(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read folders written by :func:`write_batch_folders` back as batch_start, token, n.
 
     The pattern names the batch folders themselves, so that many tasks list them.
     """
-    raw = spark.read.option("basePath", out_dir).text(f"{out_dir}/{folders}")
+    raw = spark.read.option("basePath", out_dir).text(f"{out_dir}/batch=*")
     parts = F.split("value", "\t")
     return raw.select(
         F.timestamp_seconds(F.col("batch").cast("bigint")).alias("batch_start"),
@@ -162,19 +165,44 @@ def read_batch_folders(spark: SparkSession, out_dir: str, folders: str = "batch=
     )
 
 
-def _hadoop_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a path, and the path inside it."""
+    path = local_path(path)
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1)) if "://" in path else (fs.LocalFileSystem(), path)
+
+
+def _write_file(store: fs.FileSystem, folder: str, name: str, text: str) -> None:
+    """Write a file that takes its name once it is whole, in place of any former one."""
+    store.create_dir(folder)
+    unfinished = f"{folder}/_{uuid.uuid4().hex}"
+    with store.open_output_stream(unfinished) as file:
+        file.write(text.encode())
+    store.move(unfinished, f"{folder}/{name}")
 
 
 def write_partial_folders(out_dir: str, posts_only: bool = False) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch writer of counts: tab-separated lines in folder ``micro_batch=<id>/batch=<epoch seconds>``."""
+    """A foreachBatch writer of counts: tab-separated lines in folder ``micro_batch=<id>/batch=<epoch seconds>``.
+
+    A long feed has millions of these folders. Tasks write their files directly, since on local disks Spark's
+    writer starts processes for each file to set its permissions. Each task also lists its batches in a file
+    below ``_written``, so that readers needn't list all folders in one place.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = filter_posts(batch) if posts_only else batch
         counts = batch_token_counts(rows, "text" if posts_only else "value")
-        _batch_lines(counts).write.mode("overwrite").option(*MOVE_IN_TASKS).partitionBy("batch").text(f"{out_dir}/micro_batch={batch_id}")
+        files = _batch_lines(counts).groupBy("batch").agg(F.array_join(F.array_sort(F.collect_list("value")), "\n").alias("lines"))
+
+        def put(batches: Iterator[Row]) -> None:
+            store, root = _store(f"{out_dir}/micro_batch={batch_id}")
+            written = []
+            for start, lines in batches:
+                _write_file(store, f"{root}/batch={start}", "counts.txt", f"{lines}\n")
+                written.append(f"{start}\n")
+            if written:
+                _write_file(store, f"{root}/_written", f"{TaskContext.get().partitionId()}.txt", "".join(written))
+
+        files.foreachPartition(put)
 
     return write
 
@@ -201,9 +229,41 @@ def read_partial_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     Parts of one 10-second batch written by different micro-batches are added
     together (a map-side-combined aggregate).
     """
-    if not _hadoop_exists(spark, out_dir):
-        return spark.createDataFrame([], "batch_start timestamp, token string, n bigint")
-    return read_batch_folders(spark, out_dir, "micro_batch=*/batch=*").groupBy("batch_start", "token").agg(F.sum("n").cast("bigint").alias("n"))
+    store, root = _store(out_dir)
+
+    def inside(store: fs.FileSystem, folder: str) -> list[str]:
+        return [found.path for found in store.get_file_info(fs.FileSelector(folder, allow_not_found=True))]
+
+    # a micro-batch without lists was written by Spark's writer, and its folders are looked through
+    lists = [(m, path) for m in inside(store, root) for path in inside(store, f"{m}/_written") or [None]]
+
+    def files(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, _ = _store(out_dir)
+        for micro_batch, path in (row for part in parts for row in part.itertuples(index=False)):
+            if path:
+                with store.open_input_stream(path) as file:
+                    found = [(int(start), f"{micro_batch}/batch={start}/counts.txt") for start in file.read().decode().split()]
+            else:
+                folders = [f for f in inside(store, micro_batch) if "/batch=" in f]
+                found = [(int(f.rpartition("=")[2]), name) for f in folders for name in inside(store, f) if name.endswith(".txt")]
+            yield pd.DataFrame(found, columns=["start", "file"])
+
+    def read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, _ = _store(out_dir)
+        for part in parts:
+            for at in range(0, len(part), FILES):
+                rows = []
+                for start, path in part.iloc[at : at + FILES].itertuples(index=False):
+                    with store.open_input_stream(path) as file:
+                        rows += [(start, *line.split("\t")) for line in file.read().decode().splitlines()]
+                yield pd.DataFrame(rows, columns=["start", "token", "n"]).astype({"n": "int64"})
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listed = spark.createDataFrame(lists, "micro_batch string, list string").repartition(tasks).mapInPandas(files, "start long, file string")
+    # the work lies in the files, so tasks must not be merged for holding few names; a retry may have listed a batch again
+    names = listed.repartition(tasks, "start", "file").distinct()
+    counts = names.mapInPandas(read, "start long, token string, n long")
+    return counts.groupBy(F.timestamp_seconds("start").alias("batch_start"), "token").agg(F.sum("n").alias("n"))
 
 
 def start_word_counts(

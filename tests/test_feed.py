@@ -112,6 +112,22 @@ def test_empty_partial_output_reads_as_empty(spark, tmp_path):
     assert feed.read_partial_counts(spark, str(tmp_path / "nothing")).count() == 0
 
 
+def test_a_retried_micro_batch_replaces_its_folders(spark, tmp_path):
+    # made-up feed lines
+    rows = [(i, dt.datetime(2017, 6, 5) + dt.timedelta(seconds=10 * i), "one two one") for i in range(40)]
+    lines, tasks = spark.createDataFrame(rows, feed.FEED_SCHEMA), spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("3", "5"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            feed.write_partial_folders(f"{tmp_path}/out")(lines, 0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    # each batch has one plain file, without a process for its permissions or a checksum file beside it
+    assert {tuple(p.name for p in folder.iterdir()) for folder in tmp_path.glob("out/micro_batch=0/batch=*")} == {("counts.txt",)}
+    found = feed.read_partial_counts(spark, f"{tmp_path}/out")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, feed.feed_word_counts(lines).collect()))
+
+
 def test_text_file_stream_counts_every_token(spark, tmp_path):
     src = tmp_path / "lines"
     src.mkdir()
