@@ -128,6 +128,14 @@ def test_a_retried_micro_batch_replaces_its_folders(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, feed.feed_word_counts(lines).collect()))
 
 
+def test_counts_of_kept_posts_lie_in_plain_files(spark, tmp_path):
+    # made-up feed lines
+    rows = [(1, dt.datetime(2017, 6, 5), '{"text":"tacos, tacos","lang":"en"}'), (2, dt.datetime(2017, 6, 5), "no post")]
+    feed.write_partial_folders(f"{tmp_path}/out", posts_only=True)(spark.createDataFrame(rows, feed.FEED_SCHEMA), 0)
+    found = {path.name: path.read_text() for path in tmp_path.glob("out/micro_batch=0/batch=*/*")}
+    assert found == {"counts.txt": ",\t1\ntacos\t2\n"}
+
+
 def test_text_file_stream_counts_every_token(spark, tmp_path):
     src = tmp_path / "lines"
     src.mkdir()
