@@ -7,8 +7,9 @@ doubling. Spark doesn't sort a row for every byte, though: windows meet under an
    Equal windows have equal anchors, so windows whose anchor occurs once are unique.
 2. Neighbouring windows with one anchor form a region. Regions with equal names repeat as a whole:
    all but the first are removed.
-3. Regions that share an anchor but differ elsewhere are compared window by window: inside a task if they are
-   few, and else by grouping the names of their windows, so that no task holds all surroundings of a common string.
+3. Regions that share an anchor but differ elsewhere are compared window by window inside a task. If they are many,
+   they come in pieces under longer strings around the anchor, which few of them share. Only where one of these
+   is common too, the names of the windows are grouped, so that no task holds all surroundings of a common string.
 
 So the shuffles carry a row for each anchor, about one for 40 bytes, rather than one for each byte.
 
@@ -31,6 +32,7 @@ GRAM = 24
 BUFFER = 2_000_000  # bytes of text that are named at once
 COMBINED = 1_000_000  # regions of a task among which copies are found before the shuffle
 CROWD = 1_000  # differing regions of one anchor that a task compares
+STEP = 20  # windows in a piece of a region whose anchor has more of them
 ALONE, MIXED, CROWDED = range(3)  # what else is under the anchor of a first region
 KINDS = 4
 
@@ -126,37 +128,59 @@ def _name_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield firsts()
 
 
-def _first_regions(texts: list[bytes], firsts: pd.Series, kind: int) -> pd.DataFrame:
-    """The regions of some texts that are listed as first ones of a kind."""
-    found = regions(texts)
-    listed = [set((f[f % KINDS == kind] // KINDS).tolist()) for f in firsts]
-    return found[[s in listed[t] for t, s in zip(found["text"], found["start"], strict=True)]]
-
-
-def _mixed_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The texts of first regions whose anchor also has a few other surroundings."""
+def _pieces(found: pd.DataFrame) -> pd.DataFrame:
+    """Regions of crowded anchors in pieces: up to ``STEP`` windows that share a longer string, which is their ``anchor`` now.
+
+    In all windows of a region the anchor lies in one place of the text. Equal windows have it equally far from their
+    start, so they come under equal strings.
+    """
+    if found.empty:
+        return found
+    sizes = found["size"].to_numpy(np.int64)
+    lengths = found["content"].str.len().to_numpy(np.int64)
+    offsets = np.cumsum(lengths) - lengths
+    names = _names(np.frombuffer(b"".join(found["content"]), np.uint8))
+    grams = _pair(names[16][: len(names[8]) - 16], names[8][16:], GRAM)
+    place = grams[offsets[:, None] + np.arange(LENGTH - GRAM + 1)].argmin(axis=1)
+    last = place // STEP
+    counts = last - (place - sizes + 1) // STEP + 1
+    row = np.repeat(np.arange(len(found)), counts)
+    nearest = (last[row] - np.arange(len(row)) + np.repeat(np.cumsum(counts) - counts, counts)) * STEP
+    shared = place[row] - nearest  # where the string begins that all windows of the piece have
+    begin, stop = np.maximum(shared - STEP + 1, 0), np.minimum(shared + 1, sizes[row])
+    at = offsets[row] + shared
+    anchor = _pair(names[64][at], names[64][at + LENGTH - STEP + 1 - 64], LENGTH - STEP + 1)
+    whole = found["content"].to_numpy()
+    content = [whole[r][a : b + LENGTH - 1] for r, a, b in zip(row, begin, stop, strict=True)]
+    return pd.DataFrame({"anchor": anchor.view(np.int64), "id": found["id"].to_numpy()[row], "start": found["start"].to_numpy()[row] + begin, "content": content})
+
+
+def _shared_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The texts of first regions whose anchor also has other surroundings, in pieces if it has many."""
     for batch in batches:
         for part in _slices(batch):
             texts = _encoded(part)
-            found = _first_regions(texts, part["firsts"], MIXED)
+            found = regions(texts)
+            kinds = [dict(zip((f // KINDS).tolist(), (f % KINDS).tolist(), strict=True)) for f in part["firsts"]]
+            among = np.array([kinds[t].get(s, ALONE) for t, s in zip(found["text"], found["start"], strict=True)], np.int64)
+            found, among = found[among != ALONE], among[among != ALONE]
             rows = zip(found["text"], found["start"], found["size"], strict=True)
-            content = [texts[t][s : s + n + LENGTH - 1] for t, s, n in rows]
-            yield pd.DataFrame({"anchor": found["anchor"], "id": part["id"].to_numpy()[found["text"]], "start": found["start"], "content": content})
+            found["content"] = [texts[t][s : s + n + LENGTH - 1] for t, s, n in rows]
+            found["id"] = part["id"].to_numpy()[found["text"]]
+            yield pd.concat([found[among == MIXED], _pieces(found[among == CROWDED])])[["anchor", "id", "start", "content"]]
 
 
 def _crowded_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The names of all windows in first regions whose anchor has many other surroundings."""
+    """The names of all windows in pieces, each with its first place; rows come by anchor, so copies are found before the shuffle."""
     for batch in batches:
-        for part in _slices(batch):
-            texts = _encoded(part)
-            found = _first_regions(texts, part["firsts"], CROWDED)
-            sizes = found["size"].to_numpy(np.int64)
-            owner = np.repeat(found["text"].to_numpy(np.int64), sizes)
-            start = np.repeat(found["start"].to_numpy(np.int64) - np.cumsum(sizes) + sizes, sizes) + np.arange(len(owner))
-            offsets = np.cumsum([0, *map(len, texts)])
-            names = window_names(np.frombuffer(b"".join(texts), np.uint8))[offsets[owner] + start]
-            rows = pd.DataFrame({"window": names.view(np.int64), "id": part["id"].to_numpy()[owner], "start": start})
-            yield rows.sort_values(["id", "start"]).drop_duplicates("window")
+        sizes = batch["content"].str.len().to_numpy(np.int64)
+        counts = sizes - LENGTH + 1
+        row = np.repeat(np.arange(len(batch)), counts)
+        at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        names = window_names(np.frombuffer(b"".join(batch["content"]), np.uint8)) if len(batch) else np.array([], np.uint64)
+        own = names[np.repeat(np.cumsum(sizes) - sizes, counts) + at]
+        rows = pd.DataFrame({"window": own.view(np.int64), "id": batch["id"].to_numpy()[row], "start": batch["start"].to_numpy()[row] + at})
+        yield rows.sort_values(["id", "start"]).drop_duplicates("window")
 
 
 def _compare_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,8 +219,8 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             owner, start = found["text"].to_numpy(np.int64), found["start"].to_numpy(np.int64)
             stop = start + found["size"].to_numpy(np.int64) + LENGTH - 1
             bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-            columns = (part[c] for c in ("id", "firsts", "again", "fresh"))
-            for at, (text, row_id, firsts, again, fresh) in enumerate(zip(texts, *columns, strict=True)):
+            columns = (part[c] for c in ("id", "firsts", "again", "crowded", "fresh"))
+            for at, (text, row_id, firsts, again, crowded, fresh) in enumerate(zip(texts, *columns, strict=True)):
                 edges = np.zeros(len(text) + 1, np.int64)
                 if not pd.isna(row_id) and bounds[at] < bounds[at + 1]:
                     own = slice(bounds[at], bounds[at + 1])
@@ -204,10 +228,9 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     later = ~np.isin(start[own], first // KINDS)
                     np.add.at(edges, start[own][later], 1)
                     np.add.at(edges, stop[own][later], -1)
-                    crowded = np.isin(start[own], first[first % KINDS == CROWDED] // KINDS)
-                    if crowded.any():
-                        pairs = zip(start[own][crowded], stop[own][crowded] - LENGTH + 1, strict=True)
-                        windows = np.setdiff1d(np.concatenate([np.arange(a, b) for a, b in pairs]), [] if fresh is None else fresh)
+                    if crowded is not None and len(crowded):
+                        named = np.concatenate([np.arange(run["begin"], run["end"] - LENGTH + 1) for run in crowded])
+                        windows = np.setdiff1d(named, [] if fresh is None else fresh)
                         edges[windows] += 1
                         np.add.at(edges, windows + LENGTH, -1)
                     for run in again if again is not None else []:
@@ -231,18 +254,22 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     firsts = first.select("first.id", (F.col("first.start") * KINDS + among).alias("at")).groupBy("id").agg(F.collect_list("at").alias("firsts"))
     ranked = texts.join(firsts, "id", "left")
 
-    def having(among: int) -> DataFrame:
-        # a condition on both sides of the join leaves it as it is, so that its shuffles serve all uses
-        return ranked.where(F.when(F.length("text") > 0, F.exists("firsts", lambda at: at % KINDS == among)))
-
-    mixed = having(MIXED).mapInPandas(_mixed_regions, f"anchor long, id {kind}, start long, content binary")
-    compared = mixed.repartition("anchor").sortWithinPartitions("anchor", "id", "start").mapInPandas(_compare_windows, f"id {kind}, begin long, end long")
-    windows = having(CROWDED).mapInPandas(_crowded_windows, f"window long, id {kind}, start long")
+    # a condition on both sides of the join leaves it as it is, so that its shuffles serve all uses
+    having = ranked.where(F.when(F.length("text") > 0, F.exists("firsts", lambda at: at % KINDS != ALONE)))
+    shared = having.mapInPandas(_shared_regions, f"anchor long, id {kind}, start long, content binary")
+    under = "partition by anchor order by id, start rows between unbounded preceding and unbounded following"
+    counted = shared.repartition("anchor").withColumn("n", F.expr(f"count(*) over ({under})"))
+    few, many = counted.where(F.col("n") <= CROWD).drop("n"), counted.where(F.col("n") > CROWD).drop("n")
+    compared = few.sortWithinPartitions("anchor", "id", "start").mapInPandas(_compare_windows, f"id {kind}, begin long, end long")
+    windows = many.mapInPandas(_crowded_windows, f"window long, id {kind}, start long")
     fresh = windows.groupBy("window").agg(F.min(F.struct("id", "start")).alias("first")).select("first.id", F.col("first.start").alias("fresh"))
-    judged = compared.select("id", F.struct("begin", "end").alias("again")).unionByName(fresh, allowMissingColumns=True)
-    again = judged.groupBy("id").agg(F.collect_list("again").alias("again"), F.collect_list("fresh").alias("fresh"))
+    crowded = many.select("id", F.struct(F.col("start").alias("begin"), (F.col("start") + F.length("content")).alias("end")).alias("crowded"))
+    judged = compared.select("id", F.struct("begin", "end").alias("again"))
+    for more in (crowded, fresh):
+        judged = judged.unionByName(more, allowMissingColumns=True)
+    again = judged.groupBy("id").agg(*(F.collect_list(c).alias(c) for c in ("again", "crowded", "fresh")))
     schema = f"id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
-    return ranked.join(again, "id", "left").select("id", "text", "firsts", "again", "fresh").mapInPandas(_cut, schema)
+    return ranked.join(again, "id", "left").select("id", "text", "firsts", "again", "crowded", "fresh").mapInPandas(_cut, schema)
 
 
 def run_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

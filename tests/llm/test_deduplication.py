@@ -1,5 +1,6 @@
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,6 +139,20 @@ def test_repeats_match_brute_force(spark, monkeypatch, crowd):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_common_anchors_are_dealt_by_longer_strings():
+    rng = random.Random(4)
+    common = "a string that many of the texts have"
+    texts = ["".join(rng.choices("abcdefgh", k=150)) + common + "".join(rng.choices("abcdefgh", k=150)) for _ in range(50)]
+    found = repeats.regions([t.encode() for t in texts])
+    found = found[found["anchor"].duplicated(keep=False)]
+    assert found["text"].nunique() > 10
+    firsts = [(found["start"][found["text"] == t] * repeats.KINDS + repeats.CROWDED).to_numpy() for t in range(50)]
+    (pieces,) = repeats._shared_regions(iter([pd.DataFrame({"id": range(50), "text": texts, "firsts": firsts})]))
+    assert pieces["anchor"].is_unique and len(pieces) <= 5 * len(found)
+    windows = [(i, s + at) for i, s, content in zip(pieces["id"], pieces["start"], pieces["content"]) for at in range(len(content) - 99)]
+    assert sorted(windows) == sorted((t, s + at) for t, s, n in zip(found["text"], found["start"], found["size"]) for at in range(n))
+
+
 def test_rows_without_an_id_stay_whole(spark):
     docs = documents(spark, ["a" * 150, "a" * 150]).withColumn("doc_id", F.lit(None).cast("long"))
     assert [bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()] == [b"a" * 150] * 2
