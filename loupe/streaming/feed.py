@@ -52,7 +52,8 @@ def parse_posts(feed: DataFrame, strings: Sequence[str] = (), carry: Sequence[st
     parse, and a line of several values shows as a longer array. An ``id`` that is no whole
     number, or a ``lang`` that is no string, counts as missing.
     """
-    read = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
+    # as the element of an array, so that a line is parsed once rather than in every condition and field
+    read = F.explode_outer(F.array(F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))))
     posts = feed.select("seq", "received_at", *carry, read.alias("read"))
 
     def field(name: str, json_type: str, as_type: str) -> Column:
@@ -189,7 +190,9 @@ def write_partial_folders(out_dir: str, posts_only: bool = False) -> Callable[[D
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = filter_posts(batch) if posts_only else batch
+        # a large file may come as one task, and reading its lines takes longer than moving them
+        lines = batch.repartition(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        rows = filter_posts(lines) if posts_only else lines
         counts = batch_token_counts(rows, "text" if posts_only else "value")
         files = _batch_lines(counts).groupBy("batch").agg(F.array_join(F.array_sort(F.collect_list("value")), "\n").alias("lines"))
 

@@ -164,6 +164,12 @@ def test_only_lines_that_are_one_json_object_with_a_text_are_posts(spark):
     assert [(r.post_id, r.lang, r.text) for r in found] == [(1, "en", "a"), (None, None, "b"), (None, None, "")]
 
 
+def test_lines_are_parsed_once(spark, sf01, capsys):
+    feed.filter_posts(spark.read.parquet(f"{sf01}/feed_posts.parquet")).explain("extended")
+    plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2].partition("== Physical Plan ==")[0]
+    assert plan.lower().replace("_", "").count("parsejson") == 1
+
+
 def test_batches_are_shown(spark, tmp_path, capsys):
     _stage(spark, [(1, dt.datetime(2017, 6, 5), "one line"), (2, dt.datetime(2017, 6, 5), "second")], f"{tmp_path}/src/a")
     feed.show_batches(1)(feed.feed_word_counts(spark.read.parquet(f"{tmp_path}/src/a")).orderBy("token"), 0)
